@@ -10,8 +10,8 @@ and the straight-line (chord) distance between unit vectors orders pairs exactly
   every pair closer than ``c`` exactly once.
 * **Unbounded** (branch and bound over nested grids): probes without a reference point inside a
   first radius descend a hierarchy of cells that summarise the reference points by bounding
-  box. At each level a probe's smallest "farthest corner" distance bounds its nearest neighbour
-  from above, and every cell whose nearest corner is beyond that bound is dropped. Surviving
+  box and one member point. At each level the distance to the closest member point bounds the
+  probe's nearest neighbour from above, and every cell whose box is beyond that bound is dropped. Surviving
   cells are equi-joined to their children, and at the finest level to the points themselves.
   The result is exact: the cell holding the true nearest point is never dropped.
 
@@ -30,8 +30,9 @@ from skyforge.functions.sky import angular_separation_arcsec, chord_for_arcsec,
 SEPARATION = "separation_arcsec"
 
 # Levels of the cell hierarchy for the unbounded search: 2**L cells per axis over [-1, 1].
-# Three levels per step, so a cell has at most 512 children. Level 17 cells are about 3 arcsec wide.
-SEARCH_LEVELS = [2, 5, 8, 11, 14, 17]
+# Four levels per step (a cell has at most 4096 children, a few hundred on the sphere); fewer,
+# wider steps mean fewer stages. Level 16 cells are about 6 arcsec wide.
+SEARCH_LEVELS = [4, 8, 12, 16]
 # Broadcast the cell summaries (and the points) when the reference set has at most this many
 # points; a level's summary never has more rows than there are points. Beyond it, shuffle joins.
 BROADCAST_MAX_REFS = 250_000
@@ -113,7 +114,7 @@ def _root_key(cell_index: Column) -> Column:
 
 
 def _cell_summaries(refs: DataFrame, levels: list[int]) -> DataFrame:
-    """Bounding box of the reference points in every occupied cell of every level, from one
+    """Bounding box and one member point of every occupied cell of every level, from one
     aggregation: each point is tagged with its cell at every level, then grouped by (level, cell)."""
     finest = levels[-1]
     ix, iy, iz = (_cell_index(F.col(f"r_{a}"), finest) for a in "xyz")
@@ -134,20 +135,22 @@ def _cell_summaries(refs: DataFrame, levels: list[int]) -> DataFrame:
                             F.col("t.parent").alias("parent")).agg(
         F.min("r_x").alias("lox"), F.max("r_x").alias("hix"), F.min("r_y").alias("loy"),
         F.max("r_y").alias("hiy"), F.min("r_z").alias("loz"), F.max("r_z").alias("hiz"),
+        F.min(F.struct("r_x", "r_y", "r_z")).alias("rep"),
     )
 
 
 def _box_distances(px, py, pz) -> tuple[Column, Column]:
-    """(nearest, farthest) chord distance from a point to a cell's bounding box."""
+    """Chord distance from a point to a cell's bounding box (a lower bound for every point in
+    the cell) and to the cell's member point (an upper bound for the nearest one)."""
     near2 = None
-    far2 = None
+    rep2 = None
     for p, a in ((px, "x"), (py, "y"), (pz, "z")):
         lo, hi = F.col(f"lo{a}"), F.col(f"hi{a}")
         d_near = F.greatest(lo - p, F.lit(0.0), p - hi)
-        d_far = F.greatest(F.abs(p - lo), F.abs(p - hi))
+        d_rep = p - F.col("rep")[f"r_{a}"]
         near2 = d_near * d_near if near2 is None else near2 + d_near * d_near
-        far2 = d_far * d_far if far2 is None else far2 + d_far * d_far
-    return F.sqrt(near2), F.sqrt(far2)
+        rep2 = d_rep * d_rep if rep2 is None else rep2 + d_rep * d_rep
+    return F.sqrt(near2), F.sqrt(rep2)
 
 
 def _branch_and_bound(probes: DataFrame, refs: DataFrame, levels: list[int], small_refs: bool,

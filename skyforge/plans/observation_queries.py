@@ -63,10 +63,14 @@ FROM flagged f JOIN groups g ON f.id_new IS NOT DISTINCT FROM g.id_new
 """
 
 
-def _silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+def silver_observations_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver observations of the folder's table, without writing or gating."""
     return M.silver_observations(CatalogueFolder(spark, sf_dir).observations)
 
 
+_silver = silver_observations_frame
+
+
 def silver_observations_job(spark: SparkSession, sf_dir: str, threshold: float = P.GATE_THRESHOLD) -> DataFrame:
     """Land the observations, write silver observations, then apply the quality gate (which
     raises after the write when it fails). Returns the committed silver table."""

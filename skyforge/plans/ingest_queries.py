@@ -66,7 +66,7 @@ def ingest_if_newer(store: SnapshotStore, state: DataFrame, manifest: DataFrame,
     if loaded:
         sid = store.write(M.stamp_version(load_release(row["next_version"], None), row["next_version"]),
                           P.BRONZE_SPECTRA, {"release": row["next_version"]})
-        rows_loaded = store.history(P.BRONZE_SPECTRA).filter(F.col("snapshot_id") == sid).first()["row_count"]
+        rows_loaded = store.row_count(P.BRONZE_SPECTRA, sid)
     store.write(W.advance_watermark(state, resolved, [feed] if loaded else [], now), P.WATERMARKS)
     return {"watermark_version": row["current_version"] if row else None,
             "next_version": row["next_version"] if row else None, "loaded": loaded, "rows_loaded": rows_loaded}

@@ -141,18 +141,17 @@ def land_bronze(store: SnapshotStore, inputs: CatalogueInputs, now: dt.datetime,
 
 
 def run_silver_observations(store: SnapshotStore, threshold: float = P.GATE_THRESHOLD, hook=None) -> dict:
-    """Write silver observations, then report counts and apply the gate (raises on failure)."""
+    """Write silver observations, then report counts and apply the gate (raises on failure).
+    The pass and per-rule failure counts are observed while the table is written, so the gate
+    costs no second pass over the data."""
     bronze = store.read(P.BRONZE_OBSERVATIONS)
-    sid = store.write(silver_observations(bronze), P.SILVER_OBSERVATIONS)
-    _stage(hook, "silver_observations")
-    silver = store.read(P.SILVER_OBSERVATIONS)
     rules = observation_rules()
-    metrics = silver.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.coalesce(F.col("qc_all_pass"), F.lit(False))).alias("passed"),
-        *Q.failure_counts(rules),
-    ).first().asDict()
-    metrics["bronze_rows"] = store.history(P.BRONZE_OBSERVATIONS).orderBy(F.col("snapshot_id").desc()).first()["row_count"]
+    counts = {"passed": F.count_if(F.coalesce(F.col("qc_all_pass"), F.lit(False))),
+              **{r.fail_name: F.count_if(F.coalesce(~F.col(r.name), F.lit(False))) for r in rules}}
+    sid, metrics = store.write_observed(silver_observations(bronze), P.SILVER_OBSERVATIONS, counts)
+    _stage(hook, "silver_observations")
+    metrics["total"] = store.row_count(P.SILVER_OBSERVATIONS, sid)
+    metrics["bronze_rows"] = store.row_count(P.BRONZE_OBSERVATIONS)
     metrics["counts_match"] = metrics["bronze_rows"] == metrics["total"]
     total, passed = metrics["total"], metrics["passed"]
     rate = passed / total if total else None

@@ -3,13 +3,15 @@
 Layout under a root folder (shared storage on a cluster)::
 
     <root>/<layer>/<table>/snapshot_id=<n>/attempt=<id>/part-*.parquet   data of one write
-    <root>/_history/                                                     one row per committed write
-
-A write goes to a fresh attempt folder; only after it succeeds is a row appended to the history
-(table_name, snapshot_id, written_at, row_count, location, lineage). Readers resolve snapshots through the
-history, so a write that failed or is still running is never seen, and nothing is ever deleted:
-an abandoned attempt is simply never referenced. Each snapshot keeps its own schema. One writer
-per table at a time is assumed, as for a scheduled job.
+    <root>/_history/<layer>.<table>/<n>.json                             commit record of snapshot n
+
+A write goes to a fresh attempt folder; only after it succeeds is the commit record written
+(table_name, snapshot_id, written_at, row_count, location, lineage), first under a temporary name
+and then renamed into place. Readers resolve snapshots through the commit records, so a write
+that failed or is still running is never seen, and nothing is ever deleted: an abandoned attempt
+is simply never referenced. Each snapshot keeps its own schema. One writer per table at a time
+is assumed, as for a scheduled job. Commit records are a few hundred bytes each and are handled
+on the driver through the Hadoop FileSystem API, so bookkeeping launches no Spark job.
 """
 
 from __future__ import annotations
@@ -19,9 +21,8 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 HISTORY_SCHEMA = (
     "table_name string, snapshot_id bigint, written_at timestamp, row_count bigint, location string, "
@@ -33,6 +34,42 @@ class SnapshotNotFound(KeyError):
     """Raised for a snapshot id that was never committed."""
 
 
+class _FileSystem:
+    """Small-file operations on the store's file system (Hadoop API, so any cluster storage)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._conf = spark._jsc.hadoopConfiguration()
+        self._fs = self._path(root).getFileSystem(self._conf)
+
+    def _path(self, p: str):
+        return self._jvm.org.apache.hadoop.fs.Path(p)
+
+    def list_names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        if not self._fs.exists(path):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(path)]
+
+    def read_text(self, file: str) -> str:
+        stream = self._fs.open(self._path(file))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_new(self, file: str, text: str) -> None:
+        """Write ``text`` under a temporary name, then rename it to ``file`` (never overwriting)."""
+        tmp = self._path(f"{file}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, self._path(file)):
+            raise RuntimeError(f"could not commit {file}: it already exists")
+
+
 class SnapshotStore:
     """Snapshot tables under one root folder."""
 
@@ -40,73 +77,81 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.history_path = f"{self.root}/_history"
+        self._fs = _FileSystem(spark, self.root)
 
     def _table_path(self, table: str) -> str:
         return os.path.join(self.root, *table.split("."))
 
-    def _history_exists(self) -> bool:
-        local = self.history_path[len("file:"):] if self.history_path.startswith("file:") else self.history_path
-        if "://" not in local:
-            return os.path.isdir(local)
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.history_path)
-        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(path)
+    def _entries(self, table: str) -> list[dict]:
+        folder = f"{self.history_path}/{table}"
+        names = [n for n in self._fs.list_names(folder) if n.endswith(".json")]
+        entries = [json.loads(self._fs.read_text(f"{folder}/{n}")) for n in names]
+        return sorted(entries, key=lambda e: e["snapshot_id"])
 
-    def all_history(self) -> DataFrame:
-        if not self._history_exists():
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+    def _latest(self, table: str) -> dict | None:
+        entries = self._entries(table)
+        return entries[-1] if entries else None
 
     def history(self, table: str) -> DataFrame:
-        """Committed versions of a table, in write order."""
-        return self.all_history().filter(F.col("table_name") == table).orderBy("snapshot_id")
+        """Committed versions of a table, in write order (with location and lineage)."""
+        rows = [(e["table_name"], e["snapshot_id"], dt.datetime.fromisoformat(e["written_at"]), e["row_count"],
+                 e["location"], json.dumps(e["lineage"], sort_keys=True)) for e in self._entries(table)]
+        return self.spark.createDataFrame(rows, HISTORY_SCHEMA)
 
     def table_history(self, table: str) -> DataFrame:
         return self.history(table).select("table_name", "snapshot_id", "written_at", "row_count")
 
-    def _latest(self, table: str):
-        return self.history(table).orderBy(F.col("snapshot_id").desc()).select(
-            "snapshot_id", "written_at", "location", "lineage").first()
+    def latest_snapshot_id(self, table: str) -> int | None:
+        latest = self._latest(table)
+        return None if latest is None else latest["snapshot_id"]
+
+    def row_count(self, table: str, snapshot_id: int | None = None) -> int:
+        return self._entry(table, snapshot_id)["row_count"]
 
     def lineage(self, table: str) -> dict:
         """What the latest snapshot was built from, as recorded at its commit ({} if nothing)."""
-        row = self._latest(table)
-        return json.loads(row["lineage"]) if row is not None and row["lineage"] else {}
-
-    def latest_snapshot_id(self, table: str) -> int | None:
-        row = self._latest(table)
-        return None if row is None else row["snapshot_id"]
+        latest = self._latest(table)
+        return latest["lineage"] if latest else {}
 
     def exists(self, table: str) -> bool:
-        return self.latest_snapshot_id(table) is not None
+        return self._latest(table) is not None
 
     def write(self, df: DataFrame, table: str, lineage: dict | None = None) -> int:
         """Commit ``df`` as the table's next snapshot (rows and schema replaced); returns its id.
         ``lineage`` (e.g. the input snapshot ids) is recorded with the commit."""
+        return self.write_observed(df, table, {}, lineage)[0]
+
+    def write_observed(self, df: DataFrame, table: str, metrics: dict, lineage: dict | None = None) -> tuple[int, dict]:
+        """``write`` that also computes aggregate ``metrics`` (name to Column) of the written rows
+        in the same pass over the data; returns (snapshot id, metric values)."""
         latest = self._latest(table)
         snapshot_id = 0 if latest is None else latest["snapshot_id"] + 1
         location = f"{self._table_path(table)}/snapshot_id={snapshot_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(location)
-        row_count = self.spark.read.parquet(location).count()
+        counted = Observation(f"rows_{uuid.uuid4().hex}")
+        observed = df.observe(counted, F.count(F.lit(1)).alias("__rows"), *[c.alias(n) for n, c in metrics.items()])
+        observed.write.mode("errorifexists").parquet(location)
+        values = dict(counted.get)
+        row_count = values.pop("__rows")
         now = dt.datetime.now(dt.timezone.utc)
-        if latest is not None and latest["written_at"] is not None and latest["written_at"].timestamp() > now.timestamp():
-            now = latest["written_at"]
-        entry = self.spark.createDataFrame(
-            [(table, snapshot_id, now, row_count, location, json.dumps(lineage or {}, sort_keys=True))], HISTORY_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.history_path)
-        return snapshot_id
-
-    def read(self, table: str, snapshot_id: int | None = None) -> DataFrame:
-        """The latest committed snapshot, or the one with ``snapshot_id``."""
-        hist = self.history(table)
+        if latest is not None:
+            now = max(now, dt.datetime.fromisoformat(latest["written_at"]))
+        entry = {"table_name": table, "snapshot_id": snapshot_id, "written_at": now.isoformat(),
+                 "row_count": row_count, "location": location, "lineage": lineage or {}}
+        self._fs.write_new(f"{self.history_path}/{table}/{snapshot_id:020d}.json", json.dumps(entry, sort_keys=True))
+        return snapshot_id, values
+
+    def _entry(self, table: str, snapshot_id: int | None) -> dict:
+        entries = self._entries(table)
         if snapshot_id is not None:
-            hist = hist.filter(F.col("snapshot_id") == snapshot_id)
-        row = hist.orderBy(F.col("snapshot_id").desc()).select("location").first()
-        if row is None:
+            entries = [e for e in entries if e["snapshot_id"] == snapshot_id]
+        if not entries:
             which = "any snapshot" if snapshot_id is None else f"snapshot {snapshot_id}"
             raise SnapshotNotFound(f"table {table!r} has no committed {which}")
-        return self.spark.read.parquet(row["location"])
+        return entries[-1]
+
+    def read(self, table: str, snapshot_id: int | None = None) -> DataFrame:
+        """The latest committed snapshot, or the one with ``snapshot_id``."""
+        return self.spark.read.parquet(self._entry(table, snapshot_id)["location"])
 
     def read_as_of(self, table: str, snapshot_id: int) -> DataFrame:
         return self.read(table, snapshot_id)
@@ -125,12 +170,9 @@ class SnapshotStore:
 
     def read_appended(self, table: str, schema: str | None = None) -> DataFrame:
         """Union of every committed segment of an append-only table (empty when there is none)."""
-        locations = [r["location"] for r in self.history(table).select("location").collect()]
+        locations = [e["location"] for e in self._entries(table)]
         if not locations:
             if schema is None:
                 raise SnapshotNotFound(f"table {table!r} has no committed segment")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*locations)
-
-
-__all__ = ["SnapshotStore", "SnapshotNotFound", "AnalysisException"]

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from skyforge.functions.sky import angular_separation_arcsec, chord_for_arcsec, unit_vector, valid_position
+from skyforge.session import materialize
 
 SEPARATION = "separation_arcsec"
 
@@ -64,20 +65,23 @@ def pairs_within_radius(probes: DataFrame, refs: DataFrame, radius_arcsec: float
     """
     if probe_key == ref_key:
         raise ValueError("probe and reference keys need different names")
+    p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
+    r = _prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_")
+    return _pairs_prepared(p, r, radius_arcsec).select(
+        F.col("p_k").alias(probe_key), F.col("r_k").alias(ref_key), SEPARATION)
+
+
+def _pairs_prepared(p: DataFrame, r: DataFrame, radius_arcsec: float) -> DataFrame:
+    """Pairs closer than the radius, between prepared probes (p_*) and references (r_*)."""
     c = chord_for_arcsec(radius_arcsec) * (1.0 + 1e-6) + 1e-15
     side = 2.0 * c
-    p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
     p = p.withColumns({f"c{a}": F.floor(F.col(f"p_{a}") / side) for a in "xyz"})
-    r = _prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_")
     for a in "xyz":
         v = F.col(f"r_{a}")
         r = r.withColumn(f"c{a}", F.explode(F.array_distinct(F.array(F.floor((v - c) / side), F.floor((v + c) / side)))))
     joined = p.join(r, ["cx", "cy", "cz"])
     sep = angular_separation_arcsec("p_ra", "p_dec", "r_ra", "r_dec")
-    return (
-        joined.select(F.col("p_k").alias(probe_key), F.col("r_k").alias(ref_key), sep.alias(SEPARATION))
-        .filter(F.col(SEPARATION) < radius_arcsec)
-    )
+    return joined.select("p_k", "r_k", sep.alias(SEPARATION)).filter(F.col(SEPARATION) < radius_arcsec)
 
 
 def _nearest_of_pairs(pairs: DataFrame, probe_key: str, ref_key: str) -> DataFrame:
@@ -163,6 +167,12 @@ def _branch_and_bound(probes: DataFrame, refs: DataFrame, levels: list[int], sma
     summaries = _cell_summaries(refs, levels)
     cand = probes.select("p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z",
                          _root_key(_cell_index(F.col("p_x"), levels[-1])).alias("cell"))
+    if small_refs:
+        # Candidates fan out about a hundredfold per level, so keep an explicit, uncoalesced
+        # hash partitioning by probe: every broadcast level then runs on all partitions, and the
+        # per-probe windows need no further shuffle.
+        parts = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cand = cand.repartition(parts, "p_k")
     w = Window.partitionBy("p_k")
     cols = ["p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z"]
     for i, level in enumerate(levels):
@@ -204,16 +214,22 @@ def nearest_sky_join(probes: DataFrame, refs: DataFrame, probe_key: str = "objid
     and null separation. Many probes may share a reference point.
     """
     levels = levels or SEARCH_LEVELS
-    valid_probes = probes.filter(valid_position(*probe_pos))
-    r = _prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_")
-    near = nearest_within_radius(valid_probes, refs, first_radius_arcsec, probe_key, ref_key, probe_pos, ref_pos)
-    near = near.select(F.col(probe_key).alias("p_k"), F.col(ref_key).alias("r_k"), SEPARATION)
-    p = _prep(valid_probes, probe_key, *probe_pos, "p_")
-    leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
+    # Both inputs are used several times below; writing them once to the checkpoint folder keeps
+    # their upstream work (e.g. aggregating all observations into priors) from running again,
+    # and the reference count that picks the plan comes from that same write.
+    probes, _ = materialize(probes, "sky_probes")
+    p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
+    r, n_refs = materialize(_prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_"), "sky_refs")
     if small_refs is None:
-        small_refs = r.count() <= BROADCAST_MAX_REFS
-    far = _branch_and_bound(leftover, r, levels, small_refs, checkpoint_every)
-    found = near.unionByName(far)
+        small_refs = n_refs <= BROADCAST_MAX_REFS
+    if first_radius_arcsec:
+        pairs = _pairs_prepared(p, r, first_radius_arcsec)
+        near = _nearest_of_pairs(pairs.withColumnRenamed("p_k", "pk").withColumnRenamed("r_k", "rk"), "pk", "rk")
+        near = near.select(F.col("pk").alias("p_k"), F.col("rk").alias("r_k"), SEPARATION)
+        leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
+        found = near.unionByName(_branch_and_bound(leftover, r, levels, small_refs, checkpoint_every))
+    else:
+        found = _branch_and_bound(p, r, levels, small_refs, checkpoint_every)
     out = probes.join(found, F.col(probe_key).eqNullSafe(F.col("p_k")), "left")
     return out.select(*[F.col(f"`{c}`") for c in probes.columns], F.col("r_k").alias(ref_key), F.col(SEPARATION))
 

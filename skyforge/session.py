@@ -68,3 +68,17 @@ def new_work_root(spark: SparkSession, label: str = "run") -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and return
+    (a DataFrame reading it back, its row count). This cuts lineage like ``checkpoint()`` but
+    computes the input only once, and the count comes from the same pass."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    path = new_work_root(spark, label)
+    counted = Observation(f"{label}_{uuid.uuid4().hex[:8]}")
+    df.observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return spark.read.parquet(path), counted.get["n"]

@@ -22,7 +22,14 @@ class CatalogueFolder:
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        """A table scan. A scan that yields fewer partitions than the session has cores (a single
+        large file or row group) is spread round-robin, so the stages after it use every core; a
+        scan of many files is left as it is."""
+        df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -31,9 +31,9 @@ from skyforge.session import materialize
 SEPARATION = "separation_arcsec"
 
 # Levels of the cell hierarchy for the unbounded search: 2**L cells per axis over [-1, 1].
-# Four levels per step (a cell has at most 4096 children, a few hundred on the sphere); fewer,
-# wider steps mean fewer stages. Level 16 cells are about 6 arcsec wide.
-SEARCH_LEVELS = [4, 8, 12, 16]
+# Three or four levels per step (a cell has at most 4096 children, a few hundred on the sphere);
+# fewer, wider steps mean fewer stages. Level 17 cells are about 3 arcsec wide.
+SEARCH_LEVELS = [4, 8, 11, 14, 17]
 # Broadcast the cell summaries (and the points) when the reference set has at most this many
 # points; a level's summary never has more rows than there are points. Beyond it, shuffle joins.
 BROADCAST_MAX_REFS = 250_000
@@ -118,8 +118,9 @@ def _root_key(cell_index: Column) -> Column:
 
 
 def _cell_summaries(refs: DataFrame, levels: list[int]) -> DataFrame:
-    """Bounding box and one member point of every occupied cell of every level, from one
-    aggregation: each point is tagged with its cell at every level, then grouped by (level, cell)."""
+    """Bounding box and one member point (the one nearest the cell centre, for a tight bound) of
+    every occupied cell of every level, from one aggregation: each point is tagged with its cell
+    at every level, then grouped by (level, cell)."""
     finest = levels[-1]
     ix, iy, iz = (_cell_index(F.col(f"r_{a}"), finest) for a in "xyz")
     tagged = refs.select(ix.alias("ix"), iy.alias("iy"), iz.alias("iz"), "r_x", "r_y", "r_z")
@@ -132,14 +133,19 @@ def _cell_summaries(refs: DataFrame, levels: list[int]) -> DataFrame:
         else:
             up = level - levels[i - 1]
             parent = _cell_key(F.shiftright(cx, up), F.shiftright(cy, up), F.shiftright(cz, up), levels[i - 1])
+        half = 1.0 / 2 ** level
+        centre_d2 = None
+        for c, a in ((cx, "x"), (cy, "y"), (cz, "z")):
+            d = F.col(f"r_{a}") - ((c.cast("double") * 2.0 + 1.0) * half - 1.0)
+            centre_d2 = d * d if centre_d2 is None else centre_d2 + d * d
         per_level.append(F.struct(F.lit(level).alias("level"), _cell_key(cx, cy, cz, level).alias("cell"),
-                                  parent.alias("parent")))
+                                  parent.alias("parent"), centre_d2.alias("d2")))
     exploded = tagged.select(F.explode(F.array(*per_level)).alias("t"), "r_x", "r_y", "r_z")
     return exploded.groupBy(F.col("t.level").alias("level"), F.col("t.cell").alias("cell"),
                             F.col("t.parent").alias("parent")).agg(
         F.min("r_x").alias("lox"), F.max("r_x").alias("hix"), F.min("r_y").alias("loy"),
         F.max("r_y").alias("hiy"), F.min("r_z").alias("loz"), F.max("r_z").alias("hiz"),
-        F.min(F.struct("r_x", "r_y", "r_z")).alias("rep"),
+        F.min(F.struct(F.col("t.d2").alias("d2"), "r_x", "r_y", "r_z")).alias("rep"),
     )
 
 

@@ -63,6 +63,19 @@ def merge_provenance(joined: DataFrame, obs_file: str = "file") -> DataFrame:
     )
 
 
+def filled_gap_counts(observations: DataFrame, dim: DataFrame, key: str = "id_new") -> DataFrame:
+    """Per source, how many gold rows would have a filled gap, without building gold.
+
+    A gold row is an (observation, matched spectrum) pair of one source, and it fills a gap when
+    the observation's original redshift is negative and the spectrum's is positive. So a source
+    has ``n_obs * n_spec`` such rows, from two per-source partial aggregates joined on the key,
+    instead of a join that multiplies rows (a hot source would otherwise explode)."""
+    old = observations.filter((F.col("zsp_best_avail") < 0) & F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n_obs"))
+    new = dim.filter(F.col("zsp_dja_new") > 0).groupBy(key).agg(F.count(F.lit(1)).alias("__n_spec"))
+    return old.join(new, key).select(key, (F.col("__n_obs") * F.col("__n_spec")).alias("n_gap_rows"))
+
+
 def gap_keys(gold: DataFrame, key: str = "id_new") -> DataFrame:
     """Distinct keys with a true filled gap in a gold table."""
     return gold.filter(F.col("has_jwst_filled_gap") & F.col(key).isNotNull()).select(key).distinct()

@@ -227,7 +227,7 @@ def nearest_sky_join(probes: DataFrame, refs: DataFrame, probe_key: str = "objid
     p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
     r, n_refs = materialize(_prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_"), "sky_refs")
     if small_refs is None:
-        small_refs = n_refs <= BROADCAST_MAX_REFS
+        small_refs = (n_refs if n_refs is not None else r.count()) <= BROADCAST_MAX_REFS
     if first_radius_arcsec:
         pairs = _pairs_prepared(p, r, first_radius_arcsec)
         near = _nearest_of_pairs(pairs.withColumnRenamed("p_k", "pk").withColumnRenamed("r_k", "rk"), "pk", "rk")

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyforge.operators.enrich import gap_keys
+from skyforge.operators.enrich import filled_gap_counts, matched_dimension
 from skyforge.operators.groups import top_per_key
+from skyforge.operators.reports import preview, sort_by_key
 from skyforge.plans import medallion as M
 from skyforge.plans import presets as P
 from skyforge.session import new_work_root
@@ -27,7 +28,9 @@ def gold_frame(spark: SparkSession, sf_dir: str, edition: str, previous: str | N
     def xm_for(ed: str) -> DataFrame:
         return M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(ed)), silver_obs)
 
-    prev_keys = None if previous is None else gap_keys(M.gold(silver_obs, xm_for(previous)))
+    prev_keys = None
+    if previous is not None:
+        prev_keys = filled_gap_counts(silver_obs, matched_dimension(xm_for(previous))).select("id_new")
     return M.gold(silver_obs, xm_for(edition), prev_keys, one_per_source)
 
 
@@ -52,10 +55,12 @@ def gold_one_per_source(spark: SparkSession, sf_dir: str, edition: str = PREVIOU
 
 
 def filled_gap_sources(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDITION) -> DataFrame:
-    """Sources that gained a valid redshift they lacked, with their filled-gap gold rows."""
-    g = gold_frame(spark, sf_dir, edition)
-    return g.filter(F.col("has_jwst_filled_gap") & F.col("id_new").isNotNull()).groupBy("id_new").agg(
-        F.count(F.lit(1)).alias("n_gap_rows"))
+    """Sources that gained a valid redshift they lacked, with their filled-gap gold rows (counted
+    from per-source aggregates, without materializing gold)."""
+    cat = CatalogueFolder(spark, sf_dir)
+    silver_obs = M.silver_observations(cat.observations)
+    xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(edition)), silver_obs)
+    return filled_gap_counts(silver_obs, matched_dimension(xm))
 
 
 def redshift_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,7 +77,7 @@ def redshift_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rows_per_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold rows per source, ordered by source id (binary text order, null first)."""
     g = gold_frame(spark, sf_dir, CURRENT_EDITION, PREVIOUS_EDITION)
-    return g.groupBy("id_new").agg(F.count(F.lit(1)).alias("n_rows")).orderBy(F.col("id_new").asc_nulls_first())
+    return sort_by_key(g.groupBy("id_new").agg(F.count(F.lit(1)).alias("n_rows")), "id_new")
 
 
 PREVIEW_COLUMNS = ["id_new", "projectID", "band", "file", "zsp_dja_new", "zsp_best_avail", "zsp_best_avail_updated",
@@ -82,8 +87,8 @@ PREVIEW_COLUMNS = ["id_new", "projectID", "band", "file", "zsp_dja_new", "zsp_be
 def filled_gap_preview(spark: SparkSession, sf_dir: str, n: int = 15) -> DataFrame:
     """The first ``n`` filled-gap gold rows in a fixed order, for inspection."""
     g = gold_frame(spark, sf_dir, PREVIOUS_EDITION)
-    rows = g.filter(F.col("has_jwst_filled_gap")).select(*PREVIEW_COLUMNS)
-    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in PREVIEW_COLUMNS]).limit(n)
+    return preview(g.select(*PREVIEW_COLUMNS, "has_jwst_filled_gap"), n, PREVIEW_COLUMNS,
+                   where=F.col("has_jwst_filled_gap")).select(*PREVIEW_COLUMNS)
 
 
 def source_summary(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDITION) -> DataFrame:
@@ -92,7 +97,6 @@ def source_summary(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDI
     cat = CatalogueFolder(spark, sf_dir)
     silver_obs = M.silver_observations(cat.observations)
     xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(edition)), silver_obs)
-    g = M.gold(silver_obs, xm)
     obs = silver_obs.filter(F.col("id_new").isNotNull()).groupBy("id_new").agg(
         F.max("n_observations").alias("n_observations"), F.any_value("bands_observed").alias("bands_observed"),
         F.max("zsp_best_avail").alias("zsp_best_avail"))
@@ -100,8 +104,7 @@ def source_summary(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDI
     closest = top_per_key(matched.select("id_new", "separation_arcsec", "file", "zgrade"), "id_new",
                           [("separation_arcsec", "asc"), ("file", "asc")])
     counts = matched.groupBy("id_new").agg(F.count(F.lit(1)).alias("n_matched_spectra"))
-    gaps = g.filter(F.col("id_new").isNotNull()).groupBy("id_new").agg(
-        F.bool_or(F.coalesce(F.col("has_jwst_filled_gap"), F.lit(False))).alias("has_filled_gap"))
+    gaps = filled_gap_counts(silver_obs, matched_dimension(xm)).select("id_new", F.lit(True).alias("has_filled_gap"))
     out = (obs.join(counts, "id_new", "left").join(closest.select("id_new", F.col("zgrade").alias("best_new_z")),
                                                    "id_new", "left").join(gaps, "id_new", "left"))
     return out.select("id_new", "n_observations", "bands_observed",

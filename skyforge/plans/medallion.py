@@ -22,6 +22,7 @@ from skyforge.functions.quality import observation_rules
 from skyforge.operators import quality as Q
 from skyforge.operators.enrich import build_gold, gap_keys
 from skyforge.operators.groups import first_position_per_key, observation_groups, top_per_key
+from skyforge.operators.reports import filter_grade
 from skyforge.operators.schema import enforce_schema
 from skyforge.operators.skyjoin import crossmatch
 from skyforge.operators.watermarks import advance_watermark, resolve_release, seed_watermarks
@@ -36,9 +37,15 @@ def stamp_version(df: DataFrame, version: str, column: str = "catalogue_version"
     return df.withColumn(column, F.lit(version))
 
 
+def type_observations(raw: DataFrame) -> DataFrame:
+    """Silver types for observations: measurement columns to double (NaN to null), band and
+    project to text; every other column passes through."""
+    return enforce_schema(raw, P.OBSERVATION_TYPES)
+
+
 def silver_observations(raw: DataFrame, rules=None) -> DataFrame:
     """Typed observations with quality flags, per-source multiplicity and bands; drops no row."""
-    typed = enforce_schema(raw, P.OBSERVATION_TYPES)
+    typed = type_observations(raw)
     flagged = Q.apply_rules(typed, rules or observation_rules())
     return observation_groups(flagged, P.SOURCE_KEY, "band")
 
@@ -52,7 +59,7 @@ def silver_spectra(raw_edition: DataFrame, grade: int = P.SECURE_GRADE) -> DataF
     """One secure spectrum per object: among rows with ``grade`` equal to the secure grade, the
     longest exposure (null last), ties to the smallest file; with per-object row counts."""
     typed = type_spectra(raw_edition)
-    secure = typed.filter(F.col("grade") == grade)
+    secure = filter_grade(typed, grade)
     best = top_per_key(secure, P.OBJECT_KEY, [("effexptm", "desc"), ("file", "asc")], count_col="n_rows_per_objid")
     return best.withColumns({
         "has_multiple_rows": F.col("n_rows_per_objid") > 1,

@@ -26,10 +26,12 @@ class CatalogueFolder:
         large file or row group) is spread round-robin, so the stages after it use every core; a
         scan of many files is left as it is."""
         df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-        return df
+        try:
+            cores = self.spark.sparkContext.defaultParallelism
+            spread = df.rdd.getNumPartitions() < cores
+        except Exception:
+            return df
+        return df.repartition(cores) if spread else df
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -1,9 +1,12 @@
 """Per-group helpers for the diameter of a small set of sky positions (run inside Spark tasks).
 
-The farthest pair of a point set lies on its convex hull, so a group can be reduced to hull
+When all positions lie within a 45 degree cap, the farthest pair (in great-circle distance) lies
+on their spherical convex hull: any two members are less than 90 degrees apart, so along a hull
+edge the distance from a member is largest at an endpoint. A group can then be reduced to hull
 vertices in independent shares (salted groups) and the shares' hulls merged. Positions are
-projected gnomonically (great circles become straight lines, so convexity is kept) and the
-final distances are exact great-circle separations of the original positions.
+projected gnomonically about their mean direction (great circles become straight lines, so
+convexity is kept); a share that does not fit in the cap is kept whole. Final distances are exact
+great-circle separations of the original positions.
 """
 
 from __future__ import annotations
@@ -21,15 +24,31 @@ DIAMETER_SCHEMA = "id_new string, n_positions long, max_offset_arcsec double"
 SALTS = 16
 
 
-def _gnomonic(ra: pd.Series, dec: pd.Series, ra0: float, dec0: float):
+# Largest cap radius (degrees) about the mean direction for which hull pruning is exact.
+CAP_DEGREES = 45.0
+
+
+def _projection(ra: pd.Series, dec: pd.Series):
+    """Gnomonic coordinates about the points' mean direction, and whether all points lie within
+    ``CAP_DEGREES`` of it (only then may the hull prune points)."""
     import numpy as np
 
     a, d = np.radians(ra.to_numpy(float)), np.radians(dec.to_numpy(float))
-    a0, d0 = np.radians(ra0), np.radians(dec0)
-    cosc = np.sin(d0) * np.sin(d) + np.cos(d0) * np.cos(d) * np.cos(a - a0)
-    x = np.cos(d) * np.sin(a - a0) / cosc
-    y = (np.cos(d0) * np.sin(d) - np.sin(d0) * np.cos(d) * np.cos(a - a0)) / cosc
-    return x, y
+    v = np.stack([np.cos(d) * np.cos(a), np.cos(d) * np.sin(a), np.sin(d)], axis=1)
+    m = v.sum(axis=0)
+    norm = float(np.linalg.norm(m))
+    if norm == 0.0:
+        return None, None, False
+    m = m / norm
+    cosc = v @ m
+    if float(cosc.min()) < np.cos(np.radians(CAP_DEGREES)):
+        return None, None, False
+    east = np.cross([0.0, 0.0, 1.0], m)
+    if np.linalg.norm(east) < 1e-12:
+        east = np.array([0.0, 1.0, 0.0])
+    east = east / np.linalg.norm(east)
+    north = np.cross(m, east)
+    return (v @ east) / cosc, (v @ north) / cosc, True
 
 
 def _hull_indices(x, y) -> list[int]:
@@ -56,40 +75,41 @@ def _hull_indices(x, y) -> list[int]:
     return sorted(set(lower) | set(upper))
 
 
+def _candidates(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The positions that can belong to the farthest pair: the hull vertices when the positions
+    fit in the cap, else all of them."""
+    x, y, ok = _projection(pdf["ra"], pdf["dec"])
+    return pdf.iloc[_hull_indices(x, y)] if ok else pdf
+
+
 def partial_hull(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Hull vertices of one (source, salt) share of distinct positions, plus the share's size."""
+    """Candidate positions of one (source, salt) share of distinct positions, plus the share's size."""
     pdf = pdf[["id_new", "ra", "dec"]]
     if pdf.empty:
         return pdf.assign(n=pd.Series(dtype="int64"))
-    x, y = _gnomonic(pdf["ra"], pdf["dec"], float(pdf["ra"].iloc[0]), float(pdf["dec"].iloc[0]))
-    keep = pdf.iloc[_hull_indices(x, y)][["id_new", "ra", "dec"]].copy()
+    keep = _candidates(pdf).copy()
     keep["n"] = 0
     keep.iloc[0, keep.columns.get_loc("n")] = len(pdf)
     return keep
 
 
 def diameter(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Largest great-circle distance between any two positions of a source, from its hull."""
+    """Largest great-circle distance between any two positions of a source."""
     import numpy as np
 
     n_positions = int(pdf["n"].sum())
-    pts = pdf.drop_duplicates(["ra", "dec"])
-    x, y = _gnomonic(pts["ra"], pts["dec"], float(pts["ra"].iloc[0]), float(pts["dec"].iloc[0]))
-    hull = pts.iloc[_hull_indices(x, y)]
+    hull = _candidates(pdf.drop_duplicates(["ra", "dec"]))
     a, d = np.radians(hull["ra"].to_numpy(float)), np.radians(hull["dec"].to_numpy(float))
     best = 0.0
-    for i in range(len(hull)):
+    for i in range(len(hull) - 1):
         dl = a[i + 1:] - a[i]
         n1 = np.cos(d[i + 1:]) * np.sin(dl)
         n2 = np.cos(d[i]) * np.sin(d[i + 1:]) - np.sin(d[i]) * np.cos(d[i + 1:]) * np.cos(dl)
         den = np.sin(d[i]) * np.sin(d[i + 1:]) + np.cos(d[i]) * np.cos(d[i + 1:]) * np.cos(dl)
-        if len(dl):
-            best = max(best, float(np.max(np.arctan2(np.hypot(n1, n2), den))))
+        best = max(best, float(np.max(np.arctan2(np.hypot(n1, n2), den))))
     return pd.DataFrame({"id_new": [pdf["id_new"].iloc[0]], "n_positions": [n_positions],
                          "max_offset_arcsec": [best * ARCSEC_PER_RADIAN]})
 
 
-
-
 # Ship these helpers with the task closures, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -43,11 +43,15 @@ def type_observations(raw: DataFrame) -> DataFrame:
     return enforce_schema(raw, P.OBSERVATION_TYPES)
 
 
+def flag_observations(raw: DataFrame, rules=None) -> DataFrame:
+    """Typed observations with their quality flags: row-local, so reports that need only the
+    flags skip the per-source shuffle."""
+    return Q.apply_rules(type_observations(raw), rules or observation_rules())
+
+
 def silver_observations(raw: DataFrame, rules=None) -> DataFrame:
     """Typed observations with quality flags, per-source multiplicity and bands; drops no row."""
-    typed = type_observations(raw)
-    flagged = Q.apply_rules(typed, rules or observation_rules())
-    return observation_groups(flagged, P.SOURCE_KEY, "band")
+    return observation_groups(flag_observations(raw, rules), P.SOURCE_KEY, "band")
 
 
 def type_spectra(raw: DataFrame) -> DataFrame:

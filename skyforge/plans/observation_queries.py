@@ -68,6 +68,11 @@ def silver_observations_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.silver_observations(CatalogueFolder(spark, sf_dir).observations)
 
 
+def _flagged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The silver rows and flags without the per-source columns, for flag-only reports."""
+    return M.flag_observations(CatalogueFolder(spark, sf_dir).observations)
+
+
 _silver = silver_observations_frame
 
 
@@ -92,7 +97,7 @@ FROM c
 
 def qc_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observations passing every gating rule, failures as the remainder, with percentages."""
-    return Q.qc_summary(_silver(spark, sf_dir))
+    return Q.qc_summary(_flagged(spark, sf_dir))
 
 
 QC_FAILURE_BREAKDOWN_SQL = f"""
@@ -109,7 +114,7 @@ FROM silver
 
 def qc_failure_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per rule, observations whose verdict is false (null verdicts are not failures)."""
-    return Q.qc_failure_breakdown(_silver(spark, sf_dir), observation_rules())
+    return Q.qc_failure_breakdown(_flagged(spark, sf_dir), observation_rules())
 
 
 def _failures_by_sql(key: str) -> str:
@@ -132,12 +137,12 @@ QC_FAILURES_BY_BAND_SQL = _failures_by_sql("band")
 
 def qc_failures_by_project(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdicts and per-rule failures per observing project, to find projects with bad data."""
-    return Q.qc_failures_by(_silver(spark, sf_dir), "projectID", observation_rules())
+    return Q.qc_failures_by(_flagged(spark, sf_dir), "projectID", observation_rules())
 
 
 def qc_failures_by_band(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdicts and per-rule failures per receiver band."""
-    return Q.qc_failures_by(_silver(spark, sf_dir), "band", observation_rules())
+    return Q.qc_failures_by(_flagged(spark, sf_dir), "band", observation_rules())
 
 
 QUALITY_GATE_SQL = f"""
@@ -151,7 +156,7 @@ FROM c
 
 def quality_gate(spark: SparkSession, sf_dir: str, threshold: float = P.GATE_THRESHOLD) -> DataFrame:
     """One-row verdict whether the all-pass rate reaches the threshold (0.90 by default)."""
-    return Q.quality_verdict(_silver(spark, sf_dir), threshold)
+    return Q.quality_verdict(_flagged(spark, sf_dir), threshold)
 
 
 RECONCILE_COUNTS_SQL = f"""
@@ -164,7 +169,7 @@ SELECT (SELECT count(*) FROM radio_observations) AS bronze_rows, (SELECT count(*
 def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze and silver observation row counts and whether they agree; never fails."""
     raw = CatalogueFolder(spark, sf_dir).observations
-    return Q.reconcile_counts(raw, M.silver_observations(raw))
+    return Q.reconcile_counts(raw, M.flag_observations(raw))
 
 
 def _profile_sql() -> str:
@@ -181,7 +186,7 @@ PROFILE_OBSERVATIONS_SQL = _profile_sql()
 
 def profile_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of every numeric observation column."""
-    return Q.profile(_silver(spark, sf_dir), P.PROFILE_COLUMNS)
+    return Q.profile(_flagged(spark, sf_dir), P.PROFILE_COLUMNS)
 
 
 MULTI_OBSERVED_COUNT_SQL = """

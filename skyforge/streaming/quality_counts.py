@@ -8,13 +8,11 @@ running total and a restart resumes from the checkpointed state."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyforge.functions.quality import observation_rules
 from skyforge.operators import quality as Q
-from skyforge.operators.schema import enforce_schema
-from skyforge.plans import presets as P
+from skyforge.plans import medallion as M
 from skyforge.sources.snapshots import SnapshotStore
 
 COUNTS_TABLE = "silver.quality_counts_by_band"
@@ -22,7 +20,7 @@ COUNTS_TABLE = "silver.quality_counts_by_band"
 
 def flagged_observations(rows: DataFrame) -> DataFrame:
     """Row-local silver typing and quality flags (no per-source columns), for streams."""
-    return Q.apply_rules(enforce_schema(rows, P.OBSERVATION_TYPES), observation_rules())
+    return M.flag_observations(rows)
 
 
 def quality_counts(flagged: DataFrame, key: str = "band") -> DataFrame:

@@ -78,7 +78,8 @@ def unique_priors(silver_obs: DataFrame) -> DataFrame:
 
 def silver_crossmatch(spectra: DataFrame, silver_obs: DataFrame,
                       tolerance: float = P.MATCH_TOLERANCE_ARCSEC) -> DataFrame:
-    """Every primary spectrum with its nearest valid prior, separation and match flag."""
+    """Every primary spectrum with its nearest valid prior, separation and match flag. The
+    observations need only their typed key and prior position (silver or just typed)."""
     probes = spectra.select(*P.CROSSMATCH_PROBE_COLUMNS)
     return crossmatch(probes, unique_priors(silver_obs), tolerance)
 

@@ -73,7 +73,6 @@ def _flagged(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.flag_observations(CatalogueFolder(spark, sf_dir).observations)
 
 
-_silver = silver_observations_frame
 
 
 def silver_observations_job(spark: SparkSession, sf_dir: str, threshold: float = P.GATE_THRESHOLD) -> DataFrame:
@@ -197,7 +196,7 @@ SELECT count(*) AS n_sources, count(*) FILTER (WHERE n > 1) AS n_multi_observed
 
 def multi_observed_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct sources (null as one) and those observed more than once."""
-    per_source = _silver(spark, sf_dir).groupBy("id_new").agg(F.max("n_observations").alias("n"))
+    per_source = CatalogueFolder(spark, sf_dir).observations.groupBy("id_new").agg(F.count(F.lit(1)).alias("n"))
     return per_source.agg(F.count(F.lit(1)).alias("n_sources"), F.count_if(F.col("n") > 1).alias("n_multi_observed"))
 
 
@@ -213,7 +212,7 @@ FROM t GROUP BY id_new
 
 def unique_priors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One reference position per source (smallest RA, then Dec), whatever its quality flags."""
-    return M.unique_priors(_silver(spark, sf_dir))
+    return M.unique_priors(M.type_observations(CatalogueFolder(spark, sf_dir).observations))
 
 
 DEDUP_SUMMARY_SQL = """
@@ -224,9 +223,9 @@ FROM radio_observations
 
 def dedup_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observation rows before and after reducing to one prior per source."""
-    silver = _silver(spark, sf_dir)
-    before = silver.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = M.unique_priors(silver).agg(F.count(F.lit(1)).alias("rows_after"))
+    typed = M.type_observations(CatalogueFolder(spark, sf_dir).observations)
+    before = typed.agg(F.count(F.lit(1)).alias("rows_before"))
+    after = M.unique_priors(typed).agg(F.count(F.lit(1)).alias("rows_after"))
     return before.crossJoin(after)
 
 
@@ -268,7 +267,7 @@ SELECT bands, count(*) AS n_sources FROM g GROUP BY bands
 
 def band_combinations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many sources were observed in each combination of receiver bands."""
-    obs = M.silver_observations(CatalogueFolder(spark, sf_dir).observations)
+    obs = M.type_observations(CatalogueFolder(spark, sf_dir).observations)
     per_source = obs.groupBy("id_new").agg(F.sort_array(F.collect_set("band")).alias("b"))
     return per_source.groupBy(F.array_join("b", ",").alias("bands")).agg(F.count(F.lit(1)).alias("n_sources"))
 

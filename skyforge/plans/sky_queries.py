@@ -16,10 +16,11 @@ from skyforge.sources.snapshots import SnapshotStore
 
 
 def _inputs(spark: SparkSession, sf_dir: str, edition: str):
+    """Primary spectra of an edition, and typed observations (the priors need nothing more)."""
     cat = CatalogueFolder(spark, sf_dir)
-    silver_obs = M.silver_observations(cat.observations)
+    typed_obs = M.type_observations(cat.observations)
     spectra = M.silver_spectra(cat.stamped_edition(edition))
-    return spectra, silver_obs
+    return spectra, typed_obs
 
 
 def crossmatch_frame(spark: SparkSession, sf_dir: str, edition: str = DEFAULT_EDITION) -> DataFrame:
@@ -76,7 +77,7 @@ def match_rate_by_release(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Match rate of every edition, from one cross-match of all editions' primary spectra
     (the probe key is the (edition, object) pair)."""
     cat = CatalogueFolder(spark, sf_dir)
-    priors = M.unique_priors(M.silver_observations(cat.observations))
+    priors = M.unique_priors(M.type_observations(cat.observations))
     spectra = silver_spectra_all_editions(spark, sf_dir).select(
         F.struct("catalogue_version", "objid").alias("probe"), "catalogue_version", "ra", "dec")
     xm = crossmatch(spectra, priors, P.MATCH_TOLERANCE_ARCSEC, probe_key="probe")

@@ -110,3 +110,24 @@ def shared_prior_matches(spark: SparkSession, sf_dir: str, edition: str = DEFAUL
         F.count(F.lit(1)).alias("n_spectra"), F.min(SEPARATION).alias("min_separation"),
         F.max(SEPARATION).alias("max_separation"),
     ).filter(F.col("n_spectra") >= 2)
+
+
+def crossmatch_drift(spark: SparkSession, sf_dir: str, a: str = "v4.6", b: str = "v5.1") -> DataFrame:
+    """Per source matched in edition ``a`` or ``b``: its closest matched separation and number of
+    matched spectra in each, and the change in separation (b - a, null unless matched in both).
+    A drift in the closest separation flags astrometry revised between editions. Both editions
+    are cross-matched in one pass, keyed by (edition, object)."""
+    cat = CatalogueFolder(spark, sf_dir)
+    priors = M.unique_priors(M.type_observations(cat.observations))
+    both = silver_spectra_all_editions(spark, sf_dir).filter(F.col("catalogue_version").isin(a, b))
+    probes = both.select(F.struct("catalogue_version", "objid").alias("probe"), "catalogue_version", "ra", "dec")
+    xm = crossmatch(probes, priors, P.MATCH_TOLERANCE_ARCSEC, probe_key="probe").filter(F.col("is_matched"))
+
+    def side(ed: str):
+        on = F.col("catalogue_version") == ed
+        return F.min(F.when(on, F.col(SEPARATION))), F.count_if(on)
+
+    (sa, na), (sb, nb) = side(a), side(b)
+    per = xm.groupBy("id_new").agg(sa.alias("sep_a"), sb.alias("sep_b"), na.alias("n_matched_a"),
+                                   nb.alias("n_matched_b"))
+    return per.withColumn("drift_arcsec", F.col("sep_b") - F.col("sep_a"))

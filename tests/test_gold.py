@@ -48,3 +48,23 @@ def test_source_summary_flags_match_gold(spark, folder):
     rows = G.source_summary(spark, folder).collect()
     assert {r.id_new for r in rows if r.has_filled_gap} == gap_ids
     assert all(r.id_new is not None for r in rows)
+
+
+def test_crossmatch_drift_equals_two_separate_matches(spark, folder):
+    from skyforge.plans import sky_queries as S
+
+    def per_edition(ed):
+        xm = S.crossmatch_frame(spark, folder, ed).filter("is_matched")
+        return {r.id_new: (r.s, r.n) for r in xm.groupBy("id_new").agg(F.min("separation_arcsec").alias("s"),
+                                                                      F.count(F.lit(1)).alias("n")).collect()}
+
+    a, b = per_edition("v4.6"), per_edition("v5.1")
+    got = {r.id_new: r for r in S.crossmatch_drift(spark, folder).collect()}
+    assert set(got) == set(a) | set(b)
+    for k, r in got.items():
+        assert (r.sep_a, r.n_matched_a) == a.get(k, (None, 0))
+        assert (r.sep_b, r.n_matched_b) == b.get(k, (None, 0))
+        if k in a and k in b:
+            assert r.drift_arcsec == pytest.approx(b[k][0] - a[k][0])
+        else:
+            assert r.drift_arcsec is None

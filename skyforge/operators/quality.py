@@ -92,9 +92,10 @@ def enforce_gate(verdict: DataFrame) -> dict:
 
 def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Bronze and silver row counts side by side and whether they agree; never raises."""
-    b = before.agg(F.count(F.lit(1)).alias("bronze_rows"))
-    s = after.agg(F.count(F.lit(1)).alias("silver_rows"))
-    return b.crossJoin(s).withColumn("counts_match", F.col("bronze_rows") == F.col("silver_rows"))
+    tagged = before.select(F.lit(0).alias("side")).unionByName(after.select(F.lit(1).alias("side")))
+    counts = tagged.agg(F.count_if(F.col("side") == 0).alias("bronze_rows"),
+                        F.count_if(F.col("side") == 1).alias("silver_rows"))
+    return counts.withColumn("counts_match", F.col("bronze_rows") == F.col("silver_rows"))
 
 
 def profile(df: DataFrame, cols: list[str]) -> DataFrame:

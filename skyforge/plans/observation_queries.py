@@ -224,9 +224,9 @@ FROM radio_observations
 def dedup_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observation rows before and after reducing to one prior per source."""
     typed = M.type_observations(CatalogueFolder(spark, sf_dir).observations)
-    before = typed.agg(F.count(F.lit(1)).alias("rows_before"))
-    after = M.unique_priors(typed).agg(F.count(F.lit(1)).alias("rows_after"))
-    return before.crossJoin(after)
+    per_source = typed.groupBy("id_new").agg(F.count(F.lit(1)).alias("n"))
+    return per_source.agg(F.sum("n").cast("bigint").alias("rows_before"), F.count(F.lit(1)).alias("rows_after")) \
+        .select(F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"), "rows_after")
 
 
 EXACT_DUPLICATE_OBSERVATIONS_SQL = """

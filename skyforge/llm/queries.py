@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyforge.llm.documents import read
+from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import score_quality
 from skyforge.llm.quality_votes import vote_on_quality
 from skyforge.llm.toxicity import score_toxicity
@@ -33,3 +36,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics and whether the voting rules keep it."""
     return vote_on_quality(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 4096 tokens."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_items(cut_documents(read(spark, folder, "documents"), path))

@@ -76,15 +76,21 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False,
     """(hash of every word in order, index of the first word of each text and the total). With
     ``longest``, only so many first bytes of a word count."""
     starts, firsts = word_starts(data, offsets, separators)
+    return hash_segments(data, starts, lower, separators, longest), firsts
+
+
+def hash_segments(data: np.ndarray, starts: np.ndarray, lower: bool = False, separators: tuple[int, ...] = WHITE_SPACE,
+                  longest: int | None = None) -> np.ndarray:
+    """Hash of the bytes from each start to the next; separators at the end do not count."""
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64), firsts
+        return np.zeros(0, dtype=np.uint64)
     lengths = np.diff(starts, append=len(data))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     values = _byte_values(lower, separators)[data[starts[0]:]]
     if longest is not None:
         values[place >= longest] = 0
     values *= _powers(_STEP, int(lengths.max()))[place]
-    return mix(np.add.reduceat(values, starts - starts[0])), firsts
+    return mix(np.add.reduceat(values, starts - starts[0]))
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:

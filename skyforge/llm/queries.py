@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyforge.llm.documents import read
+from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import score_quality
 from skyforge.llm.quality_votes import vote_on_quality
@@ -42,3 +43,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | Non
     """Every document's pieces and their places in training sequences of 4096 tokens."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_items(cut_documents(read(spark, folder, "documents"), path))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return near_duplicates(read(spark, folder, "documents"), percent=85)

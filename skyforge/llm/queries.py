@@ -12,7 +12,9 @@ from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import score_quality
 from skyforge.llm.quality_votes import vote_on_quality
+from skyforge.llm.sharding import even_shards
 from skyforge.llm.toxicity import score_toxicity
+from skyforge.llm.vector_search import top_products
 
 
 def _fold(folds: int) -> Column:
@@ -48,3 +50,17 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_path: str | Non
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one that stays."""
     return near_duplicates(read(spark, folder, "documents"), percent=85)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 40 shards of equal row counts, equal texts together."""
+    placed = even_shards(read(spark, folder, "documents"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the largest product for every fiftieth embedding, in steps of 1/256."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read(spark, folder, "embeddings").filter(sound & F.col("vec_id").isNotNull()).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    return top_products(vectors, vectors.filter("id % 50 = 0"), k=5)

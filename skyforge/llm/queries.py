@@ -14,6 +14,7 @@ from skyforge.llm.quality_discriminant import score_quality
 from skyforge.llm.quality_votes import vote_on_quality
 from skyforge.llm.sharding import even_shards
 from skyforge.llm.toxicity import score_toxicity
+from skyforge.llm.unigram import decode_documents, encode_documents
 from skyforge.llm.vector_search import top_products
 
 
@@ -64,3 +65,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = read(spark, folder, "embeddings").filter(sound & F.col("vec_id").isNotNull()).select(F.col("vec_id").alias("id"), whole.alias("vector"))
     return top_products(vectors, vectors.filter("id % 50 = 0"), k=5)
+
+
+def unigram_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every document's number of pieces, a hash of their ids, and whether decoding restores the text."""
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_documents(read(spark, folder, "documents").select("doc_id", "text"), path)
+    return decode_documents(encoded, path).select(
+        "doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))

@@ -13,6 +13,7 @@ from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import score_quality
 from skyforge.llm.quality_votes import vote_on_quality
 from skyforge.llm.sharding import even_shards
+from skyforge.llm.substring_dedup import cut_ranges, repeated_ranges
 from skyforge.llm.toxicity import score_toxicity
 from skyforge.llm.unigram import decode_documents, encode_documents
 from skyforge.llm.vector_search import top_products
@@ -73,3 +74,11 @@ def unigram_pieces(spark: SparkSession, folder: str, model_path: str | None = No
     encoded = encode_documents(read(spark, folder, "documents").select("doc_id", "text"), path)
     return decode_documents(encoded, path).select(
         "doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many of them are in passages of 35 words or more that occur elsewhere,
+    and a digest of the others."""
+    docs = read(spark, folder, "documents")
+    kept = F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "))
+    return cut_ranges(docs, repeated_ranges(docs, window=35)).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyforge.llm.documents import read
+from skyforge.llm.line_dedup import redundant_lines
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import score_quality
@@ -82,3 +83,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     kept = F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "))
     return cut_ranges(docs, repeated_ranges(docs, window=35)).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of the lines that an earlier line makes redundant, for every document that has some."""
+    return redundant_lines(read(spark, folder, "documents"), percent=90)

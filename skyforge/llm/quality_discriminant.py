@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from skyforge.llm.documents import staged
+from skyforge.llm.documents import unused_name
 from skyforge.llm.word_hashes import hash_windows, hash_words, text_chunks
 
 _CLASSES = {  # byte values counted together
@@ -95,28 +96,31 @@ def fit_discriminant(vectors: np.ndarray, labels: np.ndarray, shrinkage: float =
     return Discriminant(model.means, model.whiten, model.constants, (float(beta[1]), float(beta[0])))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", most_labelled: int = 50_000) -> DataFrame:
-    """(id, score) for every document; higher is better.
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                label_column: str = "quality", most_labelled: int = 50_000) -> Discriminant:
+    """Learn from ``labels``, a table of ids and 0/1 labels.
 
-    ``labels`` holds ids and 0/1 labels to learn from. At most ``most_labelled`` of them are used, taken
-    by hash of the id, so that the fit needs the same memory at every size of the corpus."""
+    At most ``most_labelled`` of them are used, taken by hash of the id, so that the fit needs the same
+    memory at every size of the corpus."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = text_vectors(batch.column(1))
-            yield pa.record_batch([batch.column(0), pa.FixedSizeListArray.from_arrays(rows.ravel(), N_STATISTICS).cast(pa.list_(pa.float64()))], names=["id", "vector"])
+            rows = text_vectors(batch.column(0))
+            yield pa.record_batch([pa.array(list(rows), pa.list_(pa.float64())), batch.column(1)], names=["vector", "label"])
 
-    id_type = docs.schema[id_column].dataType.simpleString()
-    source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    vectors = staged(source.mapInArrow(measure, f"id {id_type}, vector array<double>"), "quality-vectors")
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
     known = known.orderBy(F.xxhash64("id"), "id", "label").limit(most_labelled)
-    learnt = vectors.join(F.broadcast(known), "id").select("vector", "label").toPandas()  # the bounded sample
-    model = fit_discriminant(np.array(learnt["vector"].tolist(), dtype=float).reshape(len(learnt), -1), learnt["label"].to_numpy(dtype=float))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).join(F.broadcast(known), "id")
+    learnt = texts.select("text", "label").mapInArrow(measure, "vector array<double>, label int").toPandas()  # the bounded sample
+    return fit_discriminant(np.array(learnt["vector"].tolist(), dtype=float).reshape(len(learnt), N_STATISTICS), learnt["label"].to_numpy(dtype=float))
+
+
+def score_quality(docs: DataFrame, model: Discriminant, text_column: str = "text", score_column: str = "score") -> DataFrame:
+    """``docs`` with a score from 0 to 1; higher is better. The column gets underscores if ``docs`` has it."""
+    name, place = unused_name(docs, score_column), docs.columns.index(text_column)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), N_STATISTICS)
-            yield pa.record_batch([batch.column(0), pa.array(model.scores(x))], names=["id", "score"])
+            scores = model.scores(text_vectors(batch.column(place).cast(pa.string())))
+            yield pa.record_batch([*batch.columns, pa.array(scores)], names=[*batch.schema.names, name])
 
-    return vectors.mapInArrow(rate, f"id {id_type}, score double").withColumnRenamed("id", id_column)
+    return docs.mapInArrow(rate, T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())]))

@@ -11,7 +11,7 @@ from skyforge.llm.documents import read
 from skyforge.llm.line_dedup import redundant_lines
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import cut_documents, pack_items
-from skyforge.llm.quality_discriminant import score_quality
+from skyforge.llm.quality_discriminant import fit_quality, score_quality
 from skyforge.llm.quality_votes import vote_on_quality
 from skyforge.llm.sharding import even_shards
 from skyforge.llm.substring_dedup import cut_ranges, repeated_ranges
@@ -28,7 +28,8 @@ def _fold(folds: int) -> Column:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score; a quarter of the labels is held out for judging it."""
     held_out = _fold(4) == 2
-    scores = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels").filter(~held_out))
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scores = score_quality(docs, fit_quality(docs, read(spark, folder, "labels").filter(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -80,8 +81,8 @@ def unigram_pieces(spark: SparkSession, folder: str, model_path: str | None = No
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, how many of them are in passages of 35 words or more that occur elsewhere,
     and a digest of the others."""
-    docs = read(spark, folder, "documents")
-    kept = F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "))
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
     return cut_ranges(docs, repeated_ranges(docs, window=35)).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

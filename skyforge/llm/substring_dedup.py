@@ -20,7 +20,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from skyforge.llm.documents import unused_name
 from skyforge.llm.word_hashes import hash_windows, hash_words, text_chunks, word_starts
 
 _TWICE = np.uint32(1 << 31)  # marks a window that its run of texts holds more than once
@@ -140,19 +142,23 @@ def repeated_ranges(docs: DataFrame, window: int = 35, id_column: str = "doc_id"
 
 
 def cut_ranges(docs: DataFrame, ranges: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_words, n_removed, text) for every document, without the words in its ``ranges``. White space
-    after a removed word goes with it; all else stays as it was."""
-    ranges = ranges.select(F.col(id_column).alias("id"), "starts", "ends").dropDuplicates(["id"])
-    joined = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")).join(ranges, "id", "left")
+    """``docs`` with texts that lack the words in their ``ranges``, and with the columns ``n_words`` (before) and
+    ``n_removed``, which get underscores if ``docs`` has them. White space after a removed word goes with it; all
+    else stays as it was."""
+    counts = [unused_name(docs, c) for c in ("n_words", "n_removed")]
+    starts, ends, other = (unused_name(docs, c) for c in ("starts", "ends", "range_id"))
+    ranges = ranges.select(F.col(id_column).alias(other), F.col("starts").alias(starts), F.col("ends").alias(ends)).dropDuplicates([other])
+    joined = docs.join(ranges, docs[id_column] == ranges[other], "left").select(*docs.columns, starts, ends)
+    place = docs.columns.index(text_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_words, n_removed = [], [], []
-            starts, ends = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            for first, data, offsets in text_chunks(batch.column(1)):
+            column = batch.column(place)
+            starts, ends = batch.column(batch.num_columns - 2).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()
+            for first, data, offsets in text_chunks(column):
                 words, firsts = word_starts(data, offsets)
                 for k, (a, b, u, v) in enumerate(zip(offsets[:-1], offsets[1:], firsts[:-1], firsts[1:])):
-                    n_words.append(v - u)
                     parts, at, removed = [], a, 0
                     for start, end in zip(starts[first + k] or (), ends[first + k] or ()):
                         parts.append(data[at:words[u + start]])
@@ -160,8 +166,10 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, id_column: str = "doc_id", te
                         removed += end - start
                     parts.append(data[at:b])
                     texts.append(b"".join(p.tobytes() for p in parts).decode())
+                    n_words.append(v - u)
                     n_removed.append(removed)
-            yield pa.record_batch([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.string())],
-                                  names=["id", "n_words", "n_removed", "text"])
+            columns = list(batch.columns[:-2])
+            columns[place] = pa.array(texts, column.type, mask=column.is_null().to_numpy(zero_copy_only=False))
+            yield pa.record_batch([*columns, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=[*batch.schema.names[:-2], *counts])
 
-    return joined.select("id", "text", "starts", "ends").mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, text string").withColumnRenamed("id", id_column)
+    return joined.mapInArrow(cut, T.StructType([*docs.schema.fields, *[T.StructField(c, T.LongType()) for c in counts]]))

@@ -119,7 +119,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
             yield pa.record_batch([*batch.columns[1:], sets], names=["id", "component", "n_blocks", "block", "shingles"])
 
     schema = "id bigint, component bigint, n_blocks int, block int"
-    sets = source.join(groups, "id").select("text", "id", "component", "n_blocks", "block").mapInArrow(build, schema + ", shingles binary")
+    # The groups grow with the corpus: never broadcast them, whatever their size looks like in a file.
+    sets = source.join(groups.hint("merge"), "id").select("text", "id", "component", "n_blocks", "block").mapInArrow(build, schema + ", shingles binary")
     # Every pair of blocks of a group meets once.
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
         "id", "component", "n_blocks", "block", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))

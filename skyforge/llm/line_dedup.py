@@ -20,10 +20,10 @@ WORD_BREAK = r"[ \t\x0B\f\r]+"
 
 
 def _rarest_first(line: Column) -> Column:
-    """The distinct words of a line as numbers that sort by length, longest first, then by hash."""
+    """32-bit hashes of the distinct words of a line, the longest words first."""
     words = F.array_remove(F.split(line, WORD_BREAK), "")
-    return F.sort_array(F.array_distinct(F.transform(
-        words, lambda w: F.shiftleft((F.lit(256) - F.least(F.length(w), F.lit(255))).cast("long"), 48).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 16)))))
+    ordered = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w) - F.length(w) * F.lit(1 << 32))))
+    return F.transform(ordered, lambda x: (F.pmod(x, F.lit(1 << 32)) - F.lit(1 << 31)).cast("int"))
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -39,16 +39,20 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5, id_
 
     n = F.size("words")
     reach = n - F.ceil(n * percent / 100).cast("int") + 1  # similar lines share a word up to this place
-    prefix = kinds.select("hash", F.explode(F.slice("words", F.lit(1), reach)).alias("word"))
-    shared = prefix.groupBy("word").agg(F.count("*").alias("n")).filter("n > 1").select("word")
-    met = prefix.join(shared, "word").groupBy("hash").agg(F.collect_list("word").alias("shared"))  # no more than a line's words
-    open_lines = kinds.join(met, "hash").select("hash", "at", "words", F.explode("shared").alias("word")).withColumn("place", F.array_position("words", F.col("word")))
-
-    a, b = open_lines.alias("a"), open_lines.alias("b")
-    needed = (F.size("a.words") + F.size("b.words")) * percent / (100 + percent)  # common words of a similar pair
-    left = F.least(F.size("a.words") - F.col("a.place"), F.size("b.words") - F.col("b.place")) + F.least("a.place", "b.place")
-    similar = (F.col("a.word") == F.col("b.word")) & (F.col("b.at") < F.col("a.at")) & (F.least(F.size("a.words"), F.size("b.words")) >= needed) \
-        & (left >= needed) & (F.size(F.array_intersect("a.words", "b.words")) >= needed)
+    prefix = kinds.select("hash", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), reach)).alias("place", "word"))
+    a, b = prefix.alias("a"), prefix.alias("b")
+
+    def possible() -> Column:
+        """Whether enough words can be common, by the lines' lengths and the places of a shared word."""
+        needed = (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
+        most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
+        return (F.col("a.word") == F.col("b.word")) & (F.col("a.hash") != F.col("b.hash")) & (F.least("a.n", "b.n") >= needed) & (most >= needed)
+
+    # Few words lead anywhere; only these take the whole sets along.
+    led = a.join(b, possible(), "left_semi").join(kinds, "hash")
+    a, b = led.alias("a"), led.alias("b")
+    needed = (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
+    similar = possible() & (F.col("b.at") < F.col("a.at")) & (F.size(F.array_intersect("a.words", "b.words")) >= needed)
     near = a.join(b, similar, "left_semi").select("hash").distinct().withColumn("near", F.lit(True))
 
     verdicts = kinds.select("hash", "at").join(near, "hash", "left")

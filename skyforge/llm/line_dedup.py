@@ -37,16 +37,19 @@ def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5, id_
     sets = lines.select("hash", F.struct("id", "line").alias("at"), _rarest_first(F.col("words")).alias("words")).filter(F.size("words") >= least_words)
     kinds = sets.groupBy("hash").agg(F.min(F.struct("at", "words")).alias("first")).select("hash", "first.at", "first.words")
 
+    # Each word flips one of 64 bits, so two sets differ in at least as many words as their marks in bits.
+    marks = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w)))
     n = F.size("words")
     reach = n - F.ceil(n * percent / 100).cast("int") + 1  # similar lines share a word up to this place
-    prefix = kinds.select("hash", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), reach)).alias("place", "word"))
+    prefix = kinds.select("hash", n.alias("n"), marks.alias("marks"), F.posexplode(F.slice("words", F.lit(1), reach)).alias("place", "word"))
     a, b = prefix.alias("a"), prefix.alias("b")
 
     def possible() -> Column:
-        """Whether enough words can be common, by the lines' lengths and the places of a shared word."""
+        """Whether enough words can be common, by the lines' lengths, marks, and places of a shared word."""
         needed = (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
         most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
-        return (F.col("a.word") == F.col("b.word")) & (F.col("a.hash") != F.col("b.hash")) & (F.least("a.n", "b.n") >= needed) & (most >= needed)
+        return (F.col("a.word") == F.col("b.word")) & (F.col("a.hash") != F.col("b.hash")) & (F.least("a.n", "b.n") >= needed) & (most >= needed) \
+            & (F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= F.col("a.n") + F.col("b.n") - 2 * needed)
 
     # Few words lead anywhere; only these take the whole sets along.
     led = a.join(b, possible(), "left_semi").join(kinds, "hash")

@@ -99,5 +99,11 @@ def build_gold(observations: DataFrame, crossmatch: DataFrame, previous_keys: Da
     dim = matched_dimension(crossmatch, keep_separation=one_per_source)
     if one_per_source:
         dim = closest_per_key(dim)
+    if previous_keys is None:
+        return flag_newly_added(merge_provenance(enrich_left(observations, dim)), None)
+    # A filled gap needs a matched spectrum, so marking the small dimension is enough, and the
+    # observations are joined only once: adaptive execution can then split a hot source.
+    marks = previous_keys.select(F.col("id_new").alias("__prev")).distinct().withColumn("__seen", F.lit(True))
+    dim = dim.join(marks, F.col("id_new") == F.col("__prev"), "left").drop("__prev")
     gold = merge_provenance(enrich_left(observations, dim))
-    return flag_newly_added(gold, previous_keys)
+    return gold.withColumn("is_newly_added_specz", F.col("has_jwst_filled_gap") & F.col("__seen").isNull()).drop("__seen")

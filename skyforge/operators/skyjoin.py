@@ -34,9 +34,6 @@ SEPARATION = "separation_arcsec"
 # Three or four levels per step (a cell has at most 4096 children, a few hundred on the sphere);
 # fewer, wider steps mean fewer stages. Level 17 cells are about 3 arcsec wide.
 SEARCH_LEVELS = [4, 8, 11, 14, 17]
-# Broadcast the cell summaries (and the points) when the reference set has at most this many
-# points; a level's summary never has more rows than there are points. Beyond it, shuffle joins.
-BROADCAST_MAX_REFS = 250_000
 # Slack on pruning comparisons, in chord units (about 2e-7 arcsec); keeps exact ties.
 _EPS = 1e-12
 
@@ -163,28 +160,19 @@ def _box_distances(px, py, pz) -> tuple[Column, Column]:
     return F.sqrt(near2), F.sqrt(rep2)
 
 
-def _branch_and_bound(probes: DataFrame, refs: DataFrame, levels: list[int], small_refs: bool,
+def _branch_and_bound(probes: DataFrame, refs: DataFrame, levels: list[int],
                       checkpoint_every: int | None) -> DataFrame:
     """Exact nearest reference point for every probe (probes and refs already prepared).
 
-    With ``small_refs`` every summary join is a broadcast, so the candidates keep the hash
-    partitioning on the probe key from the first window and no round shuffles again. Otherwise
-    each round shuffle-joins on the parent cell (adaptive execution splits hot cells)."""
+    Each round joins on the parent cell; adaptive execution picks the kind of join from the sizes it
+    meets and splits hot cells."""
     summaries = _cell_summaries(refs, levels)
     cand = probes.select("p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z",
                          _root_key(_cell_index(F.col("p_x"), levels[-1])).alias("cell"))
-    if small_refs:
-        # Candidates fan out about a hundredfold per level, so keep an explicit, uncoalesced
-        # hash partitioning by probe: every broadcast level then runs on all partitions, and the
-        # per-probe windows need no further shuffle.
-        parts = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cand = cand.repartition(parts, "p_k")
     w = Window.partitionBy("p_k")
     cols = ["p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z"]
     for i, level in enumerate(levels):
         s = summaries.filter(F.col("level") == level).drop("level").withColumnRenamed("cell", "child")
-        if small_refs or 8 ** level <= 32_768:
-            s = F.broadcast(s)
         j = cand.join(s, cand["cell"] == s["parent"])
         near, far = _box_distances(F.col("p_x"), F.col("p_y"), F.col("p_z"))
         j = j.select(*cols, F.col("child").alias("cell"), near.alias("near"), far.alias("far"))
@@ -198,8 +186,6 @@ def _branch_and_bound(probes: DataFrame, refs: DataFrame, levels: list[int], sma
                   _cell_index(F.col("r_z"), finest), finest).alias("cell"),
         "r_k", "r_ra", "r_dec",
     )
-    if small_refs:
-        points = F.broadcast(points)
     pairs = cand.join(points, "cell").select(
         F.col("p_k"), F.col("r_k"), angular_separation_arcsec("p_ra", "p_dec", "r_ra", "r_dec").alias(SEPARATION))
     best = F.min(F.struct(F.col(SEPARATION).alias("s"), F.col("r_k").alias("k"))).alias("b")
@@ -210,32 +196,27 @@ def nearest_sky_join(probes: DataFrame, refs: DataFrame, probe_key: str = "objid
                      probe_pos: tuple[str, str] = ("ra", "dec"),
                      ref_pos: tuple[str, str] = ("RA_parent", "DEC_parent"),
                      first_radius_arcsec: float = 2.0, levels: list[int] | None = None,
-                     checkpoint_every: int | None = None, small_refs: bool | None = None) -> DataFrame:
+                     checkpoint_every: int | None = None) -> DataFrame:
     """Every probe row with its nearest reference point's key and separation, however far away.
 
     ``probe_key`` must be unique among probes (one null key is allowed; joins are null-safe).
-    ``small_refs`` chooses the broadcast plan; by default it is decided by counting the valid
-    reference points against ``BROADCAST_MAX_REFS``.
     A probe with an invalid position, or with no valid reference points at all, gets null key
     and null separation. Many probes may share a reference point.
     """
     levels = levels or SEARCH_LEVELS
     # Both inputs are used several times below; writing them once to the checkpoint folder keeps
-    # their upstream work (e.g. aggregating all observations into priors) from running again,
-    # and the reference count that picks the plan comes from that same write.
+    # their upstream work (e.g. aggregating all observations into priors) from running again.
     probes, _ = materialize(probes, "sky_probes")
     p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
-    r, n_refs = materialize(_prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_"), "sky_refs")
-    if small_refs is None:
-        small_refs = (n_refs if n_refs is not None else r.count()) <= BROADCAST_MAX_REFS
+    r, _ = materialize(_prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_"), "sky_refs")
     if first_radius_arcsec:
         pairs = _pairs_prepared(p, r, first_radius_arcsec)
         near = _nearest_of_pairs(pairs.withColumnRenamed("p_k", "pk").withColumnRenamed("r_k", "rk"), "pk", "rk")
         near = near.select(F.col("pk").alias("p_k"), F.col("rk").alias("r_k"), SEPARATION)
         leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
-        found = near.unionByName(_branch_and_bound(leftover, r, levels, small_refs, checkpoint_every))
+        found = near.unionByName(_branch_and_bound(leftover, r, levels, checkpoint_every))
     else:
-        found = _branch_and_bound(p, r, levels, small_refs, checkpoint_every)
+        found = _branch_and_bound(p, r, levels, checkpoint_every)
     out = probes.join(found, F.col(probe_key).eqNullSafe(F.col("p_k")), "left")
     return out.select(*[F.col(f"`{c}`") for c in probes.columns], F.col("r_k").alias(ref_key), F.col(SEPARATION))
 

@@ -73,7 +73,9 @@ def resolve_release(state: DataFrame, manifest: DataFrame, max_minor_steps: int
     wm = latest_state(state).select(
         "source_name", F.col("version").alias("current_version"), "last_ingested_at",
         V.major("version").alias("wmaj"), V.minor("version").alias("wmin"))
-    avail = manifest.filter(V.is_well_formed("version")).select(
+    # A label with leading zeros is no release label: v4.05 is not v4.5.
+    exact = V.is_well_formed("version") & (V.label(V.major("version"), V.minor("version")) == F.col("version"))
+    avail = manifest.filter(exact).select(
         "source_name", V.major("version").alias("amaj"), V.minor("version").alias("amin")).distinct()
     reach = (
         ((F.col("amaj") == F.col("wmaj")) & (F.col("amin") > F.col("wmin"))

@@ -12,6 +12,7 @@ summary counts.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -224,6 +225,13 @@ def catalogue_refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.dat
     if pending and store.lineage(P.WATERMARKS).get(P.BRONZE_SPECTRA) == bronze_id:
         report = RunReport(store.lineage(P.BRONZE_SPECTRA).get("release"), None, None)
         report.metrics["resumed"] = True
+        # Corrected observations may have arrived since; only the spectra load is not repeated.
+        report.snapshots[P.BRONZE_OBSERVATIONS] = store.write(inputs.observations, P.BRONZE_OBSERVATIONS)
+        _stage(hook, "bronze_observations")
+        state = current_state(store, inputs, now)
+        checked = advance_watermark(state, resolve_release(state, inputs.manifest), [], now)
+        report.snapshots[P.WATERMARKS] = store.write(checked, P.WATERMARKS, {P.BRONZE_SPECTRA: bronze_id})
+        _stage(hook, "watermark")
     else:
         report = land_bronze(store, inputs, now, hook)
     if not store.exists(P.BRONZE_SPECTRA):
@@ -243,12 +251,14 @@ def newly_added_sources(gold_df: DataFrame) -> DataFrame:
 
 
 def release_replay(store: SnapshotStore, inputs: CatalogueInputs, start: dt.datetime,
-                   step: dt.timedelta = dt.timedelta(days=1), max_runs: int = 50,
+                   step: dt.timedelta = dt.timedelta(days=1),
                    on_run: Callable[[int, RunReport, DataFrame], None] | None = None) -> list[dict]:
     """Run the refresh repeatedly until a run loads nothing; one summary per run."""
     out = []
-    for run_number in range(1, max_runs + 1):
+    for run_number in itertools.count(1):
         report = catalogue_refresh(store, inputs, start + step * (run_number - 1))
+        if report.loaded_version is not None and any(r["loaded_version"] == report.loaded_version for r in out):
+            raise RuntimeError(f"release {report.loaded_version} was loaded twice: the watermark does not advance")
         g = store.read(P.GOLD)
         counts = g.agg(F.count(F.lit(1)).alias("rows"),
                        F.count_distinct(F.when(F.col("is_newly_added_specz"), F.col("id_new"))).alias("new")).first()

@@ -154,8 +154,13 @@ FROM c
 
 
 def quality_gate(spark: SparkSession, sf_dir: str, threshold: float = P.GATE_THRESHOLD) -> DataFrame:
-    """One-row verdict whether the all-pass rate reaches the threshold (0.90 by default)."""
-    return Q.quality_verdict(_flagged(spark, sf_dir), threshold)
+    """Write silver observations, then give the one-row verdict whether the all-pass rate reaches the
+    threshold (0.90 by default); raises with the rate when it does not."""
+    store = SnapshotStore(spark, new_work_root(spark, "gate"))
+    store.write(CatalogueFolder(spark, sf_dir).observations, P.BRONZE_OBSERVATIONS)
+    verdict = M.run_silver_observations(store, threshold)["gate"]
+    return spark.createDataFrame([tuple(verdict[c] for c in ("total", "pass_rate", "threshold", "passed"))],
+                                 "total bigint, pass_rate double, threshold double, passed boolean")
 
 
 RECONCILE_COUNTS_SQL = f"""
@@ -167,8 +172,10 @@ SELECT (SELECT count(*) FROM radio_observations) AS bronze_rows, (SELECT count(*
 
 def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze and silver observation row counts and whether they agree; never fails."""
-    raw = CatalogueFolder(spark, sf_dir).observations
-    return Q.reconcile_counts(raw, M.flag_observations(raw))
+    store = SnapshotStore(spark, new_work_root(spark, "counts"))
+    store.write(CatalogueFolder(spark, sf_dir).observations, P.BRONZE_OBSERVATIONS)
+    store.write(M.silver_observations(store.read(P.BRONZE_OBSERVATIONS)), P.SILVER_OBSERVATIONS)
+    return Q.reconcile_counts(store.read(P.BRONZE_OBSERVATIONS), store.read(P.SILVER_OBSERVATIONS))
 
 
 def _profile_sql() -> str:

@@ -81,8 +81,11 @@ def match_rate_by_release(spark: SparkSession, sf_dir: str) -> DataFrame:
     spectra = silver_spectra_all_editions(spark, sf_dir).select(
         F.struct("catalogue_version", "objid").alias("probe"), "catalogue_version", "ra", "dec")
     xm = crossmatch(spectra, priors, P.MATCH_TOLERANCE_ARCSEC, probe_key="probe")
-    return _rate(xm, ["catalogue_version"]).select(
-        F.col("catalogue_version").alias("release"), "n_total", "n_matched", "pct_matched")
+    rates = _rate(xm, ["catalogue_version"]).withColumnRenamed("catalogue_version", "release")
+    # An edition without a primary spectrum still has its row.
+    none = F.lit(0).cast("bigint")
+    return cat.spectra_releases.select("release").distinct().join(rates, "release", "left").select(
+        "release", F.coalesce("n_total", none).alias("n_total"), F.coalesce("n_matched", none).alias("n_matched"), "pct_matched")
 
 
 def approx_separation_quantiles(spark: SparkSession, sf_dir: str, edition: str = DEFAULT_EDITION) -> DataFrame:

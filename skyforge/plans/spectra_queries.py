@@ -83,18 +83,20 @@ def _funnel(stamped: DataFrame) -> DataFrame:
 
 
 SPECTRA_FUNNEL_SQL = f"""
-SELECT release, count(*) AS all_rows,
+SELECT '{DEFAULT_EDITION}' AS release, count(*) AS all_rows,
   count(*) FILTER (WHERE grade = 3) AS grade3_rows,
   (SELECT count(*) FROM (SELECT DISTINCT CASE WHEN CAST(objid AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE objid END
      FROM spectra_releases WHERE release = '{DEFAULT_EDITION}' AND grade = 3)) AS primary_rows
-FROM spectra_releases WHERE release = '{DEFAULT_EDITION}' GROUP BY release
+FROM spectra_releases WHERE release = '{DEFAULT_EDITION}'
 """
 
 
 def spectra_funnel(spark: SparkSession, sf_dir: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Rows of one edition at each selection step: all, grade 3, and primary (one per object)."""
     f = _funnel(CatalogueFolder(spark, sf_dir).stamped_edition(edition))
-    return f.select("release", "all_rows", "grade3_rows", "primary_rows")
+    # A global aggregate: an edition without rows gets a row of zeros.
+    return f.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("all_rows", "grade3_rows", "primary_rows")]).select(
+        F.lit(edition).alias("release"), "all_rows", "grade3_rows", "primary_rows")
 
 
 FUNNEL_BY_RELEASE_SQL = """

@@ -17,7 +17,10 @@ def stream_quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     aggregate state is checkpointed, and the latest committed counts are returned."""
     root = new_work_root(spark, "quality_stream")
     store = SnapshotStore(spark, root)
-    schema = CatalogueFolder(spark, sf_dir).observations.schema
-    stream = observation_stream(spark, sf_dir, schema, file_glob=f"{OBSERVATIONS}.parquet")
+    observations = CatalogueFolder(spark, sf_dir).observations
+    folder, name = sf_dir.rstrip("/"), f"{OBSERVATIONS}.parquet"
+    # A stream reads folders: the table's own one, or its parent when the table is a single file.
+    is_file = all(f.endswith(f"/{name}") for f in observations.inputFiles())
+    stream = observation_stream(spark, folder if is_file else f"{folder}/{name}", observations.schema, name if is_file else "*.parquet")
     run_quality_counts(spark, stream, store, os.path.join(root, "checkpoint"))
     return store.read(COUNTS_TABLE)

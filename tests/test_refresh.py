@@ -1,6 +1,7 @@
 """Whole runs of the scheduled refresh on the smallest catalogue tables: release replay, the
 gate stopping a run, restarts after a stop, and a run with no new release."""
 
+import dataclasses
 import datetime as dt
 import tempfile
 
@@ -58,6 +59,16 @@ def test_gate_failure_stops_after_silver_observations(spark, small):
     assert not store.exists(P.SILVER_SPECTRA) and not store.exists(P.CROSSMATCH) and not store.exists(P.GOLD)
 
 
+def test_corrected_observations_recover_from_a_gate_failure(spark, small):
+    store, inputs = _store(spark), _inputs(spark, small)
+    bad = dataclasses.replace(inputs, observations=inputs.observations.withColumn("noise", F.lit(-1.0)))
+    with pytest.raises(QualityGateError):
+        M.catalogue_refresh(store, bad, NOW)
+    report = M.catalogue_refresh(store, inputs, NOW + dt.timedelta(hours=1))
+    assert report.loaded_version == "v4.6"
+    assert _bag(store.read(P.GOLD)) == _bag(gold_queries.gold_frame(spark, small, "v4.6"))
+
+
 @pytest.mark.parametrize("stop_at", ["bronze_spectra", "watermark", "silver_observations", "crossmatch"])
 def test_restart_after_stop_equals_one_run(spark, small, stop_at):
     store = _store(spark)

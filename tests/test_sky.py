@@ -1,5 +1,6 @@
 """Sky joins against brute force, on positions built here (RA wrap, poles, ties, invalid rows)."""
 
+import contextlib
 import math
 import random
 
@@ -64,12 +65,22 @@ def _random_sky(seed, n_refs=120, n_probes=150):
     return refs, probes
 
 
+@contextlib.contextmanager
+def broadcast_limit(spark, limit):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, limit)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_nearest_equals_brute_force(spark, seed):
     refs, probes = _random_sky(seed)
     R, P = spark.createDataFrame(refs, PRIORS), spark.createDataFrame(probes, PROBES)
-    for small in (True, False):
-        got = {r.objid: (r.id_new, r.separation_arcsec) for r in crossmatch(P, R, small_refs=small).collect()}
+    for limit in ("10m", "-1"):  # joins by broadcast, then by shuffle
+        with broadcast_limit(spark, limit):
+            got = {r.objid: (r.id_new, r.separation_arcsec) for r in crossmatch(P, R).collect()}
         for k, ra, dec in probes:
             best = min((sep(ra, dec, r[1], r[2]), r[0]) for r in refs)
             assert got[k][0] == best[1]
@@ -100,7 +111,7 @@ def test_result_does_not_depend_on_partitioning(spark):
 def test_plans_have_no_nested_loop_or_cartesian_join(spark):
     refs, probes = _random_sky(5, 20, 20)
     R, P = spark.createDataFrame(refs, PRIORS), spark.createDataFrame(probes, PROBES)
-    for df in (crossmatch(P, R, small_refs=True), crossmatch(P, R, small_refs=False), pairs_within_radius(P, R, 0.5)):
+    for df in (crossmatch(P, R), pairs_within_radius(P, R, 0.5)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

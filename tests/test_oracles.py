@@ -9,6 +9,7 @@ import os
 import duckdb
 import pytest
 
+from skyforge.operators.quality import QualityGateError
 from skyforge.plans import ingest_queries as IQ
 from skyforge.plans import observation_queries as OQ
 from skyforge.plans import spectra_queries as SQ
@@ -72,11 +73,13 @@ def folder_and_db(request, data_dir):
 def test_job_matches_statement(spark, folder_and_db, name):
     folder, con = folder_and_db
     job, sql = CASES[name]
+    if name == "quality_gate" and not con.execute(sql).fetchall()[0][-1]:
+        with pytest.raises(QualityGateError, match="pass rate"):  # a failing verdict stops the job
+            job(spark, folder)
+        return
     assert bag(job(spark, folder).collect()) == bag(con.execute(sql).fetchall())
 
 
 def test_gated_job_writes_silver_then_fails_on_odd_tables(spark, odd):
-    from skyforge.operators.quality import QualityGateError
-
     with pytest.raises(QualityGateError, match="pass rate"):
         OQ.silver_observations_job(spark, odd)

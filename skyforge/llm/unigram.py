@@ -34,6 +34,13 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that fewer lists of ids are held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 @dataclass(frozen=True)
 class DoubleArrayTrie:
     """Node s has the child base[s] + byte if check[] there is s; ``piece`` is the id that ends there, or -1."""
@@ -182,7 +189,7 @@ def encode_documents(docs: DataFrame, model_path: str, text_column: str = "text"
     name = unused_name(docs, ids_column)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_parts(batches):
             column = batch.column(place)
             ids = model.encode(column)
             borders = pa.array(np.concatenate([[0], np.cumsum([len(x) for x in ids])]), pa.int32(), mask=np.append(column.is_null().to_numpy(zero_copy_only=False), False))
@@ -201,7 +208,7 @@ def decode_documents(encoded: DataFrame, model_path: str, ids_column: str = "ids
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = np.array([len(t) for t in texts])
         starts, joined = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(texts), dtype=np.uint8)
-        for batch in batches:
+        for batch in _in_parts(batches):
             column = batch.column(place)
             ids = column.flatten().to_numpy(zero_copy_only=False)
             counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)

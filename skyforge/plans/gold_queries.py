@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from skyforge.operators.enrich import filled_gap_counts, matched_dimension
 from skyforge.operators.groups import top_per_key
 from skyforge.operators.reports import preview, sort_by_key
+from skyforge.operators.skyjoin import crossmatch
 from skyforge.plans import medallion as M
 from skyforge.plans import presets as P
+from skyforge.plans.spectra_queries import silver_spectra_all_editions
 from skyforge.session import new_work_root
 from skyforge.sources.catalogue import CatalogueFolder
 from skyforge.sources.snapshots import SnapshotStore
@@ -130,3 +132,63 @@ def redshift_changes_between_releases(spark: SparkSession, sf_dir: str, a: str =
 
     j = ids.join(z(a, "z_a"), "id_new", "left").join(z(b, "z_b"), "id_new", "left")
     return j.filter(~F.col("z_a").eqNullSafe(F.col("z_b"))).select("id_new", "z_a", "z_b")
+
+
+def remeasured_redshifts(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDITION) -> DataFrame:
+    """Sources with a valid redshift that got a new one, by spectrum: the relative change, and whether the
+    new value means none and so hides the valid one. Gold rows are counted as pairs of observations
+    and spectra, from two aggregates, without building gold."""
+    observations = M.type_observations(CatalogueFolder(spark, sf_dir).observations)
+    spectra = M.silver_spectra(CatalogueFolder(spark, sf_dir).stamped_edition(edition))
+    new = M.silver_crossmatch(spectra, observations).filter(F.col("is_matched") & F.col("zgrade").isNotNull()).groupBy(
+        "id_new", "file", F.col("zgrade").alias("zsp_dja_new")).agg(F.count("*").alias("n_spectra"))
+    old = observations.filter("zsp_best_avail > 0").groupBy("id_new", "zsp_best_avail").agg(F.count("*").alias("n_observations"))
+    lost = F.col("zsp_dja_new") <= 0
+    change = (F.col("zsp_dja_new") - F.col("zsp_best_avail")) / (1 + F.col("zsp_best_avail"))
+    return old.join(new, "id_new").select(
+        "id_new", "file", "zsp_best_avail", "zsp_dja_new", lost.alias("is_lost"), F.when(~lost, change).alias("relative_change"),
+        (F.col("n_observations") * F.col("n_spectra")).alias("n_rows"))
+
+
+def split_source_keys(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDITION) -> DataFrame:
+    """Sources whose key is stored in several spellings (blanks at the ends, upper and lower case), and the
+    rows that gold leaves without a spectrum because another spelling was matched."""
+    observations = CatalogueFolder(spark, sf_dir).observations
+    spectra = M.silver_spectra(CatalogueFolder(spark, sf_dir).stamped_edition(edition))
+    matched = M.silver_crossmatch(spectra, M.type_observations(observations)).filter("is_matched").select("id_new").distinct()
+    common = F.translate(F.trim("id_new"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    spellings = observations.filter(F.col("id_new").isNotNull()).groupBy("id_new").agg(F.count("*").alias("n")).join(
+        matched.withColumn("matched", F.lit(True)), "id_new", "left")
+    missed = F.sum(F.when(F.col("matched").isNull(), F.col("n")).otherwise(0))
+    sources = spellings.groupBy(common.alias("source_key")).agg(
+        F.sort_array(F.collect_list("id_new")).alias("spellings"), F.sum("n").alias("n_rows"),
+        F.when(F.count("matched") > 0, missed).otherwise(0).alias("n_missed_rows"))
+    return sources.filter(F.size("spellings") > 1)
+
+
+def gold_history_diff(spark: SparkSession, sf_dir: str, a: str = PREVIOUS_EDITION, b: str = CURRENT_EDITION) -> DataFrame:
+    """Pairs of observation and matched spectrum that were added, removed or revised between the gold of
+    two editions.
+
+    The observations are the same in both, so the matched spectra are compared first, by source and file,
+    and only sources with a change meet their observations. Both editions are cross-matched in one pass."""
+    observations = M.type_observations(CatalogueFolder(spark, sf_dir).observations)
+    both = silver_spectra_all_editions(spark, sf_dir).filter(F.col("catalogue_version").isin(a, b)).select(
+        F.struct("catalogue_version", "objid").alias("probe"), "catalogue_version", "ra", "dec", "file", "root", "zgrade")
+    matched = crossmatch(both, M.unique_priors(observations), P.MATCH_TOLERANCE_ARCSEC, probe_key="probe").filter("is_matched")
+
+    def held(edition: str) -> list:
+        here = F.col("catalogue_version") == edition
+        return [F.count_if(here), F.max(F.when(here, F.struct("zgrade", "root")))]
+
+    (n_before, before), (n_after, after) = held(a), held(b)
+    pairs = matched.groupBy("id_new", "file").agg(n_before.alias("n_before"), before.alias("before"), n_after.alias("n_after"), after.alias("after"))
+    change = F.when(F.col("n_before") == 0, "added").when(F.col("n_after") == 0, "removed").otherwise("revised")
+    changed = pairs.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        F.col("id_new").alias("source"), "file", change.alias("change"), F.when(F.col("n_after") > 0, F.col("n_after")).otherwise(F.col("n_before")).alias("n"),
+        F.col("before.zgrade").alias("z_before"), F.col("after.zgrade").alias("z_after"),
+        F.col("before.root").alias("root_before"), F.col("after.root").alias("root_after"))
+    keys = [c for c in observations.columns if c != "file"]
+    rows = observations.select(*keys).join(changed, F.col("id_new") == F.col("source"))
+    values = ["z_before", "z_after", "root_before", "root_after"]
+    return rows.groupBy(*keys, "file", "change", *values).agg(F.sum("n").alias("n_rows")).select(*keys, "file", "change", "n_rows", *values)

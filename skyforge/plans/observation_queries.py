@@ -279,6 +279,32 @@ def band_combinations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per_source.groupBy(F.array_join("b", ",").alias("bands")).agg(F.count(F.lit(1)).alias("n_sources"))
 
 
+COMBINED_BAND_FLUXES_SQL = f"""
+WITH silver AS ({SILVER_OBSERVATIONS_SQL}), used AS (
+  SELECT DISTINCT * FROM silver WHERE qc_all_pass AND id_new IS NOT NULL AND band IS NOT NULL AND flux_peak IS NOT NULL
+), sums AS (
+  SELECT id_new, band, count(*) AS n_measurements, sum(flux_peak / noise ** 2) / sum(1 / noise ** 2) AS flux,
+    1 / sqrt(sum(1 / noise ** 2)) AS noise
+  FROM used GROUP BY id_new, band)
+SELECT *, flux / noise AS sn FROM sums
+"""
+
+
+def combined_band_fluxes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One flux per source and receiver band for spectral energy fits: the mean of its passing
+    measurements weighted by 1 / noise^2. A row stored twice is one measurement."""
+    used = _flagged(spark, sf_dir).filter(
+        F.col("qc_all_pass") & F.col("id_new").isNotNull() & F.col("band").isNotNull() & F.col("flux_peak").isNotNull()).distinct()
+    weight = 1 / (F.col("noise") * F.col("noise"))
+    sums = used.groupBy("id_new", "band").agg(
+        F.count("*").alias("n_measurements"), F.sum(weight).alias("weight"), F.sum(F.col("flux_peak") * weight).alias("weighted"),
+        F.max("flux_peak").alias("single"), F.min("noise").alias("least"))
+    # A single measurement stays exactly as it is, and rounding never lifts the noise above the smallest.
+    flux = F.when(F.col("n_measurements") == 1, F.col("single")).otherwise(F.col("weighted") / F.col("weight"))
+    noise = F.when(F.col("n_measurements") == 1, F.col("least")).otherwise(F.least("least", 1 / F.sqrt("weight")))
+    return sums.select("id_new", "band", "n_measurements", flux.alias("flux"), noise.alias("noise")).withColumn("sn", F.col("flux") / F.col("noise"))
+
+
 # --------------------------------------------------------------------- inconsistent priors
 
 def inconsistent_priors(spark: SparkSession, sf_dir: str) -> DataFrame:

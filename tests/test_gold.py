@@ -68,3 +68,46 @@ def test_crossmatch_drift_equals_two_separate_matches(spark, folder):
             assert r.drift_arcsec == pytest.approx(b[k][0] - a[k][0])
         else:
             assert r.drift_arcsec is None
+
+
+def _bag(rows):
+    return sorted((tuple(r) for r in rows), key=repr)
+
+
+def test_remeasured_redshifts_equal_those_in_gold(spark, folder):
+    gold = M.gold(*_inputs(spark, folder)).filter("zsp_best_avail > 0 and zsp_dja_new is not null")
+    want = gold.groupBy("id_new", "file", "zsp_best_avail", "zsp_dja_new").count()
+    rows = G.remeasured_redshifts(spark, folder).collect()
+    assert _bag(r[:4] + (r.n_rows,) for r in rows) == _bag(want.collect())
+    assert all(r.is_lost == (r.zsp_dja_new <= 0) and (r.relative_change is None) == r.is_lost for r in rows)
+
+
+def test_gold_history_diff_equals_comparing_both_golds(spark, folder):
+    def pairs(edition):
+        gold = M.gold(*_inputs(spark, folder, edition)).filter("dja_updated_version is not null")
+        keys = gold.columns[:gold.columns.index("zsp_best_avail") + 1] + ["file"]
+        return {tuple(r[c] for c in keys): (r["count"], r.zsp_dja_new, r.root) for r in gold.groupBy(*keys, "zsp_dja_new", "root").count().collect()}
+
+    before, after = pairs("v4.6"), pairs("v5.1")
+    none = (None, None, None)
+    want = []
+    for key in before.keys() | after.keys():
+        old, new = before.get(key, none), after.get(key, none)
+        if key not in before or key not in after or old[1:] != new[1:]:
+            change = "added" if key not in before else "removed" if key not in after else "revised"
+            want.append(key + (change, new[0] or old[0], old[1], new[1], old[2], new[2]))
+    assert _bag(G.gold_history_diff(spark, folder).collect()) == _bag(want)
+
+
+def test_split_source_keys(spark, folder):
+    obs, xm = _inputs(spark, folder)
+    matched = {r.id_new for r in xm.filter("is_matched").collect()}
+    rows = {}
+    for r in obs.filter("id_new is not null").groupBy("id_new").count().collect():
+        rows.setdefault(r.id_new.strip(" ").lower(), {})[r.id_new] = r["count"]  # the keys are ASCII
+    want = []
+    for key, own in rows.items():
+        if len(own) > 1:
+            missed = sum(n for k, n in own.items() if k not in matched) if own.keys() & matched else 0
+            want.append((key, sorted(own), sum(own.values()), missed))
+    assert _bag(G.split_source_keys(spark, folder).collect()) == _bag(want)

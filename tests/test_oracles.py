@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from skyforge.operators.quality import QualityGateError
+from skyforge.plans import edition_queries as EQ
 from skyforge.plans import ingest_queries as IQ
 from skyforge.plans import observation_queries as OQ
 from skyforge.plans import spectra_queries as SQ
@@ -30,6 +31,10 @@ CASES = {
     "dedup_summary": (OQ.dedup_summary, OQ.DEDUP_SUMMARY_SQL),
     "exact_duplicate_observations": (OQ.exact_duplicate_observations, OQ.EXACT_DUPLICATE_OBSERVATIONS_SQL),
     "band_combinations": (OQ.band_combinations, OQ.BAND_COMBINATIONS_SQL),
+    "combined_band_fluxes": (OQ.combined_band_fluxes, OQ.COMBINED_BAND_FLUXES_SQL),
+    "ranked_spectra": (EQ.ranked_spectra, EQ.RANKED_SPECTRA_SQL),
+    "spectra_history": (EQ.spectra_history, EQ.SPECTRA_HISTORY_SQL),
+    "late_release_report": (EQ.late_release_report, EQ.LATE_RELEASE_REPORT_SQL),
     "silver_spectra": (SQ.silver_spectra_job, SQ.SILVER_SPECTRA_SQL),
     "quarantine_bad_spectra": (SQ.quarantine_bad_spectra, SQ.QUARANTINE_BAD_SPECTRA_SQL),
     "spectra_funnel": (SQ.spectra_funnel, SQ.SPECTRA_FUNNEL_SQL),

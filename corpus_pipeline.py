@@ -33,13 +33,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_redundant_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without lines that an earlier line makes redundant. A document that would lose most of its
-    lines is a copy as a whole; it stays as it is for the next stage to judge."""
+    """Texts without lines that an earlier line makes redundant, however many these are.
+
+    Near copies of another document go first, as a whole: taken line by line, they would leave fragments
+    behind, and lines that they hold first would be lost elsewhere. Texts of which no word is left go too."""
+    docs = keep_one_of_each_group(spark, docs, folder)
     number, lines = unused_name(docs, "line_id"), unused_name(docs, "lines")
     found = redundant_lines(docs).select(F.col("doc_id").alias(number), F.col("lines").alias(lines))
-    part = F.when(F.size(lines) * 2 <= F.size(F.split("text", "\n")), F.col(lines))
-    joined = docs.join(found, docs["doc_id"] == found[number], "left")
-    return _with_text(joined, docs.columns, without_lines(F.col("text"), part))
+    joined = docs.join(found, F.col("doc_id") == F.col(number), "left").withColumn("text", without_lines(F.col("text"), F.col(lines)))
+    left = joined.filter(F.col(lines).isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    return _with_text(left, docs.columns, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

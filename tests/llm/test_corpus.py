@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skyforge.llm.components import connected_components
 from skyforge.llm.line_dedup import repeated_lines
 from skyforge.llm.near_dedup import near_duplicates
@@ -152,6 +153,17 @@ def test_redundant_lines(docs, texts, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_texts_made_of_repeated_lines_lose_them(spark):
+    rnd = random.Random(8)
+    line = lambda: " ".join("".join(rnd.choice("abdeiklmnorstu") for _ in range(6)) for _ in range(12))
+    first = [[line() for _ in range(8)] for _ in range(4)]
+    own = line()
+    texts = first + [[x[0] for x in first] + [own], [x[1] for x in first], first[0][:7] + [first[0][7] + " more"]]
+    table = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_redundant_lines(spark, table, "").collect()}
+    assert got == {**{k: "\n".join(t) for k, t in enumerate(first)}, 4: own}
+
+
 def test_repeated_passages(docs, texts, empty):
     counts = Counter(tuple(w[i:i + 35]) for w in map(tokens, texts) for i in range(len(w) - 34))
     got = {r["doc_id"]: r for r in cut_ranges(docs, repeated_ranges(docs, bytes_in_range=20_000)).collect()}

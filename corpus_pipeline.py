@@ -56,9 +56,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every document and their places in sequences of 4096."""
+    """The token ids of every document and their places in sequences of 4096.
+
+    Only lengths go through the packing; the ids join their places afterwards."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_items(cut_documents(docs, tokenizer))
+    pieces = cut_documents(docs, tokenizer, with_ids=True).withColumn("item", F.monotonically_increasing_id())
+    pieces = staged(pieces, "token-ids")  # numbered once, as rows with equal ids are packed once each
+    places = pack_items(pieces.select("item", "length")).select("item", "sequence_id", "offset")
+    return pieces.join(places.hint("merge"), "item").drop("item")
 
 
 STAGES = [

@@ -133,6 +133,19 @@ def test_packing(docs, texts, empty):
     assert pack_items(cut_documents(empty, path)).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["one two three", "one two three", None, "word " * 9000]
+    table = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id bigint, text string")
+    rows = corpus_pipeline.pack_sequences(spark, table, "").collect()
+    ids = defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        assert r["length"] == len(r["ids"]) and r["offset"] + r["length"] <= 4096
+        ids[r["doc_id"]] += r["ids"]
+    want = {k: plain.encode(t or "", add_special_tokens=False).ids + [1] for k, t in enumerate(texts)}
+    assert ids == {**want, 0: want[0] * 2} and len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
+
+
 def test_unigram_pieces_restore_every_text(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = decode_documents(encode_documents(docs, path), path).collect()

@@ -46,8 +46,8 @@ def drop_redundant_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near copies, linked from a similarity of 80 % on."""
+    return docs.join(near_duplicates(docs, percent=80).filter("kept").select("doc_id"), "doc_id", "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

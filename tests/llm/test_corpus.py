@@ -203,6 +203,13 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_copies_at_eighty_per_cent_leave_the_corpus(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles; two edits far apart change ten of them
+    edited = [w + "x" * (k in (30, 60)) for k, w in enumerate(words)]  # 90 of 110 shingles: 82 %
+    table = spark.createDataFrame([(0, " ".join(words)), (1, " ".join(edited))], "doc_id bigint, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()] == [0]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(0, 40)] + [(50, 51), (7, 7)], "a bigint, b bigint")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {**dict.fromkeys(range(41), 0), 50: 50, 51: 50}

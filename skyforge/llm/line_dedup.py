@@ -3,11 +3,11 @@
 A line is removed when an earlier line (by document id, then place) has a Jaccard similarity of at least
 ``percent`` between their sets of words. Words are ordered by rarity; two similar lines must
 share one of their first few words, so only those are joined. Lengths and the places of the shared word
-rule out most pairs before the full sets are compared. Copies of a line are one entry in the join, and the
-join asks for one earlier match only, so a line with thousands of variants makes no pairs.
+rule out most pairs before the full sets are compared. Copies of a line are one entry in the join.
+``line_links`` returns every link. ``repeated_lines`` asks for one earlier match only, so there a line with
+thousands of variants makes no pairs; lines of fewer than ``least_words`` words always stay.
 
-Rarity is judged by length, as long words are rare; any fixed order gives the same result. Lines of fewer
-than ``least_words`` words always stay. Null texts have no lines. Rows with the same id must be copies of
+Rarity is judged by length, as long words are rare; any fixed order gives the same result. Null texts have no lines. Rows with the same id must be copies of
 each other. An empty table gives an empty result.
 """
 
@@ -31,32 +31,65 @@ def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return lines.withColumn("hash", F.xxhash64("words"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, line) of every line that an earlier one makes redundant; lines count from 0 in their text."""
-    lines = _lines(docs, id_column, text_column)
+def _kinds(lines: DataFrame, least_words: int) -> DataFrame:
+    """Each distinct line once, with its first place and its set of words."""
     sets = lines.select("hash", F.struct("id", "line").alias("at"), _rarest_first(F.col("words")).alias("words")).filter(F.size("words") >= least_words)
-    kinds = sets.groupBy("hash").agg(F.min(F.struct("at", "words")).alias("first")).select("hash", "first.at", "first.words")
+    return sets.groupBy("hash").agg(F.min(F.struct("at", "words")).alias("first")).select("hash", "first.at", "first.words")
+
+
+def _needed(percent: int) -> Column:
+    """How many words two similar lines have in common."""
+    return (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
 
+
+def _similar(percent: int) -> Column:
+    return (F.col("b.at") < F.col("a.at")) & (F.size(F.array_intersect("a.words", "b.words")) >= _needed(percent))
+
+
+def _candidates(kinds: DataFrame, percent: int) -> tuple[DataFrame, Column]:
+    """The words that may lead from a line to a similar one, with the lines' whole sets, and the condition
+    under which two of these rows are worth comparing."""
     # Each word flips one of 64 bits, so two sets differ in at least as many words as their marks in bits.
     marks = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w)))
     n = F.size("words")
     reach = n - F.ceil(n * percent / 100).cast("int") + 1  # similar lines share a word up to this place
-    prefix = kinds.select("hash", n.alias("n"), marks.alias("marks"), F.posexplode(F.slice("words", F.lit(1), reach)).alias("place", "word"))
+    # One word more or less is too many for a short line: it is only similar to lines of the same words.
+    leads = F.when(n * (100 - percent) >= percent, F.slice("words", F.lit(1), reach)).otherwise(F.array(F.hash("words")))
+    prefix = kinds.select("hash", n.alias("n"), marks.alias("marks"), F.posexplode(leads).alias("place", "word"))
     a, b = prefix.alias("a"), prefix.alias("b")
 
-    def possible() -> Column:
-        """Whether enough words can be common, by the lines' lengths, marks, and places of a shared word."""
-        needed = (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
-        most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
-        return (F.col("a.word") == F.col("b.word")) & (F.col("a.hash") != F.col("b.hash")) & (F.least("a.n", "b.n") >= needed) & (most >= needed) \
-            & (F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= F.col("a.n") + F.col("b.n") - 2 * needed)
-
+    # Enough words can be common, by the lines' lengths, marks, and places of a shared word.
+    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
+    possible = (F.col("a.word") == F.col("b.word")) & (F.col("a.hash") != F.col("b.hash")) & (F.least("a.n", "b.n") >= _needed(percent)) & (most >= _needed(percent)) \
+        & (F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= F.col("a.n") + F.col("b.n") - 2 * _needed(percent))
     # Few words lead anywhere; only these take the whole sets along.
-    led = a.join(b, possible(), "left_semi").join(kinds, "hash")
-    a, b = led.alias("a"), led.alias("b")
-    needed = (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
-    similar = possible() & (F.col("b.at") < F.col("a.at")) & (F.size(F.array_intersect("a.words", "b.words")) >= needed)
-    near = a.join(b, similar, "left_semi").select("hash").distinct().withColumn("near", F.lit(True))
+    return a.join(b, possible, "left_semi").join(kinds, "hash"), possible
+
+
+def line_links(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The classes of equal lines and the links between similar classes, for all lines with a word.
+
+    Rows without ``linked_id`` say that a line (id, line) belongs to the class ``class_id``. The others link
+    a class, at its first place, to one that occurs earlier, with the ``similarity`` of their sets of words."""
+    lines = _lines(docs, id_column, text_column)
+    led, possible = _candidates(_kinds(lines, 1), percent)
+    common = F.array_intersect("a.words", "b.words")
+    # Lines that share several leading words meet at each of them; the first one counts.
+    first = (F.col("a.n") * (100 - percent) < percent) | (F.element_at(common, 1) == F.col("a.word"))
+    similarity = F.size(common) / (F.col("a.n") + F.col("b.n") - F.size(common))
+    links = led.alias("a").join(led.alias("b"), possible & _similar(percent) & first).select(
+        F.col("a.at.id").alias(id_column), F.col("a.at.line").alias("line"), F.col("a.hash").alias("class_id"), F.col("b.hash").alias("linked_id"), similarity.alias("similarity"))
+    members = lines.filter(F.col("words").rlike(r"[^ \t\x0B\f\r]")).select(
+        F.col("id").alias(id_column), "line", F.col("hash").alias("class_id"), F.lit(None).cast("bigint").alias("linked_id"), F.lit(None).cast("double").alias("similarity"))
+    return members.unionByName(links)
+
+
+def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, line) of every line that an earlier one makes redundant; lines count from 0 in their text."""
+    lines = _lines(docs, id_column, text_column)
+    kinds = _kinds(lines, least_words)
+    led, possible = _candidates(kinds, percent)
+    near = led.alias("a").join(led.alias("b"), possible & _similar(percent), "left_semi").select("hash").distinct().withColumn("near", F.lit(True))
 
     verdicts = kinds.select("hash", "at").join(near, "hash", "left")
     return lines.select("id", "line", "hash").join(verdicts, "hash").filter(

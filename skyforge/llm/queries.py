@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyforge.llm.documents import read
-from skyforge.llm.line_dedup import redundant_lines
+from skyforge.llm.line_dedup import line_links
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import fit_quality, score_quality
@@ -87,5 +87,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbers of the lines that an earlier line makes redundant, for every document that has some."""
-    return redundant_lines(read(spark, folder, "documents"), percent=90)
+    """The class of every line with a word, and the links between classes of similar lines."""
+    return line_links(read(spark, folder, "documents"), percent=90)

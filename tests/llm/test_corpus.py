@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyforge.llm.components import connected_components
-from skyforge.llm.line_dedup import repeated_lines
+from skyforge.llm.line_dedup import line_links, repeated_lines
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import best_fit, cut_documents, pack_items
 from skyforge.llm.quality_discriminant import fit_quality, score_quality
@@ -166,6 +166,28 @@ def test_redundant_lines(docs, texts, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_line_links(docs, texts, empty):
+    places, sets = defaultdict(list), {}
+    for k, text in enumerate(texts):
+        for n, line in enumerate(text.split("\n") if text is not None else []):
+            if words := {w for w in re.split(r"[ \t\x0B\f\r]+", line) if w}:
+                places[line].append((k, n))
+                sets[line] = words
+    kinds = list(sets)  # in the order of their first places
+    want = {(places[a][0], places[b][0]) for i, a in enumerate(kinds) for b in kinds[:i]
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])}
+    rows = line_links(docs).collect()
+    members, links = defaultdict(list), []
+    for r in rows:
+        if r["linked_id"] is None:
+            members[r["class_id"]].append((r["doc_id"], r["line"]))
+        else:
+            links.append((r["class_id"], r["linked_id"]))
+    assert sorted(map(sorted, members.values())) == sorted(places.values())
+    assert want and sorted((min(members[a]), min(members[b])) for a, b in links) == sorted(want)
+    assert line_links(empty).count() == 0
+
+
 def test_texts_made_of_repeated_lines_lose_them(spark):
     rnd = random.Random(8)
     line = lambda: " ".join("".join(rnd.choice("abdeiklmnorstu") for _ in range(6)) for _ in range(12))

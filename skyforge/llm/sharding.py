@@ -1,13 +1,14 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Every document starts in a shard given by its id. In each round
-the groups that have no home yet move to the shard where most of their members already are, among
-those with room for the whole group; a shard that too many groups ask for takes a fair part of them, and
-the others choose again. Groups too large for one shard are split before they start. Last, documents
-beyond a shard's quota, unlinked ones first, fill the shards that are short. Shards differ by at most one row.
+Documents with equal texts are linked. Every document starts in a shard given by its id. The largest groups
+choose first, each the fullest shard that takes it whole. In each round the other groups move to the shard
+where most of their members already are, among those with room, as many as fit. Groups that are left after
+the rounds go to any shard with room, largest first. Only groups larger than a shard are split, before they
+start. Last, unlinked documents fill the shards that are short. Shards differ by at most one row.
 
 Null texts count as empty, and so are linked with each other. Repeated rows take a place each. An empty
-table gives an empty result. The driver sees one row for each shard.
+table gives an empty result. The driver sees one row for each shard and size of group, and
+at most 20 large groups for each shard.
 """
 
 from __future__ import annotations
@@ -25,30 +26,54 @@ def _table(spark, rows: list[tuple], schema: str) -> DataFrame:
     return F.broadcast(spark.createDataFrame(rows, schema))  # one row for each shard
 
 
-def propagate_homes(members: DataFrame, n_shards: int, quota: int, rounds: int = 5) -> DataFrame:
-    """(group, home) for the groups of ``members`` (columns ``group``, ``label``) that found a shard with
-    room; ``label`` is the shard in which a member starts."""
-    spark = members.sparkSession
+def _ranked(rows: DataFrame, key: list[str], order: str, pieces: int) -> DataFrame:
+    """``rows`` with their ``rank`` from 0 among those of equal key, counted in pieces that fit a task."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64(order), F.lit(pieces)))
+    counts = rows.groupBy(*key, "part").agg(F.count("*").alias("rows"))
+    before = counts.select(*key, "part", (F.sum("rows").over(W.partitionBy(*key).orderBy("part")) - F.col("rows")).alias("before"))
+    within = F.row_number().over(W.partitionBy(*key, "part").orderBy(order)) - 1
+    ranked = rows.withColumn("within", within).join(before, [*key, "part"])
+    return ranked.withColumn("rank", F.col("before") + F.col("within")).drop("part", "before", "within")
+
+
+def find_homes(members: DataFrame, room: dict[int, int], pieces: int, rounds: int = 5) -> DataFrame:
+    """(group, home) for the groups of ``members`` (columns ``group``, ``label``) that fit a shard as a whole;
+    ``label`` is the shard in which a member starts, ``room`` the rows that each shard takes."""
+    spark, room = members.sparkSession, dict(room)
     votes = members.groupBy("group", "label").agg(F.count("*").alias("votes"))
     total = members.groupBy("group").agg(F.count("*").alias("n"))
     votes = staged(votes.join(total, "group"), "shard-votes")
-    room, homes = dict.fromkeys(range(n_shards), quota), []
-    for turn in range(rounds):
-        choices = votes.join(_table(spark, list(room.items()), "label int, room long"), "label").filter("n <= room")
-        for found in homes:
-            choices = choices.join(found, "group", "left_anti")
-        wished = choices.groupBy("group", "n").agg(F.max(F.struct("votes", F.hash("group", "label").alias("tie"), "label"))["label"].alias("home"))
+    is_large = F.col("n") * 20 > max(room.values())
+    first = []
+    for r in sorted(votes.filter(is_large).select("group", "n").distinct().collect(), key=lambda r: (-r["n"], r["group"])):
+        if fitting := [s for s in room if room[s] >= r["n"]]:
+            home = min(fitting, key=lambda s: room[s])
+            room[home] -= r["n"]
+            first.append((r["group"], home))
+    homes, votes = [spark.createDataFrame(first, "group long, home int")], votes.filter(~is_large)
+    for turn in range(rounds + 1):
+        free = votes
+        for found in homes[1:]:
+            free = free.join(found, "group", "left_anti")
+        if turn < rounds:
+            choices = free.join(_table(spark, list(room.items()), "label int, room long"), "label").filter("n <= room")
+            wished = choices.groupBy("group", "n").agg(F.max(F.struct("votes", F.hash("group", "label").alias("tie"), "label"))["label"].alias("wish"))
+        else:
+            wished = free.select("group", "n", F.lit(-1).alias("wish")).distinct()  # any shard will do
         wished = staged(wished, "shard-wishes")
-        asked = {r["home"]: r["n"] for r in wished.groupBy("home").agg(F.sum("n").alias("n")).collect()}
-        if not asked:
-            break
-        share = _table(spark, [(s, min(1.0, room[s] / n)) for s, n in asked.items()], "home int, share double")
-        draw = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        accepted = staged(wished.join(share, "home").filter(draw <= F.col("share")).select("group", "home", "n"), "shard-homes")
-        for r in accepted.groupBy("home").agg(F.sum("n").alias("n")).collect():
-            room[r["home"]] -= r["n"]
-        homes.append(accepted.select("group", "home"))
-    return reduce(DataFrame.unionByName, homes) if homes else members.select("group", F.col("label").alias("home")).limit(0)
+        taken = []
+        for r in sorted(wished.groupBy("wish", "n").count().collect(), key=lambda r: (-r["n"], r["wish"])):
+            start = 0
+            for s in [r["wish"]] if r["wish"] >= 0 else sorted(room, key=lambda s: -room[s]):
+                if fits := min(r["count"] - start, room[s] // r["n"]):
+                    taken.append((r["wish"], r["n"], start, start + fits, s))
+                    room[s] -= fits * r["n"]
+                    start += fits
+        if taken:
+            places = _table(spark, taken, "wish int, n long, start long, end long, home int")
+            ranked = _ranked(wished, ["wish", "n"], "group", pieces).join(places, ["wish", "n"])
+            homes.append(staged(ranked.filter("rank >= start and rank < end").select("group", "home"), "shard-homes"))
+    return reduce(DataFrame.unionByName, homes)
 
 
 def even_shards(docs: DataFrame, n_shards: int, id_column: str = "doc_id", text_column: str = "text",
@@ -60,22 +85,26 @@ def even_shards(docs: DataFrame, n_shards: int, id_column: str = "doc_id", text_
                        F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
     base = staged(base.withColumn("label", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")), "shard-rows")
     n = base.count()
-    quota = -(-n // n_shards)
-    copies = base.groupBy("text_hash", "size", "text_crc32").agg(F.count("*").alias("copies")).filter("copies > 1")
-    parts = F.ceil(F.col("copies") * 1.1 / max(quota, 1)).cast("int")
-    group = F.when(F.col("copies") > 1, F.xxhash64("text_hash", "size", "text_crc32", F.pmod(F.hash("id"), parts)))
-    linked = base.join(copies, ["text_hash", "size", "text_crc32"], "left").withColumn("group", group).drop("copies", "text_hash")
-    homes = propagate_homes(linked.filter("group is not null").select("group", "label"), n_shards, quota)
+    target = {s: n // n_shards + (s < n % n_shards) for s in range(n_shards)}
+    pieces = max(1, -(-n // rows_in_task))
+    key = ["text_hash", "size", "text_crc32"]
+    copies = base.groupBy(*key).agg(F.count("*").alias("copies")).filter("copies > 1")
+    linked = base.join(copies, key, "left").withColumn("group", F.when(F.col("copies") > 1, F.xxhash64(*key)))
+    too_large = F.coalesce(F.col("copies") > target[0], F.lit(False))
+    split = _ranked(linked.filter(too_large), ["group"], "id", pieces)
+    split = split.withColumn("group", F.xxhash64("group", F.floor(F.col("rank") / max(1, n // n_shards)))).drop("rank")
+    linked = staged(linked.filter(~too_large).unionByName(split).drop("copies", "text_hash"), "shard-groups")
+    homes = find_homes(linked.filter("group is not null").select("group", "label"), target, pieces)
     placed = linked.join(homes, "group", "left").select(
         "id", "size", "text_crc32", F.coalesce("home", "label").alias("label"), F.col("home").isNull().alias("loose"), F.coalesce("group", F.xxhash64("id")).alias("place"))
 
     # Number the rows of each shard, groups with a home first, in pieces that fit a task.
     pieces = max(1, -(-n // (n_shards * rows_in_task)))
     placed = staged(placed.withColumn("piece", F.pmod("place", F.lit(pieces)).cast("int")), "shard-placed")
-    return _numbered(spark, placed, n, n_shards).withColumnRenamed("id", id_column)
+    return _numbered(spark, placed, target).withColumnRenamed("id", id_column)
 
 
-def _numbered(spark, placed: DataFrame, n: int, n_shards: int) -> DataFrame:
+def _numbered(spark, placed: DataFrame, target: dict[int, int]) -> DataFrame:
     key = ["label", "loose", "piece"]
     counts = placed.groupBy(*key).agg(F.count("*").alias("rows"))
     before = counts.select(*key, (F.sum("rows").over(W.partitionBy("label").orderBy("loose", "piece")) - F.col("rows")).alias("before"))
@@ -83,10 +112,8 @@ def _numbered(spark, placed: DataFrame, n: int, n_shards: int) -> DataFrame:
     rows = placed.withColumn("within", within).join(before, key).withColumn("slot", F.col("before") + F.col("within"))
 
     have = {r["label"]: r["rows"] for r in counts.groupBy("label").agg(F.sum("rows").alias("rows")).collect()}
-    fullest = sorted(range(n_shards), key=lambda s: (-have.get(s, 0), s))  # these take the odd rows
-    target = {s: n // n_shards + (k < n % n_shards) for k, s in enumerate(fullest)}
     over, spare, gaps, filled = [], 0, [], 0
-    for s in range(n_shards):
+    for s in target:
         own = have.get(s, 0)
         over.append((s, target[s], spare))
         spare += max(0, own - target[s])

@@ -114,6 +114,16 @@ def test_shards_are_even_and_keep_copies_together(docs, texts, empty):
     assert even_shards(empty, 7).count() == 0
 
 
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    texts = ["large"] * 200 + ["nearly a shard"] * 57 + [f"pair {k // 2}" for k in range(240)] + [f"single {k}" for k in range(103)]
+    rows = even_shards(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), 10).collect()
+    homes = defaultdict(set)
+    for r in rows:
+        homes[texts[r["doc_id"]]].add(r["shard"])
+    assert len(homes.pop("large")) == 4 and all(len(h) == 1 for h in homes.values())
+    assert set(Counter(r["shard"] for r in rows).values()) == {60}
+
+
 def test_packing(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

@@ -164,7 +164,7 @@ def ranked_documents(docs: DataFrame, queries: DataFrame, k: int = 50, block_row
     """(query_id, rank, id, score): the ``k`` documents (id, text) that score highest for each query (id, text), ties by id.
 
     Queries are taken in blocks of about ``block_rows``, each of which goes to all tasks; documents are read once a block.
-    The ``seed_rows`` longest vectors only give the scores to start from."""
+    The longest vectors, about ``seed_rows``, are searched first, only for the scores to start from."""
     docs, queries = (t.select("id", F.col("text").cast("string").alias("text")).filter("id is not null") for t in (docs, queries))
     blocks = max(1, math.ceil(queries.count() / block_rows))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
@@ -183,7 +183,8 @@ def _search_block(docs: DataFrame, rows: DataFrame, k: int, seed_rows: int) -> D
     queries.weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1))) for n in holders], dtype=np.int64)
     queries.floors = np.ones(len(queries.ids), dtype=np.int64)
     vectors = impact_vectors(counted, n_docs, n_terms)
-    longest = _best_documents(vectors.orderBy(F.desc("length")).limit(seed_rows), queries, query_type, k)
+    long = vectors.agg(F.percentile_approx("length", max(0.0, 1 - seed_rows / n_docs) if n_docs else 0.0)).first()[0]
+    longest = _best_documents(vectors.filter(F.col("length") >= long), queries, query_type, k)
     by_score = W.partitionBy("query_id").orderBy(F.desc("score"))
     reached = dict(longest.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") == k).select("query_id", "score").collect())
     queries.floors = np.array([reached.get(q, 1) for q in queries.ids.to_pylist()], dtype=np.int64)

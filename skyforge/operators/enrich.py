@@ -76,23 +76,28 @@ def filled_gap_counts(observations: DataFrame, dim: DataFrame, key: str = "id_ne
     return old.join(new, key).select(key, (F.col("__n_obs") * F.col("__n_spec")).alias("n_gap_rows"))
 
 
+def redshifts_per_source(observations: DataFrame, dim: DataFrame, key: str = "id_new") -> DataFrame:
+    """What gold would hold of each source (null as one), without building it: ``n_rows``, and whether any row has a
+    valid original redshift (``has_original``), a valid updated one (``has_updated``) or a filled gap (``has_gap``).
+
+    Observations and matched spectra are aggregated per source first, so a source with any number of rows joins as one."""
+    valid, missing = F.col("zsp_best_avail") > 0, F.col("zsp_best_avail") < 0
+    some = lambda flag: F.coalesce(F.bool_or(flag), F.lit(False))
+    old = observations.groupBy(key).agg(F.count("*").alias("__n_obs"), some(valid).alias("has_original"), some(missing).alias("__old_missing"))
+    new = dim.groupBy(F.col(key).alias("__dim_key")).agg(
+        F.count("*").alias("__n_spec"), some(F.col("zsp_dja_new") > 0).alias("__new_valid"), some(F.col("zsp_dja_new").isNull()).alias("__new_null"))
+    keeps_original = F.coalesce("__new_null", F.lit(True))  # also without a spectrum
+    new_valid = F.coalesce("__new_valid", F.lit(False))
+    return old.join(new, F.col(key) == F.col("__dim_key"), "left").select(
+        key, (F.col("__n_obs") * F.coalesce("__n_spec", F.lit(1))).alias("n_rows"), "has_original",
+        (new_valid | (F.col("has_original") & keeps_original)).alias("has_updated"), (new_valid & F.col("__old_missing")).alias("has_gap"))
+
+
 def gap_keys(gold: DataFrame, key: str = "id_new") -> DataFrame:
     """Distinct keys with a true filled gap in a gold table."""
     return gold.filter(F.col("has_jwst_filled_gap") & F.col(key).isNotNull()).select(key).distinct()
 
 
-def flag_newly_added(gold: DataFrame, previous_keys: DataFrame | None, key: str = "id_new") -> DataFrame:
-    """``is_newly_added_specz`` = filled gap AND key not among ``previous_keys`` (three-valued).
-    A left join to the distinct previous keys replaces an ``IN`` list, so the key set never
-    travels through the driver or the plan."""
-    if previous_keys is None:
-        return gold.withColumn("is_newly_added_specz", F.col("has_jwst_filled_gap") & F.lit(True))
-    marks = previous_keys.select(F.col(key).alias("__prev")).distinct().withColumn("__seen", F.lit(True))
-    j = gold.join(marks, F.col(key) == F.col("__prev"), "left")
-    newly = F.col("has_jwst_filled_gap") & F.col("__seen").isNull()
-    return j.withColumn("is_newly_added_specz", newly).drop("__prev", "__seen")
-
-
 def build_gold(observations: DataFrame, crossmatch: DataFrame, previous_keys: DataFrame | None = None,
                one_per_source: bool = False) -> DataFrame:
     """Gold: silver observations enriched with matched spectra and change flags."""
@@ -100,7 +105,7 @@ def build_gold(observations: DataFrame, crossmatch: DataFrame, previous_keys: Da
     if one_per_source:
         dim = closest_per_key(dim)
     if previous_keys is None:
-        return flag_newly_added(merge_provenance(enrich_left(observations, dim)), None)
+        return merge_provenance(enrich_left(observations, dim)).withColumn("is_newly_added_specz", F.col("has_jwst_filled_gap"))
     # A filled gap needs a matched spectrum, so marking the small dimension is enough, and the
     # observations are joined only once: adaptive execution can then split a hot source.
     marks = previous_keys.select(F.col("id_new").alias("__prev")).distinct().withColumn("__seen", F.lit(True))

@@ -13,7 +13,12 @@ from skyforge.functions.quality import ALL_PASS, Rule, all_true
 
 
 class QualityGateError(ValueError):
-    """Raised when the share of rows passing every gating rule is below the threshold."""
+    """Raised when the share of rows passing every gating rule is below the threshold. Carries the verdict."""
+
+    def __init__(self, verdict: dict):
+        self.verdict = verdict
+        rate, threshold = verdict["pass_rate"], verdict["threshold"]
+        super().__init__("quality gate failed: " + ("the table is empty" if rate is None else f"pass rate {rate:.4f} is below threshold {threshold:.2f}"))
 
 
 def apply_rules(df: DataFrame, rules: list[Rule], all_pass: str = ALL_PASS) -> DataFrame:
@@ -77,17 +82,11 @@ def quality_verdict(df: DataFrame, threshold: float = 0.90, all_pass: str = ALL_
     )
 
 
-def enforce_gate(verdict: DataFrame) -> dict:
-    """Collect the one-row verdict and raise ``QualityGateError`` when it failed."""
-    row = verdict.first()
-    result = row.asDict()
-    if not result["passed"]:
-        if result["total"] == 0:
-            raise QualityGateError("quality gate failed: the table is empty")
-        raise QualityGateError(
-            f"quality gate failed: pass rate {result['pass_rate']:.4f} is below threshold {result['threshold']:.2f}"
-        )
-    return result
+def enforce_gate(verdict: dict) -> dict:
+    """The verdict, as in ``quality_verdict``, if it is good; else the error that stops the job."""
+    if not verdict["passed"]:
+        raise QualityGateError(verdict)
+    return verdict
 
 
 def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:

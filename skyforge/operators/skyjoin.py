@@ -10,10 +10,14 @@ and the straight-line (chord) distance between unit vectors orders pairs exactly
   every pair closer than ``c`` exactly once.
 * **Unbounded** (branch and bound over nested grids): probes without a reference point inside a
   first radius descend a hierarchy of cells that summarise the reference points by bounding
-  box and one member point. At each level the distance to the closest member point bounds the
-  probe's nearest neighbour from above, and every cell whose box is beyond that bound is dropped. Surviving
+  box, the cap of the sky around it, and one member point. At each level the angle to the closest member point bounds the
+  probe's nearest neighbour from above, and every cell that lies wholly beyond that bound is dropped. Surviving
   cells are equi-joined to their children, and at the finest level to the points themselves.
-  The result is exact: the cell holding the true nearest point is never dropped.
+  The result is exact: the cell holding the true nearest point is never dropped. Bounds are angles, as straight-line
+  distances hardly differ on the far side of the sky. The ``k`` nearest are found alike, with the angle within
+  which so many points lie for certain as the bound.
+
+``build_sky_index`` writes reference points and cells once, for searches with any number of probe tables.
 
 Separations are reported as great-circle angles in arcsec (Vincenty formula). Ties between
 equidistant reference points go to the smallest reference key.
@@ -21,6 +25,9 @@ equidistant reference points go to the smallest reference key.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,7 +41,7 @@ SEPARATION = "separation_arcsec"
 # Three or four levels per step (a cell has at most 4096 children, a few hundred on the sphere);
 # fewer, wider steps mean fewer stages. Level 17 cells are about 3 arcsec wide.
 SEARCH_LEVELS = [4, 8, 11, 14, 17]
-# Slack on pruning comparisons, in chord units (about 2e-7 arcsec); keeps exact ties.
+# Slack on pruning comparisons, in radians (about 2e-7 arcsec); keeps exact ties.
 _EPS = 1e-12
 
 
@@ -142,86 +149,110 @@ def _cell_summaries(refs: DataFrame, levels: list[int]) -> DataFrame:
                             F.col("t.parent").alias("parent")).agg(
         F.min("r_x").alias("lox"), F.max("r_x").alias("hix"), F.min("r_y").alias("loy"),
         F.max("r_y").alias("hiy"), F.min("r_z").alias("loz"), F.max("r_z").alias("hiz"),
-        F.min(F.struct(F.col("t.d2").alias("d2"), "r_x", "r_y", "r_z")).alias("rep"),
+        F.min(F.struct(F.col("t.d2").alias("d2"), "r_x", "r_y", "r_z")).alias("rep"), F.count("*").alias("n"),
     )
 
 
-def _box_distances(px, py, pz) -> tuple[Column, Column]:
-    """Chord distance from a point to a cell's bounding box (a lower bound for every point in
-    the cell) and to the cell's member point (an upper bound for the nearest one)."""
-    near2 = None
-    rep2 = None
-    for p, a in ((px, "x"), (py, "y"), (pz, "z")):
-        lo, hi = F.col(f"lo{a}"), F.col(f"hi{a}")
-        d_near = F.greatest(lo - p, F.lit(0.0), p - hi)
-        d_rep = p - F.col("rep")[f"r_{a}"]
-        near2 = d_near * d_near if near2 is None else near2 + d_near * d_near
-        rep2 = d_rep * d_rep if rep2 is None else rep2 + d_rep * d_rep
-    return F.sqrt(near2), F.sqrt(rep2)
+def _angle(a: list[Column], b: list[Column]) -> Column:
+    """Angle in radians between a unit vector and a vector of any length, accurate from tiny angles to opposite directions."""
+    cross = [a[i] * b[j] - a[j] * b[i] for i, j in ((1, 2), (2, 0), (0, 1))]
+    return F.atan2(F.sqrt(sum(c * c for c in cross)), sum(x * y for x, y in zip(a, b)))
+
+
+def _cell_bounds(k: int) -> tuple[Column, Column]:
+    """Angles from a probe that no point of a cell is nearer than, and that some point (all, for ``k`` above 1) is within."""
+    probe, low, high = ([F.col(f"{name}{a}") for a in "xyz"] for name in ("p_", "lo", "hi"))
+    radius = F.sqrt(sum(((h - l) / 2) * ((h - l) / 2) for l, h in zip(low, high)))
+    # A unit vector within ``radius`` of the box's centre is at most asin(radius) off the centre's direction.
+    cap = F.when(radius < 1, F.asin(radius)).otherwise(math.pi)
+    centre = _angle(probe, [(l + h) / 2 for l, h in zip(low, high)])
+    gaps = [F.greatest(l - p, F.lit(0.0), p - h) for p, l, h in zip(probe, low, high)]
+    straight = F.sqrt(sum(g * g for g in gaps))
+    near = F.greatest(centre - cap, F.when(straight < 1, 2 * F.asin(straight / 2)).otherwise(0.0))  # straight lines tell more at short range
+    return near, _angle(probe, [F.col("rep")[f"r_{a}"] for a in "xyz"]) if k == 1 else centre + cap
+
+
+@dataclass(frozen=True)
+class SkyIndex:
+    """Reference points and the summaries of their cells, as stored tables."""
+
+    key: str
+    points: DataFrame
+    cells: DataFrame
+    levels: list[int]
+
+
+def build_sky_index(refs: DataFrame, key: str = "id_new", pos: tuple[str, str] = ("RA_parent", "DEC_parent"), levels: list[int] | None = None) -> SkyIndex:
+    """Write the valid reference points and their cells once; every search over them can then share the result."""
+    levels = levels or SEARCH_LEVELS
+    points, _ = materialize(_prep(valid_reference_points(refs, key, *pos), key, *pos, "r_"), "sky_refs")
+    cells, _ = materialize(_cell_summaries(points, levels), "sky_cells")
+    return SkyIndex(key, points, cells, levels)
 
 
-def _branch_and_bound(probes: DataFrame, refs: DataFrame, levels: list[int],
-                      checkpoint_every: int | None) -> DataFrame:
-    """Exact nearest reference point for every probe (probes and refs already prepared).
+def _compared_pairs(probes: DataFrame, index: SkyIndex, k: int = 1) -> DataFrame:
+    """Pairs (p_k, r_k, separation) of prepared probes and reference points, the ``k`` nearest of each probe among them.
 
     Each round joins on the parent cell; adaptive execution picks the kind of join from the sizes it
     meets and splits hot cells."""
-    summaries = _cell_summaries(refs, levels)
-    cand = probes.select("p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z",
-                         _root_key(_cell_index(F.col("p_x"), levels[-1])).alias("cell"))
-    w = Window.partitionBy("p_k")
     cols = ["p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z"]
-    for i, level in enumerate(levels):
-        s = summaries.filter(F.col("level") == level).drop("level").withColumnRenamed("cell", "child")
-        j = cand.join(s, cand["cell"] == s["parent"])
-        near, far = _box_distances(F.col("p_x"), F.col("p_y"), F.col("p_z"))
-        j = j.select(*cols, F.col("child").alias("cell"), near.alias("near"), far.alias("far"))
-        j = j.withColumn("bound", F.min("far").over(w))
-        cand = j.filter(F.col("near") <= F.col("bound") + _EPS).select(*cols, "cell")
-        if checkpoint_every and (i + 1) % checkpoint_every == 0 and i + 1 < len(levels):
-            cand = cand.checkpoint()
-    finest = levels[-1]
-    points = refs.select(
+    cand = probes.select(*cols, _root_key(_cell_index(F.col("p_x"), index.levels[-1])).alias("cell"))
+    w = Window.partitionBy("p_k")
+    near, far = _cell_bounds(k)
+    for level in index.levels:
+        s = index.cells.filter(F.col("level") == level).drop("level").withColumnRenamed("cell", "child")
+        j = cand.join(s, cand["cell"] == s["parent"]).select(*cols, F.col("child").alias("cell"), near.alias("near"), far.alias("far"), "n")
+        if k == 1:
+            bound = F.min("far").over(w)
+        else:
+            j = j.withColumn("within", F.sum("n").over(w.orderBy("far")))
+            bound = F.coalesce(F.min(F.when(F.col("within") >= k, F.col("far"))).over(w), F.lit(math.inf))
+        cand = j.withColumn("bound", bound).filter(F.col("near") <= F.col("bound") + _EPS).select(*cols, "cell")
+    finest = index.levels[-1]
+    points = index.points.select(
         _cell_key(_cell_index(F.col("r_x"), finest), _cell_index(F.col("r_y"), finest),
                   _cell_index(F.col("r_z"), finest), finest).alias("cell"),
         "r_k", "r_ra", "r_dec",
     )
-    pairs = cand.join(points, "cell").select(
+    return cand.join(points, "cell").select(
         F.col("p_k"), F.col("r_k"), angular_separation_arcsec("p_ra", "p_dec", "r_ra", "r_dec").alias(SEPARATION))
-    best = F.min(F.struct(F.col(SEPARATION).alias("s"), F.col("r_k").alias("k"))).alias("b")
-    return pairs.groupBy("p_k").agg(best).select("p_k", F.col("b.k").alias("r_k"), F.col("b.s").alias(SEPARATION))
 
 
-def nearest_sky_join(probes: DataFrame, refs: DataFrame, probe_key: str = "objid", ref_key: str = "id_new",
+def nearest_sky_join(probes: DataFrame, refs: DataFrame | SkyIndex, probe_key: str = "objid", ref_key: str = "id_new",
                      probe_pos: tuple[str, str] = ("ra", "dec"),
                      ref_pos: tuple[str, str] = ("RA_parent", "DEC_parent"),
-                     first_radius_arcsec: float = 2.0, levels: list[int] | None = None,
-                     checkpoint_every: int | None = None) -> DataFrame:
+                     first_radius_arcsec: float = 2.0) -> DataFrame:
     """Every probe row with its nearest reference point's key and separation, however far away.
 
     ``probe_key`` must be unique among probes (one null key is allowed; joins are null-safe).
     A probe with an invalid position, or with no valid reference points at all, gets null key
     and null separation. Many probes may share a reference point.
     """
-    levels = levels or SEARCH_LEVELS
-    # Both inputs are used several times below; writing them once to the checkpoint folder keeps
-    # their upstream work (e.g. aggregating all observations into priors) from running again.
+    index = refs if isinstance(refs, SkyIndex) else build_sky_index(refs, ref_key, ref_pos)
+    # The probes are used several times below; writing them once to the checkpoint folder keeps
+    # their upstream work from running again.
     probes, _ = materialize(probes, "sky_probes")
     p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
-    r, _ = materialize(_prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_"), "sky_refs")
-    if first_radius_arcsec:
-        pairs = _pairs_prepared(p, r, first_radius_arcsec)
-        near = _nearest_of_pairs(pairs.withColumnRenamed("p_k", "pk").withColumnRenamed("r_k", "rk"), "pk", "rk")
-        near = near.select(F.col("pk").alias("p_k"), F.col("rk").alias("r_k"), SEPARATION)
-        leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
-        found = near.unionByName(_branch_and_bound(leftover, r, levels, checkpoint_every))
-    else:
-        found = _branch_and_bound(p, r, levels, checkpoint_every)
+    near = _nearest_of_pairs(_pairs_prepared(p, index.points, first_radius_arcsec), "p_k", "r_k")
+    leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
+    found = near.unionByName(_nearest_of_pairs(_compared_pairs(leftover, index), "p_k", "r_k"))
     out = probes.join(found, F.col(probe_key).eqNullSafe(F.col("p_k")), "left")
-    return out.select(*[F.col(f"`{c}`") for c in probes.columns], F.col("r_k").alias(ref_key), F.col(SEPARATION))
+    return out.select(*[F.col(f"`{c}`") for c in probes.columns], F.col("r_k").alias(index.key), F.col(SEPARATION))
+
+
+def nearest_candidates(probes: DataFrame, refs: DataFrame | SkyIndex, k: int, probe_key: str = "objid", ref_key: str = "id_new",
+                       probe_pos: tuple[str, str] = ("ra", "dec"), ref_pos: tuple[str, str] = ("RA_parent", "DEC_parent")) -> DataFrame:
+    """The ``k`` nearest reference points of every probe however far, with ``candidate_rank`` from 1 (ties by key).
+
+    Keys as in ``nearest_sky_join``. Probes without a valid position have no row; with fewer reference points, each has as many rows."""
+    index = refs if isinstance(refs, SkyIndex) else build_sky_index(refs, ref_key, ref_pos)
+    p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
+    rank = F.row_number().over(Window.partitionBy("p_k").orderBy(SEPARATION, "r_k"))
+    ranked = _compared_pairs(p, index, k).withColumn("candidate_rank", rank).filter(F.col("candidate_rank") <= k)
+    return ranked.select(F.col("p_k").alias(probe_key), "candidate_rank", F.col("r_k").alias(index.key), SEPARATION)
 
 
-def crossmatch(probes: DataFrame, refs: DataFrame, tolerance_arcsec: float = 0.5, **kwargs) -> DataFrame:
+def crossmatch(probes: DataFrame, refs: DataFrame | SkyIndex, tolerance_arcsec: float = 0.5, **kwargs) -> DataFrame:
     """``nearest_sky_join`` plus ``is_matched``: separation strictly below the tolerance, false when null."""
     nearest = nearest_sky_join(probes, refs, **kwargs)
     return nearest.withColumn("is_matched", F.coalesce(F.col(SEPARATION) < tolerance_arcsec, F.lit(False)))

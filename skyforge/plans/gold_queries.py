@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyforge.operators.enrich import filled_gap_counts, matched_dimension
+from skyforge.operators.enrich import filled_gap_counts, matched_dimension, redshifts_per_source
 from skyforge.operators.groups import top_per_key
 from skyforge.operators.reports import preview, sort_by_key
 from skyforge.operators.skyjoin import crossmatch
@@ -25,10 +25,10 @@ def gold_frame(spark: SparkSession, sf_dir: str, edition: str, previous: str | N
                one_per_source: bool = False) -> DataFrame:
     """Gold for one edition, with sources newly filled relative to the gold of ``previous``."""
     cat = CatalogueFolder(spark, sf_dir)
-    silver_obs = M.silver_observations(cat.observations)
+    silver_obs, priors = M.silver_observations(cat.observations), M.index_priors(M.type_observations(cat.observations))
 
     def xm_for(ed: str) -> DataFrame:
-        return M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(ed)), silver_obs)
+        return M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(ed)), priors)
 
     prev_keys = None
     if previous is not None:
@@ -44,9 +44,10 @@ def gold_enrich(spark: SparkSession, sf_dir: str, edition: str = CURRENT_EDITION
     cat = CatalogueFolder(spark, sf_dir)
     store = SnapshotStore(spark, new_work_root(spark, "gold"))
     store.write(M.silver_observations(cat.observations), P.SILVER_OBSERVATIONS)
+    priors = M.index_priors(store.read(P.SILVER_OBSERVATIONS))  # both editions are matched against the same
     for ed in ([previous] if previous else []) + [edition]:
         store.write(M.silver_spectra(cat.stamped_edition(ed)), P.SILVER_SPECTRA)
-        M.run_crossmatch(store)
+        M.run_crossmatch(store, priors=priors)
         M.run_gold(store)
     return store.read(P.GOLD)
 
@@ -60,26 +61,29 @@ def filled_gap_sources(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS
     """Sources that gained a valid redshift they lacked, with their filled-gap gold rows (counted
     from per-source aggregates, without materializing gold)."""
     cat = CatalogueFolder(spark, sf_dir)
-    silver_obs = M.silver_observations(cat.observations)
-    xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(edition)), silver_obs)
-    return filled_gap_counts(silver_obs, matched_dimension(xm))
+    typed_obs = M.type_observations(cat.observations)
+    xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(edition)), typed_obs)
+    return filled_gap_counts(typed_obs, matched_dimension(xm))
 
 
-def redshift_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def redshift_coverage(spark: SparkSession, sf_dir: str, edition: str = CURRENT_EDITION, previous: str = PREVIOUS_EDITION) -> DataFrame:
     """Distinct sources (null as one) newly added, with a valid original, and with a valid updated redshift."""
-    g = gold_frame(spark, sf_dir, CURRENT_EDITION, PREVIOUS_EDITION)
-    per = g.groupBy("id_new").agg(
-        F.bool_or(F.coalesce(F.col("is_newly_added_specz"), F.lit(False))).alias("a"),
-        F.bool_or(F.coalesce(F.col("zsp_best_avail") > 0, F.lit(False))).alias("b"),
-        F.bool_or(F.coalesce(F.col("zsp_best_avail_updated") > 0, F.lit(False))).alias("c"))
-    return per.agg(F.count_if("a").alias("n_new"), F.count_if("b").alias("n_original"),
-                   F.count_if("c").alias("n_updated"))
+    cat = CatalogueFolder(spark, sf_dir)
+    observations = M.type_observations(cat.observations)
+    priors = M.index_priors(observations)
+    before, now = (matched_dimension(M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(ed)), priors)) for ed in (previous, edition))
+    held = filled_gap_counts(observations, before).select(F.col("id_new").alias("held"))
+    sources = redshifts_per_source(observations, now).join(held, F.col("id_new") == F.col("held"), "left")
+    return sources.agg(F.count_if(F.col("has_gap") & F.col("held").isNull()).alias("n_new"), F.count_if("has_original").alias("n_original"),
+                       F.count_if("has_updated").alias("n_updated"))
 
 
-def rows_per_source(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rows_per_source(spark: SparkSession, sf_dir: str, edition: str = CURRENT_EDITION) -> DataFrame:
     """Gold rows per source, ordered by source id (binary text order, null first)."""
-    g = gold_frame(spark, sf_dir, CURRENT_EDITION, PREVIOUS_EDITION)
-    return sort_by_key(g.groupBy("id_new").agg(F.count(F.lit(1)).alias("n_rows")), "id_new")
+    cat = CatalogueFolder(spark, sf_dir)
+    observations = M.type_observations(cat.observations)
+    xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(edition)), observations)
+    return sort_by_key(redshifts_per_source(observations, matched_dimension(xm)).select("id_new", "n_rows"), "id_new")
 
 
 PREVIEW_COLUMNS = ["id_new", "projectID", "band", "file", "zsp_dja_new", "zsp_best_avail", "zsp_best_avail_updated",
@@ -122,11 +126,12 @@ def redshift_changes_between_releases(spark: SparkSession, sf_dir: str, a: str =
     A source's gold rows carry exactly its matched spectra's redshifts, so the largest one is
     taken from the matched cross-match rows directly, without building either gold table."""
     cat = CatalogueFolder(spark, sf_dir)
-    silver_obs = M.silver_observations(cat.observations)
+    silver_obs = M.type_observations(cat.observations)
+    priors = M.index_priors(silver_obs)
     ids = silver_obs.filter(F.col("id_new").isNotNull()).select("id_new").distinct()
 
     def z(ed: str, name: str) -> DataFrame:
-        xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(ed)), silver_obs)
+        xm = M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(ed)), priors)
         return xm.filter(F.col("is_matched") & F.col("id_new").isNotNull()).groupBy("id_new").agg(
             F.max("zgrade").alias(name))
 
@@ -189,6 +194,6 @@ def gold_history_diff(spark: SparkSession, sf_dir: str, a: str = PREVIOUS_EDITIO
         F.col("before.zgrade").alias("z_before"), F.col("after.zgrade").alias("z_after"),
         F.col("before.root").alias("root_before"), F.col("after.root").alias("root_after"))
     keys = [c for c in observations.columns if c != "file"]
-    rows = observations.select(*keys).join(changed, F.col("id_new") == F.col("source"))
-    values = ["z_before", "z_after", "root_before", "root_after"]
-    return rows.groupBy(*keys, "file", "change", *values).agg(F.sum("n").alias("n_rows")).select(*keys, "file", "change", "n_rows", *values)
+    # Equal observations are counted before the join, which can then split a source with many of them.
+    rows = observations.groupBy(*keys).agg(F.count("*").alias("n_copies")).join(changed, F.col("id_new") == F.col("source"))
+    return rows.select(*keys, "file", "change", (F.col("n_copies") * F.col("n")).alias("n_rows"), "z_before", "z_after", "root_before", "root_after")

@@ -16,7 +16,7 @@ import itertools
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyforge.functions.quality import observation_rules
@@ -25,9 +25,10 @@ from skyforge.operators.enrich import build_gold, gap_keys
 from skyforge.operators.groups import first_position_per_key, observation_groups, top_per_key
 from skyforge.operators.reports import filter_grade
 from skyforge.operators.schema import enforce_schema
-from skyforge.operators.skyjoin import crossmatch
+from skyforge.operators.skyjoin import SkyIndex, build_sky_index, crossmatch
 from skyforge.operators.watermarks import advance_watermark, resolve_release, seed_watermarks
 from skyforge.plans import presets as P
+from skyforge.sources.files import read_csv, read_release_path, release_files
 from skyforge.sources.snapshots import SnapshotStore
 
 
@@ -77,12 +78,16 @@ def unique_priors(silver_obs: DataFrame) -> DataFrame:
     return first_position_per_key(silver_obs.select(P.SOURCE_KEY, *P.PRIOR_POSITION), P.SOURCE_KEY, *P.PRIOR_POSITION)
 
 
-def silver_crossmatch(spectra: DataFrame, silver_obs: DataFrame,
-                      tolerance: float = P.MATCH_TOLERANCE_ARCSEC) -> DataFrame:
-    """Every primary spectrum with its nearest valid prior, separation and match flag. The
-    observations need only their typed key and prior position (silver or just typed)."""
-    probes = spectra.select(*P.CROSSMATCH_PROBE_COLUMNS)
-    return crossmatch(probes, unique_priors(silver_obs), tolerance)
+def index_priors(silver_obs: DataFrame) -> SkyIndex:
+    """The observations' priors, stored for any number of cross-matches. They
+    need only their typed key and prior position (silver or just typed)."""
+    return build_sky_index(unique_priors(silver_obs), P.SOURCE_KEY, P.PRIOR_POSITION)
+
+
+def silver_crossmatch(spectra: DataFrame, priors: DataFrame | SkyIndex, tolerance: float = P.MATCH_TOLERANCE_ARCSEC) -> DataFrame:
+    """Every primary spectrum with its nearest valid prior, separation and match flag. ``priors`` is an index of them or observations."""
+    index = priors if isinstance(priors, SkyIndex) else index_priors(priors)
+    return crossmatch(spectra.select(*P.CROSSMATCH_PROBE_COLUMNS), index, tolerance)
 
 
 def gold(silver_obs: DataFrame, xmatch: DataFrame, previous_keys: DataFrame | None = None,
@@ -105,6 +110,12 @@ class CatalogueInputs:
     seeds: list[tuple[str, str]] = field(default_factory=lambda: list(P.SEED_FEEDS))
 
 
+def delivered_files(spark: SparkSession, observations: str, releases: str, watermarks: DataFrame | None = None) -> CatalogueInputs:
+    """Inputs for a refresh from files alone: an observations CSV, and a folder in which a release is available
+    when its file ``<feed>_<version>.csv.gz`` is there. Only the release that is due is read."""
+    return CatalogueInputs(read_csv(spark, observations), release_files(spark, releases), lambda version, path: read_release_path(spark, path), watermarks)
+
+
 @dataclass
 class RunReport:
     loaded_version: str | None
@@ -114,6 +125,11 @@ class RunReport:
     metrics: dict[str, object] = field(default_factory=dict)
 
 
+REPORT_SCHEMA = (
+    "run_number int, edition string, pass_rate double, gate_passed boolean, all_rows bigint, grade3_rows bigint, primary_rows bigint, "
+    "n_matched bigint, pct_matched double, n_new bigint, n_original bigint, n_updated bigint")
+
+
 def _stage(hook, name: str) -> None:
     if hook is not None:
         hook(name)
@@ -163,7 +179,7 @@ def run_silver_observations(store: SnapshotStore, threshold: float = P.GATE_THRE
               **{r.fail_name: F.count_if(F.coalesce(~F.col(r.name), F.lit(False))) for r in rules}}
     sid, metrics = store.write_observed(silver_observations(bronze), P.SILVER_OBSERVATIONS, counts)
     _stage(hook, "silver_observations")
-    metrics["total"] = store.row_count(P.SILVER_OBSERVATIONS, sid)
+    metrics["total"] = metrics.pop("rows")
     metrics["bronze_rows"] = store.row_count(P.BRONZE_OBSERVATIONS)
     metrics["counts_match"] = metrics["bronze_rows"] == metrics["total"]
     total, passed = metrics["total"], metrics["passed"]
@@ -171,27 +187,26 @@ def run_silver_observations(store: SnapshotStore, threshold: float = P.GATE_THRE
     verdict = {"total": total, "pass_rate": rate, "threshold": threshold,
                "passed": rate is not None and rate >= threshold}
     metrics["snapshot_id"] = sid
-    metrics["gate"] = verdict
-    if not verdict["passed"]:
-        if not total:
-            raise Q.QualityGateError("quality gate failed: the table is empty")
-        raise Q.QualityGateError(f"quality gate failed: pass rate {rate:.4f} is below threshold {threshold:.2f}")
+    metrics["gate"] = Q.enforce_gate(verdict)
     return metrics
 
 
 def run_silver_spectra(store: SnapshotStore, hook=None) -> dict:
+    """Write the primary spectra; report how many rows were there, secure and primary."""
     bronze_id = store.latest_snapshot_id(P.BRONZE_SPECTRA)
     bronze = store.read(P.BRONZE_SPECTRA, bronze_id)
-    sid = store.write(silver_spectra(bronze), P.SILVER_SPECTRA, {P.BRONZE_SPECTRA: bronze_id})
+    secure = {"grade3_rows": F.coalesce(F.sum("n_rows_per_objid"), F.lit(0))}
+    sid, counts = store.write_observed(silver_spectra(bronze), P.SILVER_SPECTRA, secure, {P.BRONZE_SPECTRA: bronze_id})
     _stage(hook, "silver_spectra")
-    return {"snapshot_id": sid}
+    return {"snapshot_id": sid, "all_rows": store.row_count(P.BRONZE_SPECTRA, bronze_id), "grade3_rows": counts["grade3_rows"], "primary_rows": counts["rows"]}
 
 
-def run_crossmatch(store: SnapshotStore, tolerance: float = P.MATCH_TOLERANCE_ARCSEC, hook=None) -> dict:
-    xm = silver_crossmatch(store.read(P.SILVER_SPECTRA), store.read(P.SILVER_OBSERVATIONS), tolerance)
-    sid = store.write(xm, P.CROSSMATCH, store.lineage(P.SILVER_SPECTRA))
+def run_crossmatch(store: SnapshotStore, tolerance: float = P.MATCH_TOLERANCE_ARCSEC, hook=None, priors: SkyIndex | None = None) -> dict:
+    """Write the cross-match; report how many spectra matched, and their share. ``priors`` spares indexing the same observations again."""
+    xm = silver_crossmatch(store.read(P.SILVER_SPECTRA), priors or store.read(P.SILVER_OBSERVATIONS), tolerance)
+    sid, counts = store.write_observed(xm, P.CROSSMATCH, {"n_matched": F.count_if("is_matched")}, store.lineage(P.SILVER_SPECTRA))
     _stage(hook, "crossmatch")
-    return {"snapshot_id": sid}
+    return {"snapshot_id": sid, "n_matched": counts["n_matched"], "pct_matched": 100.0 * counts["n_matched"] / counts["rows"] if counts["rows"] else None}
 
 
 def previous_gap_keys(store: SnapshotStore) -> DataFrame | None:
@@ -201,13 +216,21 @@ def previous_gap_keys(store: SnapshotStore) -> DataFrame | None:
     return None if previous is None else gap_keys(previous)
 
 
+def source_coverage(gold_df: DataFrame) -> DataFrame:
+    """One row: the distinct sources (null as one) newly added, with a valid original, and with a valid updated redshift."""
+    flags = {"n_new": F.col("is_newly_added_specz"), "n_original": F.col("zsp_best_avail") > 0, "n_updated": F.col("zsp_best_avail_updated") > 0}
+    per_source = gold_df.groupBy("id_new").agg(*[F.bool_or(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()])
+    return per_source.agg(*[F.count_if(name).alias(name) for name in flags])
+
+
 def run_gold(store: SnapshotStore, one_per_source: bool = False, hook=None) -> dict:
-    """Gold against the latest earlier gold snapshot (resolved before the new write)."""
+    """Write gold, compared with the latest earlier gold snapshot (resolved before the new write); report how many
+    sources (null as one) are newly added, had a valid redshift, and have one now."""
     prev = previous_gap_keys(store)
     g = gold(store.read(P.SILVER_OBSERVATIONS), store.read(P.CROSSMATCH), prev, one_per_source)
     sid = store.write(g, P.GOLD, store.lineage(P.CROSSMATCH))
     _stage(hook, "gold")
-    return {"snapshot_id": sid, "first_run": prev is None}
+    return {"snapshot_id": sid, "first_run": prev is None, **source_coverage(store.read(P.GOLD)).first().asDict()}
 
 
 def catalogue_refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.datetime,
@@ -219,7 +242,30 @@ def catalogue_refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.dat
     A run that stopped midway is resumed, never skipped ahead: if the latest bronze spectra
     snapshot has not reached gold yet and the watermark already advanced with it, the landing
     is not repeated (it would resolve the release after it); if the watermark did not advance,
-    the landing runs again and reloads the same release."""
+    the landing runs again and reloads the same release.
+
+    Every run leaves a row with its counts in the run report table, also one that ends with an error; what it did not reach is null there."""
+    counts: dict[str, object] = {}
+    try:
+        return _refresh(store, inputs, now, threshold, hook, counts)
+    finally:
+        append_run_report(store, counts)
+
+
+def append_run_report(store: SnapshotStore, counts: dict) -> None:
+    """Add a run to the report table, numbered from 1, with the edition that bronze holds."""
+    latest = store.latest_snapshot_id(P.RUN_REPORTS)
+    row = {"run_number": 1 if latest is None else latest + 2, "edition": store.lineage(P.BRONZE_SPECTRA).get("release"), **counts}
+    columns = [field.split(" ") for field in REPORT_SCHEMA.split(", ")]
+    store.append(store.spark.range(1).select(*[F.lit(row.get(name)).cast(kind).alias(name) for name, kind in columns]), P.RUN_REPORTS)
+
+
+def run_reports(store: SnapshotStore) -> DataFrame:
+    """One row per run so far, failed runs included."""
+    return store.read_appended(P.RUN_REPORTS, REPORT_SCHEMA)
+
+
+def _refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.datetime, threshold: float, hook, counts: dict) -> RunReport:
     bronze_id = store.latest_snapshot_id(P.BRONZE_SPECTRA)
     pending = bronze_id is not None and store.lineage(P.GOLD).get(P.BRONZE_SPECTRA) != bronze_id
     if pending and store.lineage(P.WATERMARKS).get(P.BRONZE_SPECTRA) == bronze_id:
@@ -236,12 +282,18 @@ def catalogue_refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.dat
         report = land_bronze(store, inputs, now, hook)
     if not store.exists(P.BRONZE_SPECTRA):
         raise RuntimeError(f"no {inputs.feed} edition has been landed yet")
-    report.metrics["silver_observations"] = run_silver_observations(store, threshold, hook)
-    report.snapshots[P.SILVER_OBSERVATIONS] = report.metrics["silver_observations"]["snapshot_id"]
-    report.snapshots[P.SILVER_SPECTRA] = run_silver_spectra(store, hook)["snapshot_id"]
-    report.snapshots[P.CROSSMATCH] = run_crossmatch(store, hook=hook)["snapshot_id"]
-    g = run_gold(store, hook=hook)
-    report.snapshots[P.GOLD] = g["snapshot_id"]
+    try:
+        gate = run_silver_observations(store, threshold, hook)
+    except Q.QualityGateError as failure:
+        counts |= {"pass_rate": failure.verdict["pass_rate"], "gate_passed": False}
+        raise
+    counts |= {"pass_rate": gate["gate"]["pass_rate"], "gate_passed": True}
+    report.metrics["silver_observations"], report.snapshots[P.SILVER_OBSERVATIONS] = gate, gate["snapshot_id"]
+    for table, stage in ((P.SILVER_SPECTRA, run_silver_spectra), (P.CROSSMATCH, run_crossmatch), (P.GOLD, run_gold)):
+        done = stage(store, hook=hook)
+        report.snapshots[table] = done.pop("snapshot_id")
+        report.metrics[table] = done
+        counts |= done
     return report
 
 

@@ -41,3 +41,4 @@ SILVER_SPECTRA = "silver.spectra"
 CROSSMATCH = "silver.crossmatch"
 GOLD = "gold.observations_specz"
 QUARANTINE = "silver.spectra_quarantine"
+RUN_REPORTS = "control.run_reports"

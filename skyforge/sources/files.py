@@ -39,6 +39,13 @@ def release_path(prefix: str, feed: str, version: str) -> str:
     return f"{prefix.rstrip('/')}/{feed}_{version}.csv.gz"
 
 
+def release_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The release files in a folder as a manifest: source_name, version and path. Files are listed, not read."""
+    name = F.regexp_extract("path", r"([^/]+)\.csv\.gz$", 1)
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*_*.csv.gz").load(folder)
+    return listed.select(F.regexp_extract(name, "^(.*)_([^_]*)$", 1).alias("source_name"), F.regexp_extract(name, "^(.*)_([^_]*)$", 2).alias("version"), "path")
+
+
 def read_release(spark: SparkSession, prefix: str, feed: str, version: str,
                  schema: str = SPECTRA_FILE_SCHEMA, partitions: int | None = None) -> DataFrame:
     """Load one gzip release file with a declared schema. A missing file is an error.

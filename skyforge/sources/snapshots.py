@@ -1,109 +1,58 @@
-"""Versioned layer tables on plain Parquet: every write is a new snapshot, earlier ones stay readable.
+"""Layer tables with a history: every write is a Parquet table of its own, and an ordinary Spark table lists them.
 
-Layout under a root folder (shared storage on a cluster)::
-
-    <root>/<layer>/<table>/snapshot_id=<n>/attempt=<id>/part-*.parquet   data of one write
-    <root>/_history/<layer>.<table>/<n>.json                             commit record of snapshot n
-
-A write goes to a fresh attempt folder; only after it succeeds is the commit record written
-(table_name, snapshot_id, written_at, row_count, location, lineage), first under a temporary name
-and then renamed into place. Readers resolve snapshots through the commit records, so a write
-that failed or is still running is never seen, and nothing is ever deleted: an abandoned attempt
-is simply never referenced. Each snapshot keeps its own schema. One writer per table at a time
-is assumed, as for a scheduled job. Commit records are a few hundred bytes each and are handled
-on the driver through the Hadoop FileSystem API, so bookkeeping launches no Spark job.
+Each write goes to a new folder under the root, on storage that the whole cluster shares. Once it has succeeded, a row is
+appended to the ``history`` table: table_name, snapshot_id, written_at, row_count, location and lineage. Readers find
+tables through that list, so they never see a write that failed or still runs, earlier snapshots stay readable, and
+each keeps its own schema. One writer at a time is assumed, as for a scheduled job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-HISTORY_SCHEMA = (
-    "table_name string, snapshot_id bigint, written_at timestamp, row_count bigint, location string, "
-    "lineage string"
-)
+HISTORY_SCHEMA = "table_name string, snapshot_id bigint, written_at timestamp, row_count bigint, location string, lineage string"
 
 
 class SnapshotNotFound(KeyError):
     """Raised for a snapshot id that was never committed."""
 
 
-class _FileSystem:
-    """Small-file operations on the store's file system (Hadoop API, so any cluster storage)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._conf = spark._jsc.hadoopConfiguration()
-        self._fs = self._path(root).getFileSystem(self._conf)
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def list_names(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(path)]
-
-    def read_text(self, file: str) -> str:
-        stream = self._fs.open(self._path(file))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def write_new(self, file: str, text: str) -> None:
-        """Write ``text`` under a temporary name, then rename it to ``file`` (never overwriting)."""
-        tmp = self._path(f"{file}.{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, self._path(file)):
-            raise RuntimeError(f"could not commit {file}: it already exists")
-
-
 class SnapshotStore:
     """Snapshot tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.history_path = f"{self.root}/_history"
-        self._fs = _FileSystem(spark, self.root)
+        self.history_path = f"{self.root}/history"
+        self._files, self._rows = None, []
+        spark.createDataFrame([], HISTORY_SCHEMA).write.mode("ignore").parquet(self.history_path)
 
-    def _table_path(self, table: str) -> str:
-        return os.path.join(self.root, *table.split("."))
-
-    def _entries(self, table: str) -> list[dict]:
-        folder = f"{self.history_path}/{table}"
-        names = [n for n in self._fs.list_names(folder) if n.endswith(".json")]
-        entries = [json.loads(self._fs.read_text(f"{folder}/{n}")) for n in names]
-        return sorted(entries, key=lambda e: e["snapshot_id"])
-
-    def _latest(self, table: str) -> dict | None:
-        entries = self._entries(table)
-        return entries[-1] if entries else None
+    def _entries(self, table: str) -> list:
+        """The table's rows of the history, in write order; it is read again only when something was appended."""
+        listed = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        if (files := set(listed.inputFiles())) != self._files:
+            self._files, self._rows = files, sorted(listed.collect(), key=lambda e: e["snapshot_id"])
+        return [row for row in self._rows if row["table_name"] == table]
 
     def history(self, table: str) -> DataFrame:
         """Committed versions of a table, in write order (with location and lineage)."""
-        rows = [(e["table_name"], e["snapshot_id"], dt.datetime.fromisoformat(e["written_at"]), e["row_count"],
-                 e["location"], json.dumps(e["lineage"], sort_keys=True)) for e in self._entries(table)]
-        return self.spark.createDataFrame(rows, HISTORY_SCHEMA)
+        listed = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path)
+        return listed.filter(F.col("table_name") == table).orderBy("snapshot_id")
 
     def table_history(self, table: str) -> DataFrame:
         return self.history(table).select("table_name", "snapshot_id", "written_at", "row_count")
 
+    def _latest(self, table: str):
+        return next(reversed(self._entries(table)), None)
+
     def latest_snapshot_id(self, table: str) -> int | None:
         latest = self._latest(table)
-        return None if latest is None else latest["snapshot_id"]
+        return latest and latest["snapshot_id"]
 
     def row_count(self, table: str, snapshot_id: int | None = None) -> int:
         return self._entry(table, snapshot_id)["row_count"]
@@ -111,7 +60,7 @@ class SnapshotStore:
     def lineage(self, table: str) -> dict:
         """What the latest snapshot was built from, as recorded at its commit ({} if nothing)."""
         latest = self._latest(table)
-        return latest["lineage"] if latest else {}
+        return json.loads(latest["lineage"]) if latest else {}
 
     def exists(self, table: str) -> bool:
         return self._latest(table) is not None
@@ -123,31 +72,27 @@ class SnapshotStore:
 
     def write_observed(self, df: DataFrame, table: str, metrics: dict, lineage: dict | None = None) -> tuple[int, dict]:
         """``write`` that also computes aggregate ``metrics`` (name to Column) of the written rows
-        in the same pass over the data; returns (snapshot id, metric values)."""
-        latest = self._latest(table)
-        snapshot_id = 0 if latest is None else latest["snapshot_id"] + 1
-        location = f"{self._table_path(table)}/snapshot_id={snapshot_id}/attempt={uuid.uuid4().hex}"
+        in the same pass over the data; returns (snapshot id, metric values). ``rows`` is always among them."""
+        location = f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
         counted = Observation(f"rows_{uuid.uuid4().hex}")
-        observed = df.observe(counted, F.count(F.lit(1)).alias("__rows"), *[c.alias(n) for n, c in metrics.items()])
-        observed.write.mode("errorifexists").parquet(location)
+        df.observe(counted, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in metrics.items()]).write.parquet(location)
         values = dict(counted.get)
-        row_count = values.pop("__rows")
-        now = dt.datetime.now(dt.timezone.utc)
-        if latest is not None:
-            now = max(now, dt.datetime.fromisoformat(latest["written_at"]))
-        entry = {"table_name": table, "snapshot_id": snapshot_id, "written_at": now.isoformat(),
-                 "row_count": row_count, "location": location, "lineage": lineage or {}}
-        self._fs.write_new(f"{self.history_path}/{table}/{snapshot_id:020d}.json", json.dumps(entry, sort_keys=True))
+        latest, now = self._latest(table), dt.datetime.now(dt.timezone.utc)
+        snapshot_id = latest["snapshot_id"] + 1 if latest else 0
+        entry = {"table_name": table, "snapshot_id": snapshot_id, "written_at": now, "row_count": values["rows"],
+                 "location": location, "lineage": json.dumps(lineage or {}, sort_keys=True)}
+        row = self.spark.range(1).select(*[F.lit(v).alias(c) for c, v in entry.items()])
+        row.select(*[F.col(c).cast(t) for c, t in (x.split(" ") for x in HISTORY_SCHEMA.split(", "))]).write.mode("append").parquet(self.history_path)
         return snapshot_id, values
 
-    def _entry(self, table: str, snapshot_id: int | None) -> dict:
-        entries = self._entries(table)
-        if snapshot_id is not None:
-            entries = [e for e in entries if e["snapshot_id"] == snapshot_id]
-        if not entries:
-            which = "any snapshot" if snapshot_id is None else f"snapshot {snapshot_id}"
+    def _entry(self, table: str, snapshot_id: int | None):
+        if snapshot_id is None:
+            entry, which = self._latest(table), "any snapshot"
+        else:
+            entry, which = next((e for e in self._entries(table) if e["snapshot_id"] == snapshot_id), None), f"snapshot {snapshot_id}"
+        if entry is None:
             raise SnapshotNotFound(f"table {table!r} has no committed {which}")
-        return entries[-1]
+        return entry
 
     def read(self, table: str, snapshot_id: int | None = None) -> DataFrame:
         """The latest committed snapshot, or the one with ``snapshot_id``."""
@@ -158,10 +103,8 @@ class SnapshotStore:
 
     def read_or_none(self, table: str) -> DataFrame | None:
         """The latest snapshot, or None when the table has no history at all."""
-        try:
-            return self.read(table)
-        except SnapshotNotFound:
-            return None
+        latest = self._latest(table)
+        return latest and self.spark.read.parquet(latest["location"])
 
     def append(self, df: DataFrame, table: str) -> int:
         """Append-only tables: commit only the new rows, as the next segment. Earlier segments
@@ -171,8 +114,8 @@ class SnapshotStore:
     def read_appended(self, table: str, schema: str | None = None) -> DataFrame:
         """Union of every committed segment of an append-only table (empty when there is none)."""
         locations = [e["location"] for e in self._entries(table)]
-        if not locations:
-            if schema is None:
-                raise SnapshotNotFound(f"table {table!r} has no committed segment")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*locations)
+        if locations:
+            return self.spark.read.parquet(*locations)
+        if schema is None:
+            raise SnapshotNotFound(f"table {table!r} has no committed segment")
+        return self.spark.createDataFrame([], schema)

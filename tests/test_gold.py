@@ -99,6 +99,14 @@ def test_gold_history_diff_equals_comparing_both_golds(spark, folder):
     assert _bag(G.gold_history_diff(spark, folder).collect()) == _bag(want)
 
 
+def test_reports_per_source_equal_gold(spark, folder):
+    gold = G.gold_frame(spark, folder, "v5.1", "v4.6").select("id_new", "zsp_best_avail", "zsp_best_avail_updated", "is_newly_added_specz").persist()
+    assert G.redshift_coverage(spark, folder).collect() == M.source_coverage(gold).collect()
+    rows = G.rows_per_source(spark, folder).collect()
+    assert _bag(rows) == _bag(gold.groupBy("id_new").count().collect())
+    assert [r.id_new for r in rows] == sorted((r.id_new for r in rows), key=lambda x: (x is not None, (x or "").encode()))
+
+
 def test_split_source_keys(spark, folder):
     obs, xm = _inputs(spark, folder)
     matched = {r.id_new for r in xm.filter("is_matched").collect()}

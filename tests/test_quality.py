@@ -64,8 +64,8 @@ def _gate_rows(spark, n_pass, n_total):
 
 @pytest.mark.parametrize("n_pass,n_total,passed", [(9, 10, True), (8, 10, False), (0, 0, False)])
 def test_gate_threshold_and_empty_input(spark, n_pass, n_total, passed):
-    verdict = Q.quality_verdict(_gate_rows(spark, n_pass, n_total), 0.90)
-    assert verdict.first().passed is passed
+    verdict = Q.quality_verdict(_gate_rows(spark, n_pass, n_total), 0.90).first().asDict()
+    assert verdict["passed"] is passed
     if passed:
         Q.enforce_gate(verdict)
     else:

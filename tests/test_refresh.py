@@ -3,16 +3,19 @@ gate stopping a run, restarts after a stop, and a run with no new release."""
 
 import dataclasses
 import datetime as dt
+import glob
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyforge.operators.quality import QualityGateError
-from skyforge.plans import gold_queries, history_queries
+from skyforge.plans import gold_queries, history_queries, sky_queries, spectra_queries
 from skyforge.plans import medallion as M
 from skyforge.plans import presets as P
 from skyforge.sources.catalogue import CatalogueFolder
+from skyforge.sources.files import TIMESTAMP_FORMAT
 from skyforge.sources.snapshots import SnapshotStore
 
 NOW = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
@@ -66,7 +69,41 @@ def test_corrected_observations_recover_from_a_gate_failure(spark, small):
         M.catalogue_refresh(store, bad, NOW)
     report = M.catalogue_refresh(store, inputs, NOW + dt.timedelta(hours=1))
     assert report.loaded_version == "v4.6"
+    gold = gold_queries.gold_frame(spark, small, "v4.6").persist()
+    assert _bag(store.read(P.GOLD)) == _bag(gold)
+    # Both runs are on record, the failed one without the counts it did not reach.
+    failed, done = M.run_reports(store).orderBy("run_number").collect()
+    assert tuple(failed) == (1, "v4.6", 0.0, False) + (None,) * 8
+    funnel, rate = spectra_queries.spectra_funnel(spark, small, "v4.6").first(), sky_queries.match_rate(spark, small, "v4.6").first()
+    assert (done.run_number, done.edition, done.gate_passed) == (2, "v4.6", True) and 0.9 <= done.pass_rate < 1
+    assert tuple(done)[4:] == (*funnel[1:], rate.n_matched, rate.pct_matched, *M.source_coverage(gold).first())
+
+
+def _deliver(df, path):
+    """Write ``df`` as one gzip CSV file."""
+    folder = tempfile.mkdtemp(prefix="delivery-", dir="/tmp")
+    df.coalesce(1).write.option("header", True).option("compression", "gzip").option("timestampFormat", TIMESTAMP_FORMAT).csv(f"{folder}/csv")
+    part, = glob.glob(f"{folder}/csv/part-*.csv.gz")
+    shutil.copy(part, path)
+
+
+def test_refresh_from_delivered_files(spark, small, tmp_path):
+    cat, store = CatalogueFolder(spark, small), _store(spark)
+    cat.observations.write.option("header", True).csv(str(tmp_path / "observations.csv"))
+    releases = tmp_path / "releases"
+    releases.mkdir()
+    _deliver(cat.edition("v4.5"), releases / "jwst_spectra_v4.5.csv.gz")
+    (releases / "jwst_spectra_v4.6.csv.gz").write_bytes(b"not a gzip file")
+    (releases / "jwst_spectra_v5.x.csv.gz").write_bytes(b"no release")
+    inputs = M.delivered_files(spark, str(tmp_path / "observations.csv"), str(releases), cat.watermarks)
+    with pytest.raises(Exception, match="v4.6.csv.gz"):
+        M.catalogue_refresh(store, inputs, NOW)
+    assert not store.exists(P.BRONZE_SPECTRA) and not store.exists(P.WATERMARKS)
+    _deliver(cat.edition("v4.6"), releases / "jwst_spectra_v4.6.csv.gz")
+    inputs = M.delivered_files(spark, str(tmp_path / "observations.csv"), str(releases), cat.watermarks)
+    assert M.catalogue_refresh(store, inputs, NOW).loaded_version == "v4.6"
     assert _bag(store.read(P.GOLD)) == _bag(gold_queries.gold_frame(spark, small, "v4.6"))
+    assert [r.edition for r in M.run_reports(store).orderBy("run_number").collect()] == [None, "v4.6"]
 
 
 @pytest.mark.parametrize("stop_at", ["bronze_spectra", "watermark", "silver_observations", "crossmatch"])

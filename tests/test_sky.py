@@ -7,7 +7,8 @@ import random
 import pytest
 
 from skyforge.functions.sky import angular_separation_arcsec
-from skyforge.operators.skyjoin import crossmatch, nearest_within_radius, pairs_within_radius
+from skyforge.operators.skyjoin import (_compared_pairs, _prep, build_sky_index, crossmatch, nearest_candidates,
+                                        nearest_within_radius, pairs_within_radius)
 
 PRIORS = "id_new string, RA_parent double, DEC_parent double"
 PROBES = "objid double, ra double, dec double"
@@ -121,3 +122,37 @@ def test_separation_precision_at_milliarcsec(spark):
     df = spark.createDataFrame([(10.0, 20.0, 10.0, 20.0 + 0.001 / 3600)], "a double, b double, c double, d double")
     v = df.select(angular_separation_arcsec("a", "b", "c", "d").alias("s")).first().s
     assert v == pytest.approx(0.001, rel=1e-6)
+
+
+def test_distant_probes_compare_few_points(spark):
+    """A probe opposite a crowded field, and one at a right angle to it, among 20,000 priors."""
+    rnd = random.Random(6)
+    refs = [(f"S{i:05d}", 150 + rnd.uniform(-0.5, 0.5), 2 + rnd.uniform(-0.5, 0.5)) for i in range(20_000)]
+    probes = [(1.0, 330.0, -2.0), (2.0, 330.1, -2.2), (3.0, 240.0, 0.0)]
+    index = build_sky_index(spark.createDataFrame(refs, PRIORS))
+    p = _prep(spark.createDataFrame(probes, PROBES), "objid", "ra", "dec", "p_")
+    for k in (1, 5):
+        compared = {r.p_k: r["count"] for r in _compared_pairs(p, index, k).groupBy("p_k").count().collect()}
+        assert len(compared) == 3 and max(compared.values()) < 60
+    got = nearest_candidates(spark.createDataFrame(probes, PROBES), index, 5).orderBy("objid", "candidate_rank").collect()
+    want = [(key, rank, name) for key, ra, dec in probes for rank, (_, name) in enumerate(sorted((sep(ra, dec, r[1], r[2]), r[0]) for r in refs)[:5], 1)]
+    assert [tuple(r)[:3] for r in got] == want
+
+
+@pytest.mark.parametrize("k, n_refs", [(5, 120), (5, 3)])
+def test_nearest_candidates_equal_brute_force(spark, k, n_refs):
+    refs, probes = _random_sky(7, n_refs)
+    refs.append(("Twin", *refs[0][1:]))  # a tie
+    probes = [*probes, (None, 10.0, 10.0), (1000.0, None, 1.0)]
+    got = nearest_candidates(spark.createDataFrame(probes, PROBES), spark.createDataFrame(refs, PRIORS), k).collect()
+    want = [(key, rank, name) for key, ra, dec in probes if ra is not None for rank, (_, name) in
+            enumerate(sorted((round(sep(ra, dec, r[1], r[2]), 6), r[0]) for r in refs)[:k], 1)]
+    assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(want, key=str)
+
+
+def test_one_index_serves_several_searches(spark):
+    refs, probes = _random_sky(8)
+    index = build_sky_index(spark.createDataFrame(refs, PRIORS))
+    for part in (probes[:40], probes[40:]):
+        P = spark.createDataFrame(part, PROBES)
+        assert sorted(crossmatch(P, index).collect()) == sorted(crossmatch(P, spark.createDataFrame(refs, PRIORS)).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyforge.functions.redshift import best_available, filled_gap
 from skyforge.operators.changes import diff_by_key, pair_changes, upsert_by_key
-from skyforge.operators.enrich import flag_newly_added, gap_keys
+from skyforge.operators.enrich import build_gold, gap_keys
 from skyforge.sources.snapshots import SnapshotNotFound, SnapshotStore
 
 
@@ -56,14 +56,15 @@ def test_redshift_merge(spark, old, new, updated, gap):
 
 
 def test_change_detection_across_runs(spark):
-    schema = "id_new string, has_jwst_filled_gap boolean"
+    """Sources without a redshift, of which other ones are matched to a spectrum in each run."""
+    observations = spark.createDataFrame([(i, -1.0, "image") for i in "ABCN"], "id_new string, zsp_best_avail double, file string")
+    schema = "id_new string, zgrade double, catalogue_version string, root string, file string, is_matched boolean"
     runs = [["A", "B"], ["A", "B"], ["B", "C"], ["A", "B", "C"]]
     expected = [{"A", "B"}, set(), {"C"}, {"A"}]
     previous = None
     for ids, want in zip(runs, expected):
-        gold = spark.createDataFrame([(i, True) for i in ids] + [("N", False)], schema)
-        flagged = flag_newly_added(gold, previous)
-        assert {r.id_new for r in flagged.filter("is_newly_added_specz").collect()} == want
+        gold = build_gold(observations, spark.createDataFrame([(i, 2.0, "v1.0", "r", "f", True) for i in ids] + [("N", 2.0, "v1.0", "r", "f", False)], schema), previous)
+        assert {r.id_new for r in gold.filter("is_newly_added_specz").collect()} == want
         previous = gap_keys(gold)
 
 

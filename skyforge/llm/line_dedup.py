@@ -4,8 +4,9 @@ A line is removed when an earlier line (by document id, then place) has a Jaccar
 ``percent`` between their sets of words. Words are ordered by rarity; two similar lines must
 share one of their first few words, so only those are joined. Lengths and the places of the shared word
 rule out most pairs before the full sets are compared. Copies of a line are one entry in the join.
-``line_links`` returns every link. ``repeated_lines`` asks for one earlier match only, so there a line with
-thousands of variants makes no pairs; lines of fewer than ``least_words`` words always stay.
+
+``judged_lines`` counts all similar lines: each line meets the others of a word in blocks, so that thousands of variants of a line make
+few rows. ``repeated_lines`` asks for one earlier match only; lines of fewer than ``least_words`` words always stay.
 
 Rarity is judged by length, as long words are rare; any fixed order gives the same result. Null texts have no lines. Rows with the same id must be copies of
 each other. An empty table gives an empty result.
@@ -13,15 +14,21 @@ each other. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BREAK = r"[ \t\x0B\f\r]+"
+from skyforge.llm.documents import staged
+
+BLOCK = 64
 
 
 def _rarest_first(line: Column) -> Column:
     """32-bit hashes of the distinct words of a line, the longest words first."""
-    words = F.array_remove(F.split(line, WORD_BREAK), "")
+    for space in "\t\x0B\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    words = F.array_remove(F.split(line, " "), "")
     ordered = F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w) - F.length(w) * F.lit(1 << 32))))
     return F.transform(ordered, lambda x: (F.pmod(x, F.lit(1 << 32)) - F.lit(1 << 31)).cast("int"))
 
@@ -37,18 +44,31 @@ def _kinds(lines: DataFrame, least_words: int) -> DataFrame:
     return sets.groupBy("hash").agg(F.min(F.struct("at", "words")).alias("first")).select("hash", "first.at", "first.words")
 
 
-def _needed(percent: int) -> Column:
+Line = Callable[[str], Column]
+
+
+def _needed(a: Line, b: Line, percent: int) -> Column:
     """How many words two similar lines have in common."""
-    return (F.col("a.n") + F.col("b.n")) * percent / (100 + percent)
+    return (a("n") + b("n")) * percent / (100 + percent)
+
 
+def _possible(a: Line, b: Line, percent: int) -> Column:
+    """Whether two lines can have enough words in common, by their lengths, marks, and places of a shared word."""
+    needed = _needed(a, b, percent)
+    most = F.least(a("n") - a("place"), b("n") - b("place")) + F.least(a("place"), b("place"))
+    return (a("hash") != b("hash")) & (F.least(a("n"), b("n")) >= needed) & (most >= needed) & (F.bit_count(a("marks").bitwiseXOR(b("marks"))) <= a("n") + b("n") - 2 * needed)
 
-def _similar(percent: int) -> Column:
-    return (F.col("b.at") < F.col("a.at")) & (F.size(F.array_intersect("a.words", "b.words")) >= _needed(percent))
 
+def _left(name: str) -> Column:
+    return F.col(f"a.{name}")
 
-def _candidates(kinds: DataFrame, percent: int) -> tuple[DataFrame, Column]:
-    """The words that may lead from a line to a similar one, with the lines' whole sets, and the condition
-    under which two of these rows are worth comparing."""
+
+def _right(name: str) -> Column:
+    return F.col(f"b.{name}")
+
+
+def _led_lines(kinds: DataFrame, percent: int) -> DataFrame:
+    """The words that may lead from a line to a similar one, with the lines' whole sets."""
     # Each word flips one of 64 bits, so two sets differ in at least as many words as their marks in bits.
     marks = F.aggregate("words", F.lit(0).cast("bigint"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), w)))
     n = F.size("words")
@@ -56,50 +76,61 @@ def _candidates(kinds: DataFrame, percent: int) -> tuple[DataFrame, Column]:
     # One word more or less is too many for a short line: it is only similar to lines of the same words.
     leads = F.when(n * (100 - percent) >= percent, F.slice("words", F.lit(1), reach)).otherwise(F.array(F.hash("words")))
     prefix = kinds.select("hash", n.alias("n"), marks.alias("marks"), F.posexplode(leads).alias("place", "word"))
-    a, b = prefix.alias("a"), prefix.alias("b")
+    leading = prefix.alias("a").join(prefix.alias("b"), (_left("word") == _right("word")) & _possible(_left, _right, percent), "left_semi")
+    return leading.join(kinds, "hash")  # few words lead anywhere; only these take the whole sets along
+
+
+def _similar_counts(kinds: DataFrame, percent: int) -> DataFrame:
+    """(hash, n_similar, n_earlier): how many other distinct lines are similar to a line, and how many of them occur first."""
+    led = staged(_led_lines(kinds, percent), "leading-words")
+    blocks = led.groupBy("word").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    others = led.join(blocks, "word").groupBy("word", F.pmod(F.xxhash64("hash"), "blocks")).agg(
+        F.collect_list(F.struct("hash", "n", "marks", "place", "at", "words")).alias("others"))
 
-    # Enough words can be common, by the lines' lengths, marks, and places of a shared word.
-    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) + F.least("a.place", "b.place")
-    possible = (F.col("a.word") == F.col("b.word")) & (F.col("a.hash") != F.col("b.hash")) & (F.least("a.n", "b.n") >= _needed(percent)) & (most >= _needed(percent)) \
-        & (F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks"))) <= F.col("a.n") + F.col("b.n") - 2 * _needed(percent))
-    # Few words lead anywhere; only these take the whole sets along.
-    return a.join(b, possible, "left_semi").join(kinds, "hash"), possible
+    def similar(other: Column) -> Column:
+        b = lambda name: other[name]
+        common = F.array_intersect(_left("words"), b("words"))
+        # Lines that share several leading words meet at each of them; the first one counts.
+        first = (_left("n") * (100 - percent) < percent) | (F.element_at(common, 1) == _left("word"))
+        return _possible(_left, b, percent) & (F.size(common) >= _needed(_left, b, percent)) & first
 
+    found = led.alias("a").join(others.alias("b"), "word").select(_left("hash"), _left("at"), F.filter(_right("others"), similar).alias("found")).filter("size(found) > 0")
+    return found.groupBy("hash").agg(F.sum(F.size("found")).alias("n_similar"), F.sum(F.size(F.filter("found", lambda x: x["at"] < F.col("at")))).alias("n_earlier"))
 
-def line_links(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The classes of equal lines and the links between similar classes, for all lines with a word.
 
-    Rows without ``linked_id`` say that a line (id, line) belongs to the class ``class_id``. The others link
-    a class, at its first place, to one that occurs earlier, with the ``similarity`` of their sets of words."""
+def judged_lines(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every line with a word: its class of equal lines, how many other classes are similar, and whether it is ``kept``
+    because no earlier line is equal or similar. Lines count from 0 in their text."""
     lines = _lines(docs, id_column, text_column)
-    led, possible = _candidates(_kinds(lines, 1), percent)
-    common = F.array_intersect("a.words", "b.words")
-    # Lines that share several leading words meet at each of them; the first one counts.
-    first = (F.col("a.n") * (100 - percent) < percent) | (F.element_at(common, 1) == F.col("a.word"))
-    similarity = F.size(common) / (F.col("a.n") + F.col("b.n") - F.size(common))
-    links = led.alias("a").join(led.alias("b"), possible & _similar(percent) & first).select(
-        F.col("a.at.id").alias(id_column), F.col("a.at.line").alias("line"), F.col("a.hash").alias("class_id"), F.col("b.hash").alias("linked_id"), similarity.alias("similarity"))
-    members = lines.filter(F.col("words").rlike(r"[^ \t\x0B\f\r]")).select(
-        F.col("id").alias(id_column), "line", F.col("hash").alias("class_id"), F.lit(None).cast("bigint").alias("linked_id"), F.lit(None).cast("double").alias("similarity"))
-    return members.unionByName(links)
+    kinds = _kinds(lines, 1)
+    verdicts = kinds.select("hash", "at").join(_similar_counts(kinds, percent), "hash", "left")
+    kept = (F.coalesce("n_earlier", F.lit(0)) == 0) & (F.struct("id", "line") == F.col("at"))
+    return lines.select("id", "line", "hash").join(verdicts, "hash").select(
+        F.col("id").alias(id_column), "line", F.col("hash").alias("class_id"), F.coalesce("n_similar", F.lit(0)).alias("n_similar"), kept.alias("kept"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 90, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, line) of every line that an earlier one makes redundant; lines count from 0 in their text."""
+    """(id, line, first_id, length) of every line that an earlier one makes redundant. ``first_id`` is the document that holds an equal
+    line first, null if the earlier one is only similar; lines count from 0 in their text."""
     lines = _lines(docs, id_column, text_column)
     kinds = _kinds(lines, least_words)
-    led, possible = _candidates(kinds, percent)
-    near = led.alias("a").join(led.alias("b"), possible & _similar(percent), "left_semi").select("hash").distinct().withColumn("near", F.lit(True))
+    led = _led_lines(kinds, percent)
+    earlier = (_right("at") < _left("at")) & (F.size(F.array_intersect("a.words", "b.words")) >= _needed(_left, _right, percent))
+    near = led.alias("a").join(led.alias("b"), (_left("word") == _right("word")) & _possible(_left, _right, percent) & earlier, "left_semi").select("hash").distinct().withColumn("near", F.lit(True))
 
     verdicts = kinds.select("hash", "at").join(near, "hash", "left")
-    return lines.select("id", "line", "hash").join(verdicts, "hash").filter(
-        F.coalesce("near", F.lit(False)) | (F.struct("id", "line") != F.col("at"))).select(F.col("id").alias(id_column), "line")
+    equal = F.struct("id", "line") != F.col("at")
+    return lines.select("id", "line", "hash", F.length("words").alias("length")).join(verdicts, "hash").filter(F.coalesce("near", F.lit(False)) | equal).select(
+        F.col("id").alias(id_column), "line", F.when(equal, F.col("at.id")).alias("first_id"), "length")
 
 
 def redundant_lines(docs: DataFrame, percent: int = 90, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, lines) of the documents with redundant lines: their numbers in order."""
+    """(id, lines, most) of the documents with redundant lines: their numbers in order, and the other document that first held
+    the largest part of the text in equal lines, as (length, first_id)."""
     found = repeated_lines(docs, percent, least_words, id_column, text_column)
-    return found.groupBy(id_column).agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    by_source = found.groupBy(id_column, "first_id").agg(F.collect_set("line").alias("lines"), F.sum("length").alias("length"))
+    other = F.when(F.col("first_id") != F.col(id_column), F.struct("length", "first_id"))
+    return by_source.groupBy(id_column).agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"), F.max(other).alias("most"))
 
 
 def without_lines(text: Column, lines: Column) -> Column:

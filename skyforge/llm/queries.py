@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyforge.llm.documents import beside_groups, read, staged
 from skyforge.llm.lexical_search import ranked_documents
-from skyforge.llm.line_dedup import line_links
+from skyforge.llm.line_dedup import judged_lines
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import cut_documents, pack_items
 from skyforge.llm.quality_discriminant import fit_quality, score_quality
@@ -96,8 +96,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of every line with a word, and the links between classes of similar lines."""
-    return line_links(read(spark, folder, "documents"), percent=90)
+    """Every line with a word: its class, how many classes are similar, and whether it stays."""
+    return judged_lines(read(spark, folder, "documents"), percent=90)
 
 
 WEB_RECORDS_SQL = """

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyforge.llm.components import connected_components
-from skyforge.llm.line_dedup import line_links, repeated_lines
+from skyforge.llm.line_dedup import judged_lines, repeated_lines
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import best_fit, cut_documents, pack_items
 from skyforge.llm.quality_discriminant import fit_quality, score_quality
@@ -172,30 +172,34 @@ def test_redundant_lines(docs, texts, empty):
                 if any(100 * len(words & s) >= 90 * len(words | s) for s in seen):
                     want.add((k, n))
                 seen.append(words)
-    assert want and {tuple(r) for r in repeated_lines(docs).collect()} == want
+    assert want and {tuple(r)[:2] for r in repeated_lines(docs).collect()} == want
     assert repeated_lines(empty).count() == 0
 
 
-def test_line_links(docs, texts, empty):
+def test_judged_lines(spark, texts, empty):
+    """Among the lines are 300 variants of one, so that each has many similar ones."""
+    words = [f"word{i}" for i in range(30)]
+    texts = [*texts, "\n".join(" ".join([*words[:29], f"new{k}"]) for k in range(300))]
     places, sets = defaultdict(list), {}
     for k, text in enumerate(texts):
         for n, line in enumerate(text.split("\n") if text is not None else []):
             if words := {w for w in re.split(r"[ \t\x0B\f\r]+", line) if w}:
                 places[line].append((k, n))
                 sets[line] = words
-    kinds = list(sets)  # in the order of their first places
-    want = {(places[a][0], places[b][0]) for i, a in enumerate(kinds) for b in kinds[:i]
-            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])}
-    rows = line_links(docs).collect()
-    members, links = defaultdict(list), []
+    kinds, similar, earlier = list(sets), Counter(), set()  # in the order of their first places
+    for i, a in enumerate(kinds):
+        for b in kinds[:i]:
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                similar.update((a, b))
+                earlier.add(a)
+    rows = judged_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    classes = defaultdict(list)
     for r in rows:
-        if r["linked_id"] is None:
-            members[r["class_id"]].append((r["doc_id"], r["line"]))
-        else:
-            links.append((r["class_id"], r["linked_id"]))
-    assert sorted(map(sorted, members.values())) == sorted(places.values())
-    assert want and sorted((min(members[a]), min(members[b])) for a, b in links) == sorted(want)
-    assert line_links(empty).count() == 0
+        classes[r["class_id"]].append((r["doc_id"], r["line"]))
+    assert sorted(map(sorted, classes.values())) == sorted(places.values())
+    want = {at: (similar[line], line not in earlier and at == members[0]) for line, members in places.items() for at in members}
+    assert max(similar.values()) > 200 and {(r["doc_id"], r["line"]): (r["n_similar"], r["kept"]) for r in rows} == want
+    assert judged_lines(empty).count() == 0
 
 
 def test_texts_made_of_repeated_lines_lose_them(spark):
@@ -203,10 +207,10 @@ def test_texts_made_of_repeated_lines_lose_them(spark):
     line = lambda: " ".join("".join(rnd.choice("abdeiklmnorstu") for _ in range(6)) for _ in range(12))
     first = [[line() for _ in range(8)] for _ in range(4)]
     own = line()
-    texts = first + [[x[0] for x in first] + [own], [x[1] for x in first], first[0][:7] + [first[0][7] + " more"]]
+    texts = first + [[x[0] for x in first] + [own], [x[1] for x in first], first[0][:7] + [first[0][7] + " more"], first[1], first[2][:4]]
     table = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_redundant_lines(spark, table, "").collect()}
-    assert got == {**{k: "\n".join(t) for k, t in enumerate(first)}, 4: own}
+    assert got == {**{k: "\n".join(t) for k, t in enumerate(first)}, 4: own, 7: "\n".join(first[1])}  # a whole copy is left for the next stage
 
 
 def test_repeated_passages(docs, texts, empty):

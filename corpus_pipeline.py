@@ -33,15 +33,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_redundant_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts without lines that an earlier line makes redundant, however many these are.
-
-    Near copies of another document go first, as a whole: taken line by line, they would leave fragments
-    behind, and lines that they hold first would be lost elsewhere. Texts of which no word is left go too."""
-    docs = keep_one_of_each_group(spark, docs, folder)
-    number, lines = unused_name(docs, "line_id"), unused_name(docs, "lines")
-    found = redundant_lines(docs).select(F.col("doc_id").alias(number), F.col("lines").alias(lines))
-    joined = docs.join(found, F.col("doc_id") == F.col(number), "left").withColumn("text", without_lines(F.col("text"), F.col(lines)))
-    left = joined.filter(F.col(lines).isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    """Texts without lines that an earlier line makes redundant. Texts of which no word is left go too.
+
+    A text stays whole if 90 % of it, and of one earlier text, are the same lines: it is a copy of that document, which the next
+    stage removes as such. Documents without a line to remove stay as they are, null and empty texts among them."""
+    number, lines, most, source, source_length = (unused_name(docs, name) for name in ("line_id", "lines", "most", "source", "source_length"))
+    found = redundant_lines(docs).select(F.col("doc_id").alias(number), F.col("lines").alias(lines), F.col("most").alias(most))
+    sources = docs.select(F.col("doc_id").alias(source), F.length("text").alias(source_length))
+    found = found.join(sources, F.col(f"{most}.first_id") == F.col(source), "left")
+    joined = docs.join(found, F.col("doc_id") == F.col(number), "left")
+    is_copy = F.coalesce(F.col(f"{most}.length") >= 0.9 * F.greatest(F.length("text"), source_length), F.lit(False))
+    left = joined.withColumn("text", F.when(is_copy, F.col("text")).otherwise(without_lines(F.col("text"), F.col(lines)))).filter(
+        F.col(lines).isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     return _with_text(left, docs.columns, F.col("text"))
 
 

@@ -58,7 +58,7 @@ def valid_reference_points(priors: DataFrame, key: str, ra: str, dec: str) -> Da
     return priors.filter(F.col(key).isNotNull() & valid_position(ra, dec))
 
 
-def pairs_within_radius(probes: DataFrame, refs: DataFrame, radius_arcsec: float,
+def pairs_within_radius(probes: DataFrame, refs: DataFrame | SkyIndex, radius_arcsec: float,
                         probe_key: str = "objid", ref_key: str = "id_new",
                         probe_pos: tuple[str, str] = ("ra", "dec"),
                         ref_pos: tuple[str, str] = ("RA_parent", "DEC_parent")) -> DataFrame:
@@ -70,7 +70,7 @@ def pairs_within_radius(probes: DataFrame, refs: DataFrame, radius_arcsec: float
     if probe_key == ref_key:
         raise ValueError("probe and reference keys need different names")
     p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
-    r = _prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_")
+    r = refs.points if isinstance(refs, SkyIndex) else _prep(valid_reference_points(refs, ref_key, *ref_pos), ref_key, *ref_pos, "r_")
     return _pairs_prepared(p, r, radius_arcsec).select(
         F.col("p_k").alias(probe_key), F.col("r_k").alias(ref_key), SEPARATION)
 

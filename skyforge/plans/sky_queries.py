@@ -3,10 +3,12 @@ radius searches, match rates per edition, separation distributions and shared pr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyforge.operators.skyjoin import SEPARATION, crossmatch, nearest_within_radius, pairs_within_radius
+from skyforge.operators.components import connected_components
+from skyforge.operators.skyjoin import (SEPARATION, crossmatch, nearest_candidates, nearest_within_radius, pairs_within_radius,
+                                        valid_reference_points)
 from skyforge.plans import medallion as M
 from skyforge.plans import presets as P
 from skyforge.plans.spectra_queries import DEFAULT_EDITION, silver_spectra_all_editions
@@ -134,3 +136,44 @@ def crossmatch_drift(spark: SparkSession, sf_dir: str, a: str = "v4.6", b: str =
     per = xm.groupBy("id_new").agg(sa.alias("sep_a"), sb.alias("sep_b"), na.alias("n_matched_a"),
                                    nb.alias("n_matched_b"))
     return per.withColumn("drift_arcsec", F.col("sep_b") - F.col("sep_a"))
+
+
+def counterpart_candidates(spark: SparkSession, sf_dir: str, edition: str = DEFAULT_EDITION, k: int = 5) -> DataFrame:
+    """The ``k`` nearest priors of every primary spectrum however far, to settle doubtful or crowded matches."""
+    probes, priors = _radius_inputs(spark, sf_dir, edition)
+    return nearest_candidates(probes, priors, k)
+
+
+def match_reliability(spark: SparkSession, sf_dir: str, edition: str = DEFAULT_EDITION, radius_arcsec: float = 30.0) -> DataFrame:
+    """How likely each spectrum's match is one by pure chance, judged by the density of unrelated priors around it.
+
+    ``p_tolerance`` is the chance that one lies within the match tolerance (its sum is the number of chance matches to expect), ``p_match``
+    that one lies as close as the match."""
+    spectra, observations = _inputs(spark, sf_dir, edition)
+    priors = M.index_priors(observations)
+    matches = M.silver_crossmatch(spectra, priors).filter(F.col(SEPARATION).isNotNull()).select("objid", "id_new", SEPARATION, "is_matched")
+    near = pairs_within_radius(spectra.select("objid", "ra", "dec"), priors, radius_arcsec).groupBy(F.col("objid").alias("near_objid")).agg(F.count("*").alias("n"))
+    rows = matches.join(near, F.col("objid").eqNullSafe(F.col("near_objid")), "left").withColumn(
+        "n_nearby", F.coalesce("n", F.lit(0)) - F.col("is_matched").cast("long"))
+
+    def chance(distance) -> Column:
+        return 1 - F.exp(-F.col("n_nearby") * F.pow(distance / radius_arcsec, F.lit(2.0)))
+
+    return rows.select("objid", "id_new", SEPARATION, "is_matched", "n_nearby", chance(F.lit(P.MATCH_TOLERANCE_ARCSEC)).alias("p_tolerance"),
+                       F.when(F.col("is_matched"), chance(F.col(SEPARATION))).alias("p_match"))
+
+
+def duplicate_source_groups(spark: SparkSession, sf_dir: str, radius_arcsec: float = P.MATCH_TOLERANCE_ARCSEC) -> DataFrame:
+    """Sources listed under several ids: a group is everything linked by priors closer than the radius, named after its smallest id.
+
+    Ids at the same position are linked to one of them, so many such ids make few links."""
+    observations = M.type_observations(CatalogueFolder(spark, sf_dir).observations)
+    priors = valid_reference_points(M.unique_priors(observations), P.SOURCE_KEY, *P.PRIOR_POSITION)
+    placed = priors.groupBy(*P.PRIOR_POSITION).agg(F.min("id_new").alias("first"))
+    same = priors.join(placed, list(P.PRIOR_POSITION)).select(F.col("id_new").alias("a"), F.col("first").alias("b"))
+    close = pairs_within_radius(placed.withColumnRenamed("first", "a"), placed.withColumnRenamed("first", "b"), radius_arcsec, "a", "b", P.PRIOR_POSITION)
+    groups = connected_components(same.unionByName(close.select("a", "b"))).select(F.col("node").alias("id_new"), F.col("component").alias("group_id"))
+    sources = observations.groupBy("id_new").agg(F.count("*").alias("n"), F.sort_array(F.collect_set("band")).alias("bands")).join(groups, "id_new")
+    whole = sources.groupBy("group_id").agg(F.count("*").alias("n_ids"), F.sum("n").alias("n_observations"),
+                                            F.sort_array(F.array_distinct(F.flatten(F.collect_set("bands")))).alias("bands_observed"))
+    return groups.join(whole, "group_id").select("id_new", "group_id", "n_ids", "n_observations", "bands_observed")

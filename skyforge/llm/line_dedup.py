@@ -80,32 +80,40 @@ def _led_lines(kinds: DataFrame, percent: int) -> DataFrame:
     return leading.join(kinds, "hash")  # few words lead anywhere; only these take the whole sets along
 
 
+def _similar(a: Line, b: Line, percent: int) -> Column:
+    """Whether two lines are similar and meet at this word for the first time."""
+    common = F.array_intersect(a("words"), b("words"))
+    first = (a("n") * (100 - percent) < percent) | (F.element_at(common, 1) == a("word"))
+    return _possible(a, b, percent) & (F.size(common) >= _needed(a, b, percent)) & first
+
+
 def _similar_counts(kinds: DataFrame, percent: int) -> DataFrame:
-    """(hash, n_similar, n_earlier): how many other distinct lines are similar to a line, and how many of them occur first."""
+    """(hash, n_similar, n_earlier): how many other distinct lines are similar to a line, and how many of them occur first.
+
+    Lines that share a word with few others meet them one by one, others in blocks, which hold many lines in a row."""
     led = staged(_led_lines(kinds, percent), "leading-words")
-    blocks = led.groupBy("word").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    others = led.join(blocks, "word").groupBy("word", F.pmod(F.xxhash64("hash"), "blocks")).agg(
+    led = led.join(led.groupBy("word").agg(F.count("*").alias("sharing")), "word")
+    few, many = led.filter(F.col("sharing") <= BLOCK), led.filter(F.col("sharing") > BLOCK)
+    earlier = (_right("at") < _left("at")).cast("int")
+    single = few.alias("a").join(few.alias("b"), (_left("word") == _right("word")) & _similar(_left, _right, percent)).select(
+        _left("hash").alias("hash"), F.lit(1).alias("similar"), earlier.alias("earlier"))
+    blocks = many.groupBy("word", F.pmod(F.xxhash64("hash"), F.ceil(F.col("sharing") / BLOCK))).agg(
         F.collect_list(F.struct("hash", "n", "marks", "place", "at", "words")).alias("others"))
-
-    def similar(other: Column) -> Column:
-        b = lambda name: other[name]
-        common = F.array_intersect(_left("words"), b("words"))
-        # Lines that share several leading words meet at each of them; the first one counts.
-        first = (_left("n") * (100 - percent) < percent) | (F.element_at(common, 1) == _left("word"))
-        return _possible(_left, b, percent) & (F.size(common) >= _needed(_left, b, percent)) & first
-
-    found = led.alias("a").join(others.alias("b"), "word").select(_left("hash"), _left("at"), F.filter(_right("others"), similar).alias("found")).filter("size(found) > 0")
-    return found.groupBy("hash").agg(F.sum(F.size("found")).alias("n_similar"), F.sum(F.size(F.filter("found", lambda x: x["at"] < F.col("at")))).alias("n_earlier"))
+    found = F.filter(_right("others"), lambda other: _similar(_left, lambda name: other[name], percent))
+    grouped = many.alias("a").join(blocks.alias("b"), "word").select(_left("hash").alias("hash"), _left("at").alias("at"), found.alias("found")).select(
+        "hash", F.size("found").alias("similar"), F.size(F.filter("found", lambda other: other["at"] < F.col("at"))).alias("earlier"))
+    return single.unionByName(grouped).groupBy("hash").agg(F.sum("similar").alias("n_similar"), F.sum("earlier").alias("n_earlier")).filter("n_similar > 0")
 
 
 def judged_lines(docs: DataFrame, percent: int = 90, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every line with a word: its class of equal lines, how many other classes are similar, and whether it is ``kept``
     because no earlier line is equal or similar. Lines count from 0 in their text."""
     lines = _lines(docs, id_column, text_column)
-    kinds = _kinds(lines, 1)
-    verdicts = kinds.select("hash", "at").join(_similar_counts(kinds, percent), "hash", "left")
+    similar = _similar_counts(_kinds(lines, 1), percent)
+    lines = lines.filter(F.trim("words", F.lit(" \t\x0B\f\r")) != "").select("id", "line", "hash")
+    verdicts = lines.groupBy("hash").agg(F.min(F.struct("id", "line")).alias("at")).join(similar, "hash", "left")
     kept = (F.coalesce("n_earlier", F.lit(0)) == 0) & (F.struct("id", "line") == F.col("at"))
-    return lines.select("id", "line", "hash").join(verdicts, "hash").select(
+    return lines.join(verdicts, "hash").select(
         F.col("id").alias(id_column), "line", F.col("hash").alias("class_id"), F.coalesce("n_similar", F.lit(0)).alias("n_similar"), kept.alias("kept"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyforge.plans import observation_queries, sky_queries
+from skyforge.sources.catalogue import CatalogueFolder
 from tests.test_sky import sep
 
 
@@ -52,3 +53,13 @@ def test_groups_of_sources(spark, folder, priors):
         if len(ids) > 1:
             want.append((name, head, len(ids), sum(counts[k].n for k in ids), sorted({b for k in ids for b in counts[k].bands})))
     assert sorted(map(tuple, sky_queries.duplicate_source_groups(spark, folder).collect())) == sorted(want)
+
+
+def test_a_chain_of_sources_is_one_group(spark, small, tmp_path):
+    """Made-up ids across RA 0: a chain with 0.4 arcsec between neighbours, two ids at one position, and one alone."""
+    places = {"C": 359.9999, "A": 359.9999 + 0.4 / 3600, "B": (359.9999 + 0.8 / 3600) % 360, "x": 50.0, "X": 50.0, "alone": 50.1}
+    row = CatalogueFolder(spark, small).observations.limit(1).drop("id_new", "RA_parent", "DEC_parent", "band")
+    sources = spark.createDataFrame([(k, ra, 0.0, band) for k, ra in places.items() for band in (3, 7)], "id_new string, RA_parent double, DEC_parent double, band bigint")
+    row.join(sources, F.lit(True)).write.parquet(str(tmp_path / "radio_observations.parquet"))
+    got = sorted(map(tuple, sky_queries.duplicate_source_groups(spark, str(tmp_path)).collect()))
+    assert got == sorted([(k, "A", 3, 6, ["3", "7"]) for k in "ABC"] + [(k, "X", 2, 4, ["3", "7"]) for k in "xX"])

@@ -57,7 +57,7 @@ def test_groups_of_sources(spark, folder, priors):
 
 def test_a_chain_of_sources_is_one_group(spark, small, tmp_path):
     """Made-up ids across RA 0: a chain with 0.4 arcsec between neighbours, two ids at one position, and one alone."""
-    places = {"C": 359.9999, "A": 359.9999 + 0.4 / 3600, "B": (359.9999 + 0.8 / 3600) % 360, "x": 50.0, "X": 50.0, "alone": 50.1}
+    places = {"C": 359.9999, "A": (359.9999 + 0.4 / 3600) % 360, "B": (359.9999 + 0.8 / 3600) % 360, "x": 50.0, "X": 50.0, "alone": 50.1}
     row = CatalogueFolder(spark, small).observations.limit(1).drop("id_new", "RA_parent", "DEC_parent", "band")
     sources = spark.createDataFrame([(k, ra, 0.0, band) for k, ra in places.items() for band in (3, 7)], "id_new string, RA_parent double, DEC_parent double, band bigint")
     row.join(sources, F.lit(True)).write.parquet(str(tmp_path / "radio_observations.parquet"))

@@ -49,6 +49,28 @@ def angular_separation_arcsec(ra1, dec1, ra2, dec2) -> Column:
     return F.atan2(F.sqrt(num1 * num1 + num2 * num2), denom) * F.lit(ARCSEC_PER_RADIAN)
 
 
+def offset_arcsec(ra1, dec1, ra2, dec2) -> tuple[Column, Column]:
+    """How far east and north of the first position the second lies: the great-circle distance in arcsec, along its bearing there."""
+    l1, b1, l2, b2 = (F.radians(_c(c)) for c in (ra1, dec1, ra2, dec2))
+    east = F.cos(b2) * F.sin(l2 - l1)
+    north = F.cos(b1) * F.sin(b2) - F.sin(b1) * F.cos(b2) * F.cos(l2 - l1)
+    length = F.sqrt(east * east + north * north)
+    scale = F.when(length > 0, angular_separation_arcsec(ra1, dec1, ra2, dec2) / length).otherwise(0.0)
+    return east * scale, north * scale
+
+
+def moved_position(ra, dec, east_arcsec, north_arcsec) -> tuple[Column, Column]:
+    """(RA, Dec) of a position moved along the great circle that leaves it in the direction given by both shifts."""
+    b, east, north = F.radians(_c(dec)), _c(east_arcsec) / ARCSEC_PER_RADIAN, _c(north_arcsec) / ARCSEC_PER_RADIAN
+    length = F.sqrt(east * east + north * north)
+    step = F.when(length > 0, F.sin(length) / length).otherwise(1.0)
+    # Axes: towards the old position's meridian on the equator, east of it, and the pole.
+    x = F.cos(b) * F.cos(length) - F.sin(b) * north * step
+    y = east * step
+    z = F.sin(b) * F.cos(length) + F.cos(b) * north * step
+    return F.pmod(_c(ra) + F.degrees(F.atan2(y, x)), F.lit(360.0)), F.degrees(F.atan2(z, F.sqrt(x * x + y * y)))
+
+
 def chord_for_arcsec(arcsec: float) -> float:
     """Straight-line distance between two unit vectors that are ``arcsec`` apart on the sky."""
     return 2.0 * math.sin(min(arcsec / ARCSEC_PER_RADIAN, math.pi) / 2.0)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from skyforge.operators.enrich import filled_gap_counts, matched_dimension, redshifts_per_source
 from skyforge.operators.groups import top_per_key
+from skyforge.operators.ranks import exact_medians
 from skyforge.operators.reports import preview, sort_by_key
 from skyforge.operators.skyjoin import crossmatch
 from skyforge.plans import medallion as M
 from skyforge.plans import presets as P
 from skyforge.plans.spectra_queries import silver_spectra_all_editions
-from skyforge.session import new_work_root
+from skyforge.session import materialize, new_work_root
 from skyforge.sources.catalogue import CatalogueFolder
 from skyforge.sources.snapshots import SnapshotStore
 
@@ -197,3 +198,25 @@ def gold_history_diff(spark: SparkSession, sf_dir: str, a: str = PREVIOUS_EDITIO
     # Equal observations are counted before the join, which can then split a source with many of them.
     rows = observations.groupBy(*keys).agg(F.count("*").alias("n_copies")).join(changed, F.col("id_new") == F.col("source"))
     return rows.select(*keys, "file", "change", (F.col("n_copies") * F.col("n")).alias("n_rows"), "z_before", "z_after", "root_before", "root_after")
+
+
+def photoz_accuracy(spark: SparkSession, sf_dir: str, edition: str = PREVIOUS_EDITION) -> DataFrame:
+    """How well photometric redshifts agree with the new spectroscopic ones, for each whole number of redshift:
+    the median relative error, its scatter (from the median distance to that median) and the share of gross errors.
+
+    A source counts once for each spectrum and photometric value, however often it was observed."""
+    cat = CatalogueFolder(spark, sf_dir)
+    observations = M.type_observations(cat.observations)
+    matched = matched_dimension(M.silver_crossmatch(M.silver_spectra(cat.stamped_edition(edition)), observations))
+    is_number = (F.col("zsp_dja_new") > 0) & (F.col("zsp_dja_new") < float("inf"))
+    spectra = matched.filter(is_number).drop("dja_updated_version", "root").distinct()
+    photometric = observations.filter("z_phot_eazy > 0").select("id_new", "z_phot_eazy").distinct()
+    errors = photometric.join(spectra, "id_new").select(
+        F.floor("zsp_dja_new").cast("int").alias("z_from"), ((F.col("z_phot_eazy") - F.col("zsp_dja_new")) / (1 + F.col("zsp_dja_new"))).alias("dz"))
+    errors, _ = materialize(errors, "redshift_errors")
+    bias = exact_medians(errors, ["z_from"], "dz").withColumnRenamed("median", "bias")
+    bias, _ = materialize(bias, "redshift_bias")  # one row for each whole redshift
+    distances = errors.join(bias, "z_from").select("z_from", F.abs(F.col("dz") - F.col("bias")).alias("distance"))
+    scatter = exact_medians(distances, ["z_from"], "distance").select("z_from", (1.4826 * F.col("median")).alias("scatter"))
+    outliers = errors.groupBy("z_from").agg(F.avg((F.abs("dz") > 0.15).cast("double")).alias("outlier_fraction"))
+    return bias.join(scatter, "z_from").join(outliers, "z_from").select("z_from", "n", "bias", "scatter", "outlier_fraction")

@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyforge.functions.sky import moved_position, offset_arcsec, valid_position
 from skyforge.operators.components import connected_components
+from skyforge.operators.ranks import exact_medians
 from skyforge.operators.skyjoin import (SEPARATION, crossmatch, nearest_candidates, nearest_within_radius, pairs_within_radius,
                                         valid_reference_points)
 from skyforge.plans import medallion as M
@@ -177,3 +179,31 @@ def duplicate_source_groups(spark: SparkSession, sf_dir: str, radius_arcsec: flo
     whole = sources.groupBy("group_id").agg(F.count("*").alias("n_ids"), F.sum("n").alias("n_observations"),
                                             F.sort_array(F.array_distinct(F.flatten(F.collect_set("bands")))).alias("bands_observed"))
     return groups.join(whole, "group_id").select("id_new", "group_id", "n_ids", "n_observations", "bands_observed")
+
+
+def aligned_crossmatch(spectra: DataFrame, observations: DataFrame, radius_arcsec: float = 2.0, least_offsets: int = 10) -> DataFrame:
+    """Cross-match primary spectra after removing each programme's systematic offset from the source priors.
+
+    A programme (``root``, null as one) is moved by the median offset between its spectra and their nearest priors
+    within the radius; with fewer than ``least_offsets`` of them it stays where it is, and so do its matches."""
+    priors = M.index_priors(observations)
+    probes = spectra.select(F.struct("objid", "root", "ra", "dec").alias("probe"), "ra", "dec")
+    places = priors.points.select(F.struct("r_k", "r_ra", "r_dec").alias("prior"), "r_ra", "r_dec")
+    nearest = nearest_within_radius(probes, places, radius_arcsec, "probe", "prior", ref_pos=("r_ra", "r_dec"))
+    east, north = offset_arcsec("probe.ra", "probe.dec", "prior.r_ra", "prior.r_dec")
+    offsets = nearest.select(F.col("probe.root").alias("programme"), F.posexplode(F.array(east, north)).alias("axis", "offset"))
+    enough = F.col("n") >= least_offsets
+    shifts = exact_medians(offsets, ["programme", "axis"], "offset").groupBy("programme").agg(F.max("n").alias("n_offsets"), *[
+        F.max(F.when((F.col("axis") == axis) & enough, F.col("median"))).alias(name) for axis, name in enumerate(("shift_east", "shift_north"))])
+    rows = spectra.select("objid", "root", "ra", "dec").join(shifts, F.col("root").eqNullSafe(F.col("programme")), "left").fillna(
+        0, ["n_offsets", "shift_east", "shift_north"])
+    is_moved = valid_position("ra", "dec") & ((F.col("shift_east") != 0) | (F.col("shift_north") != 0))
+    ra, dec = moved_position("ra", "dec", "shift_east", "shift_north")
+    moved = rows.select("objid", "root", "n_offsets", "shift_east", "shift_north",
+                        F.when(is_moved, ra).otherwise(F.col("ra")).alias("ra"), F.when(is_moved, dec).otherwise(F.col("dec")).alias("dec"))
+    return crossmatch(moved, priors, P.MATCH_TOLERANCE_ARCSEC).drop("ra", "dec")
+
+
+def aligned_matches(spark: SparkSession, sf_dir: str, edition: str = DEFAULT_EDITION) -> DataFrame:
+    """The cross-match of an edition with every programme's systematic offset measured and removed."""
+    return aligned_crossmatch(*_inputs(spark, sf_dir, edition))

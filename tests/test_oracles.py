@@ -35,6 +35,7 @@ CASES = {
     "ranked_spectra": (EQ.ranked_spectra, EQ.RANKED_SPECTRA_SQL),
     "spectra_history": (EQ.spectra_history, EQ.SPECTRA_HISTORY_SQL),
     "late_release_report": (EQ.late_release_report, EQ.LATE_RELEASE_REPORT_SQL),
+    "release_drift": (EQ.release_drift, EQ.RELEASE_DRIFT_SQL),
     "silver_spectra": (SQ.silver_spectra_job, SQ.SILVER_SPECTRA_SQL),
     "quarantine_bad_spectra": (SQ.quarantine_bad_spectra, SQ.QUARANTINE_BAD_SPECTRA_SQL),
     "spectra_funnel": (SQ.spectra_funnel, SQ.SPECTRA_FUNNEL_SQL),

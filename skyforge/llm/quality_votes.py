@@ -2,8 +2,9 @@
 
 Every rule votes "good", "bad" or abstains. Expectation-maximisation over the counts of vote
 patterns estimates, without labels, how each rule votes on good and on bad documents; a document is
-kept when its posterior probability of being good reaches ``keep_at``. The statistics, votes and
-posteriors are column expressions; the driver sees only the pattern counts, at most 3^rules rows.
+kept when its posterior probability of being good reaches ``keep_at``. Several rules see the same kind of
+fault in different ways, so a single false alarm is outvoted while real faults are confirmed. The statistics,
+votes and posteriors are column expressions; the driver sees only the pattern counts, at most 3^rules rows.
 
 Null and empty texts have no words: all their counts are 0, and they fail the base test. An empty
 table gives an empty result. Repeated rows each get their own, equal, result. Columns other than the
@@ -17,23 +18,30 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyforge.llm.documents import staged
+
 WORD_BREAK = r"[ \t\n\x0B\f\r]+"
 WINDOW = 8  # words; the doubling in text_statistics builds exactly this length
 GOOD, BAD, ABSTAIN = "g", "b", "-"
 
-#: Rule: (measure, votes good up to, votes bad from). Without a first limit a rule only ever condemns:
-#: few symbols say little for a text, many say much against it.
+#: Rule: (measure, votes good up to, votes bad from)
 RULES = {
-    "symbols": ("n_symbols / n_words", None, 0.2),
-    "repeated_words": ("n_repeat_words / n_words", None, 0.3),
-    "repeated_lines": ("n_dup_lines / n_lines", None, 0.3),
-    "capitals": ("n_capitals / word_chars", None, 0.4),
-    "shouting": ("n_shouts / n_words", None, 0.2),
-    "digits": ("n_digits / word_chars", None, 0.3),
+    "symbols": ("n_symbols / n_words", 0.05, 0.2),
+    "odd_words": ("n_odd_words / n_words", 0.2, 0.4),
+    "repeated_words": ("n_repeat_words / n_words", 0.05, 0.2),
+    "repeated_lines": ("n_dup_lines / n_lines", 0.1, 0.3),
+    "capitals": ("n_capitals / word_chars", 0.1, 0.4),
+    "shouting": ("n_shouts / n_words", 0.05, 0.2),
+    "digits": ("n_digits / word_chars", 0.1, 0.3),
+    "long_sentences": ("n_words / n_sentences", 40.0, 100.0),
     "long_words": ("word_chars / n_words", 12.0, 20.0),
-    "short_text": ("20 / n_words", 0.4, 1.0),
 }
 
+_SPACE = r" \t\n\x0B\f\r"
+#: A word of letters, with the marks that prose puts around words.
+PLAIN_WORD = rf"(?<![^{_SPACE}])[\"'(«„“¿¡]*+[\p{{L}}\p{{M}}'’-]++[.,;:!?…)\"'»“”]*+(?![^{_SPACE}])"
+SENTENCE_END = rf"[.!?…][\"')»“”]*+(?![^{_SPACE}])"
+
 
 def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")
@@ -54,6 +62,8 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.array_remove(F.split("text", WORD_BREAK), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda x: F.regexp_like(x, F.lit(r"[^ \t\n\x0B\f\r]"))).alias("lines"),
         F.regexp_replace("text", r"[^#*$%&|<>!0-9\p{Lu}]+", "").alias("marks"),
+        F.regexp_count("text", F.lit(PLAIN_WORD)).alias("n_plain_words"),
+        (F.regexp_count("text", F.lit(SENTENCE_END)) + 1).cast("long").alias("n_sentences"),  # the last may be open
     )
     df = df.select(
         id_column,
@@ -65,6 +75,8 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
         _count(F.col("marks"), r"\p{Lu}").alias("n_capitals"),
         _count(F.col("marks"), "!").alias("n_shouts"),
         _count(F.col("marks"), "0-9").alias("n_digits"),
+        (F.size("words") - F.col("n_plain_words")).cast("long").alias("n_odd_words"),
+        "n_sentences",
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
     others = [c for c in df.columns if c != "hashes"]
@@ -85,59 +97,54 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return df.select(*others, F.coalesce(covered["n"], F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def _votes(rules: dict[str, tuple[str, float | None, float]]) -> Column:
+def _votes(rules: dict[str, tuple[str, float, float]]) -> Column:
     """One letter for each rule, in order; a measure without a base (0 / 0) abstains."""
     letters = []
     for measure, good, bad in rules.values():
         value = F.expr(f"try_divide({measure.replace(' / ', ', ')})")
-        vote = F.when(value >= bad, BAD)
-        letters.append((vote if good is None else vote.when(value <= good, GOOD)).otherwise(ABSTAIN))
+        letters.append(F.when(value >= bad, BAD).when(value <= good, GOOD).otherwise(ABSTAIN))
     return F.concat(*letters)
 
 
-def estimate_rules(patterns: dict[str, int], rounds: int = 100, smoothing: float = 0.1) -> dict[str, float]:
+def estimate_rules(patterns: dict[str, int], rounds: int = 200, trust: float = 0.7, weight: float = 0.01) -> dict[str, float]:
     """The probability that a document with each vote pattern is good.
 
-    Bad documents are bad in different ways, so there is one hidden class for good documents and one
-    for each rule's kind of fault; within a class the rules vote independently. The classes start from
-    the documents that their rule condemns. Each round estimates every rule's vote rates in every
-    class, hence how far its votes can be trusted, then the documents' classes from all votes."""
-    n_rules = len(next(iter(patterns), ""))
-    belongs = {}
-    for p in patterns:
-        faults = p.count(BAD)
-        belongs[p] = [0.0 if faults else 1.0] + [(v == BAD) / max(faults, 1) for v in p]
+    Documents are good or bad, and the rules vote independently on each kind. The estimate starts from the
+    share of good votes in a pattern. Each round estimates every rule's vote rates on both kinds, hence how far its votes
+    can be trusted, then the documents' kinds from all votes. Every rule starts as right in ``trust`` of
+    all cases, which counts as much as the share ``weight`` of all documents: this tells good from bad where faults are rare."""
+    belongs = {p: (p.count(GOOD) + 1) / (p.count(GOOD) + p.count(BAD) + 2) for p in patterns}
+    prior = weight * sum(patterns.values()) + 1
     for _ in range(rounds):
-        scores = {p: [0.0] * (n_rules + 1) for p in patterns}
-        for c in range(n_rules + 1):
-            size = sum(n * belongs[p][c] for p, n in patterns.items())
-            for k in range(n_rules):
-                cast = dict.fromkeys((GOOD, BAD, ABSTAIN), smoothing)
-                for p, n in patterns.items():
-                    cast[p[k]] += n * belongs[p][c]
+        odds = dict.fromkeys(patterns, 0.0)  # logarithm of good against bad
+        for sign, right, wrong in ((1, GOOD, BAD), (-1, BAD, GOOD)):
+            members = {p: n * (belongs[p] if sign > 0 else 1 - belongs[p]) for p, n in patterns.items()}
+            size = sum(members.values())
+            for k in range(len(next(iter(patterns), ""))):
+                cast = {right: prior * trust, wrong: prior * (1 - trust) / 2, ABSTAIN: prior * (1 - trust) / 2}
+                for p, n in members.items():
+                    cast[p[k]] += n
                 for p in patterns:
-                    scores[p][c] += math.log(cast[p[k]] / (size + 3 * smoothing))
+                    odds[p] += sign * math.log(cast[p[k]] / (size + prior))
             for p in patterns:
-                scores[p][c] += math.log(size + smoothing)
-        moved = 0.0
-        for p, score in scores.items():
-            odds = [math.exp(x - max(score)) for x in score]
-            new = [x / sum(odds) for x in odds]
-            moved = max(moved, abs(new[0] - belongs[p][0]))
-            belongs[p] = new
+                odds[p] += sign * math.log(size + 1)
+        new = {p: 1 / (1 + math.exp(-max(x, -700.0))) for p, x in odds.items()}
+        moved = max((abs(new[p] - belongs[p]) for p in patterns), default=0.0)
+        belongs = new
         if moved < 1e-6:
             break
-    return {p: b[0] for p, b in belongs.items()}
+    return belongs
 
 
 def vote_on_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    rules: dict[str, tuple[str, float | None, float]] = RULES, keep_at: float = 0.5) -> DataFrame:
-    """The statistics of each document, its votes, ``base_failed``, ``probability`` and ``kept``."""
+                    rules: dict[str, tuple[str, float, float]] = RULES, keep_at: float = 0.5) -> DataFrame:
+    """The statistics of each document, its votes, ``base_failed``, ``probability`` and ``kept``.
+
+    The rules are judged on the documents that pass the base test, as only those depend on them."""
     votes = text_statistics(docs, id_column, text_column).withColumn("votes", _votes(rules))
     votes = votes.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-    votes = votes.persist()
-    counts = {r["votes"]: r["count"] for r in votes.groupBy("votes").count().collect()}
-    good = estimate_rules(counts)
+    votes = staged(votes, "quality-votes")
+    good = estimate_rules({r["votes"]: r["n"] for r in votes.groupBy("votes").agg(F.count_if(~F.col("base_failed")).alias("n")).collect()})
     table = docs.sparkSession.createDataFrame(list(good.items()), "votes string, probability double")
     # At most 3^rules short rows, whatever the number of documents.
     return votes.join(F.broadcast(table), "votes", "left").withColumn(

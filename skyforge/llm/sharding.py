@@ -3,8 +3,9 @@
 Documents with equal texts are linked. Every document starts in a shard given by its id. The largest groups
 choose first, each the fullest shard that takes it whole. In each round the other groups move to the shard
 where most of their members already are, among those with room, as many as fit. Groups that are left after
-the rounds go to any shard with room, largest first. Only groups larger than a shard are split, before they
-start. Last, unlinked documents fill the shards that are short. Shards differ by at most one row.
+the rounds go to any shard with room, largest first. Groups larger than a shard are split before they start, and
+groups that no shard has room for any more are split last, into as few parts as the free room allows.
+Unlinked documents fill the shards that are short. Shards differ by at most one row.
 
 Null texts count as empty, and so are linked with each other. Repeated rows take a place each. An empty
 table gives an empty result. The driver sees one row for each shard and size of group, and
@@ -36,9 +37,25 @@ def _ranked(rows: DataFrame, key: list[str], order: str, pieces: int) -> DataFra
     return ranked.withColumn("rank", F.col("before") + F.col("within")).drop("part", "before", "within")
 
 
-def find_homes(members: DataFrame, room: dict[int, int], pieces: int, rounds: int = 5) -> DataFrame:
-    """(group, home) for the groups of ``members`` (columns ``group``, ``label``) that fit a shard as a whole;
-    ``label`` is the shard in which a member starts, ``room`` the rows that each shard takes."""
+def fewest_parts(groups: dict[int, int], room: dict[int, int]) -> list[tuple[int, int, int, int]]:
+    """(group, first row, end, shard) for each part of groups of the given sizes: as many rows as fit go to the emptiest
+    shard, the rest to the fullest that takes it whole. ``room`` is used up; it must suffice for all groups."""
+    parts = []
+    for group, size in sorted(groups.items(), key=lambda g: (-g[1], g[0])):
+        start = 0
+        while start < size:
+            fitting = [s for s in room if room[s] >= size - start]
+            shard = min(fitting, key=room.get) if fitting else max(room, key=room.get)
+            end = min(size, start + room[shard])
+            parts.append((group, start, end, shard))
+            room[shard] -= end - start
+            start = end
+    return parts
+
+
+def find_homes(members: DataFrame, room: dict[int, int], pieces: int, rounds: int = 5) -> tuple[DataFrame, list[tuple[int, int, int, int]]]:
+    """(group, home) for the groups of ``members`` (columns ``group``, ``label``) that a shard takes as a whole, and
+    the parts of the others; ``label`` is the shard in which a member starts, ``room`` the rows that each shard takes."""
     spark, room = members.sparkSession, dict(room)
     votes = members.groupBy("group", "label").agg(F.count("*").alias("votes"))
     total = members.groupBy("group").agg(F.count("*").alias("n"))
@@ -50,6 +67,7 @@ def find_homes(members: DataFrame, room: dict[int, int], pieces: int, rounds: in
             home = min(fitting, key=lambda s: room[s])
             room[home] -= r["n"]
             first.append((r["group"], home))
+    sizes = votes.select("group", "n").distinct()
     homes, votes = [spark.createDataFrame(first, "group long, home int")], votes.filter(~is_large)
     for turn in range(rounds + 1):
         free = votes
@@ -73,7 +91,10 @@ def find_homes(members: DataFrame, room: dict[int, int], pieces: int, rounds: in
             places = _table(spark, taken, "wish int, n long, start long, end long, home int")
             ranked = _ranked(wished, ["wish", "n"], "group", pieces).join(places, ["wish", "n"])
             homes.append(staged(ranked.filter("rank >= start and rank < end").select("group", "home"), "shard-homes"))
-    return reduce(DataFrame.unionByName, homes)
+    homes = reduce(DataFrame.unionByName, homes)
+    # Each group that is left is larger than any free room, and all of them fit the free room together: they are fewer than the shards.
+    left = sizes.join(homes, "group", "left_anti").collect()
+    return homes, fewest_parts({r["group"]: r["n"] for r in left}, room)
 
 
 def even_shards(docs: DataFrame, n_shards: int, id_column: str = "doc_id", text_column: str = "text",
@@ -94,8 +115,16 @@ def even_shards(docs: DataFrame, n_shards: int, id_column: str = "doc_id", text_
     split = _ranked(linked.filter(too_large), ["group"], "id", pieces)
     split = split.withColumn("group", F.xxhash64("group", F.floor(F.col("rank") / max(1, n // n_shards)))).drop("rank")
     linked = staged(linked.filter(~too_large).unionByName(split).drop("copies", "text_hash"), "shard-groups")
-    homes = find_homes(linked.filter("group is not null").select("group", "label"), target, pieces)
-    placed = linked.join(homes, "group", "left").select(
+    homes, parts = find_homes(linked.filter("group is not null").select("group", "label"), target, pieces)
+    if parts:
+        cut = [group for group, *_ in parts]
+        is_cut = F.coalesce(F.col("group").isin(cut), F.lit(False))
+        ranges = _table(spark, parts, "group long, start long, end long, home int")
+        rows = _ranked(linked.filter(is_cut), ["group"], "id", pieces).join(ranges, "group").filter("rank >= start and rank < end")
+        placed = linked.filter(~is_cut).join(homes, "group", "left").unionByName(rows.drop("rank", "start", "end"))
+    else:
+        placed = linked.join(homes, "group", "left")
+    placed = placed.select(
         "id", "size", "text_crc32", F.coalesce("home", "label").alias("label"), F.col("home").isNull().alias("loose"), F.coalesce("group", F.xxhash64("id")).alias("place"))
 
     # Number the rows of each shard, groups with a home first, in pieces that fit a task.

@@ -62,7 +62,6 @@ class WordEncoder:
 
     def __init__(self, path: str, most_kept: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             vocabulary = json.load(f)["model"]["vocab"]
         byte_of, ranks = _byte_of_character(), {}

@@ -81,6 +81,18 @@ def test_votes_condemn_junk_only(spark, empty):
     assert vote_on_quality(empty).count() == 0
 
 
+def test_one_false_alarm_is_outvoted(spark):
+    """A sound table full of numbers, and one that repeats its lines, stay; texts with several faults go, however few they are."""
+    prose = [" ".join(["Plain words make up this text."] + [f"Sentence {chr(97 + k % 26)}{chr(97 + j)} says more, and then it ends." for j in range(6)]) for k in range(300)]
+    table = " ".join(f"The year {1000 + j * 7} had 123456789 of them." for j in range(12))
+    lines = "\n".join(["Back to the start."] * 3 + [f"A line of its own {chr(97 + j)}." for j in range(6)])
+    junk = [" ".join(f"w{k}x{j}###" for j in range(40)) for k in range(3)] + [" ".join(f"cell{chr(97 + j)} | $$" for j in range(25))]
+    rows = spark.createDataFrame([*enumerate([*prose, table, lines, *junk])], "doc_id int, text string")
+    got = {r["doc_id"]: r for r in vote_on_quality(rows).collect()}
+    assert "b" in got[300]["votes"] and "b" in got[301]["votes"]
+    assert {k for k, r in got.items() if not r["kept"]} == {302, 303, 304, 305}
+
+
 def _area(rows, label):
     order = sorted(rows, key=lambda r: r["score"])
     ranks = [i for i, r in enumerate(order, 1) if r[label] == 1]
@@ -124,10 +136,20 @@ def test_only_groups_larger_than_a_shard_are_split(spark):
     assert set(Counter(r["shard"] for r in rows).values()) == {60}
 
 
+def test_groups_without_room_are_cut_into_few_parts(spark):
+    """Each of 12 shards of 85 rows takes one group of 51 copies; the other 8 groups must share what is left."""
+    texts = [f"copy {k // 51}" for k in range(1020)]
+    rows = even_shards(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), 12).collect()
+    homes = defaultdict(set)
+    for r in rows:
+        homes[texts[r["doc_id"]]].add(r["shard"])
+    assert sum(len(h) == 1 for h in homes.values()) == 12 and max(map(len, homes.values())) == 2
+    assert set(Counter(r["shard"] for r in rows).values()) == {85}
+
+
 def test_packing(docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = pack_items(cut_documents(docs, path, capacity=512, with_ids=True), capacity=512).collect()
     ids, places = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
@@ -145,7 +167,7 @@ def test_packing(docs, texts, empty):
 
 def test_packed_sequences_hold_the_token_ids(spark):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = ["one two three", "one two three", None, "word " * 9000]
+    texts = ["one two three", "one two three", None, "word " * 9000, "the end<|endoftext|>of <|startoftext|> one"]
     table = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id bigint, text string")
     rows = corpus_pipeline.pack_sequences(spark, table, "").collect()
     ids = defaultdict(list)

@@ -28,6 +28,7 @@ from skyforge.operators.schema import enforce_schema
 from skyforge.operators.skyjoin import SkyIndex, build_sky_index, crossmatch
 from skyforge.operators.watermarks import advance_watermark, resolve_release, seed_watermarks
 from skyforge.plans import presets as P
+from skyforge.plans.withdrawals import finish_withdrawals, without_withdrawn
 from skyforge.sources.files import read_csv, read_release_path, release_files
 from skyforge.sources.snapshots import SnapshotStore
 
@@ -147,7 +148,7 @@ def land_bronze(store: SnapshotStore, inputs: CatalogueInputs, now: dt.datetime,
     """Land the observations unchanged, and the feed's next release when it is due; then
     advance the watermark (only after the spectra snapshot is committed)."""
     state = current_state(store, inputs, now)
-    resolved = resolve_release(state, inputs.manifest)
+    resolved = resolve_release(state, without_withdrawn(store, inputs.manifest))
     row = resolved.filter(F.col("source_name") == inputs.feed).first()
     report = RunReport(None, row["current_version"] if row else None, row["next_version"] if row else None)
     report.snapshots[P.BRONZE_OBSERVATIONS] = store.write(inputs.observations, P.BRONZE_OBSERVATIONS)
@@ -266,6 +267,7 @@ def run_reports(store: SnapshotStore) -> DataFrame:
 
 
 def _refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.datetime, threshold: float, hook, counts: dict) -> RunReport:
+    finish_withdrawals(store)
     bronze_id = store.latest_snapshot_id(P.BRONZE_SPECTRA)
     pending = bronze_id is not None and store.lineage(P.GOLD).get(P.BRONZE_SPECTRA) != bronze_id
     if pending and store.lineage(P.WATERMARKS).get(P.BRONZE_SPECTRA) == bronze_id:
@@ -275,7 +277,7 @@ def _refresh(store: SnapshotStore, inputs: CatalogueInputs, now: dt.datetime, th
         report.snapshots[P.BRONZE_OBSERVATIONS] = store.write(inputs.observations, P.BRONZE_OBSERVATIONS)
         _stage(hook, "bronze_observations")
         state = current_state(store, inputs, now)
-        checked = advance_watermark(state, resolve_release(state, inputs.manifest), [], now)
+        checked = advance_watermark(state, resolve_release(state, without_withdrawn(store, inputs.manifest)), [], now)
         report.snapshots[P.WATERMARKS] = store.write(checked, P.WATERMARKS, {P.BRONZE_SPECTRA: bronze_id})
         _stage(hook, "watermark")
     else:

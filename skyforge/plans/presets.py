@@ -42,3 +42,4 @@ CROSSMATCH = "silver.crossmatch"
 GOLD = "gold.observations_specz"
 QUARANTINE = "silver.spectra_quarantine"
 RUN_REPORTS = "control.run_reports"
+WITHDRAWN = "control.withdrawn_editions"

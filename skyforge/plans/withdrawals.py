@@ -43,7 +43,7 @@ def withdraw_edition(store: SnapshotStore, version: str, feed: str = P.SPECTRA_F
     if known.get((feed, version)):
         return False
     loads = [r["snapshot_id"] for r in store.history(P.BRONZE_SPECTRA).collect() if json.loads(r["lineage"]).get("release") == version]
-    if not loads or loads[0] == 0:
+    if not loads or _latest_before(store, P.WATERMARKS, loads[0]) is None:
         raise ValueError(f"{feed} {version} " + ("was the first edition: there is none to restore" if loads else "was never loaded"))
     if (feed, version) not in known:
         _record(store, feed, version, False)
@@ -59,18 +59,20 @@ def finish_withdrawals(store: SnapshotStore) -> None:
             withdraw_edition(store, r["version"], r["source_name"])
 
 
+def _latest_before(store: SnapshotStore, table: str, loaded: int) -> int | None:
+    """The table's last snapshot built from an earlier bronze snapshot than ``loaded``."""
+    built_from = {r["snapshot_id"]: json.loads(r["lineage"]).get(P.BRONZE_SPECTRA) for r in store.history(table).collect()}
+    return max((i for i, bronze in built_from.items() if bronze is not None and bronze < loaded), default=None)
+
+
 def _restore(store: SnapshotStore, loaded: int, feed: str) -> None:
     """Bring back what the tables held before bronze snapshot ``loaded``."""
-    def before(table: str) -> int | None:
-        built_from = {r["snapshot_id"]: json.loads(r["lineage"]).get(P.BRONZE_SPECTRA) for r in store.history(table).collect()}
-        return max((i for i, bronze in built_from.items() if bronze is not None and bronze < loaded), default=None)
-
     release = next(json.loads(r["lineage"]) for r in store.history(P.BRONZE_SPECTRA).collect() if r["snapshot_id"] == loaded - 1)
     bronze = {P.BRONZE_SPECTRA: store.write(store.read(P.BRONZE_SPECTRA, loaded - 1), P.BRONZE_SPECTRA, release)}
     for table in (P.SILVER_SPECTRA, P.CROSSMATCH, P.GOLD):
         if store.exists(table):
-            earlier = before(table)  # none if no run got that far: the table was empty then
+            earlier = _latest_before(store, table, loaded)  # none if no run got that far: the table was empty then
             store.write(store.read(table).limit(0) if earlier is None else store.read(table, earlier), table, bronze)
     is_feed = F.col("source_name") == feed
     others = store.read(P.WATERMARKS).filter(~is_feed)
-    store.write(others.unionByName(store.read(P.WATERMARKS, before(P.WATERMARKS)).filter(is_feed)), P.WATERMARKS, bronze)
+    store.write(others.unionByName(store.read(P.WATERMARKS, _latest_before(store, P.WATERMARKS, loaded)).filter(is_feed)), P.WATERMARKS, bronze)

@@ -75,10 +75,12 @@ def pairs_within_radius(probes: DataFrame, refs: DataFrame | SkyIndex, radius_ar
         F.col("p_k").alias(probe_key), F.col("r_k").alias(ref_key), SEPARATION)
 
 
-def _pairs_prepared(p: DataFrame, r: DataFrame, radius_arcsec: float) -> DataFrame:
-    """Pairs closer than the radius, between prepared probes (p_*) and references (r_*)."""
+def _pairs_prepared(p: DataFrame, r: DataFrame, radius_arcsec: float, side_radii: float = 2.0) -> DataFrame:
+    """Pairs closer than the radius, between prepared probes (p_*) and references (r_*).
+
+    With cells of 2 radii a reference point has 8 copies; with 4, 3.4 on average, but 2.25 times as many pairs are compared."""
     c = chord_for_arcsec(radius_arcsec) * (1.0 + 1e-6) + 1e-15
-    side = 2.0 * c
+    side = side_radii * c
     p = p.withColumns({f"c{a}": F.floor(F.col(f"p_{a}") / side) for a in "xyz"})
     for a in "xyz":
         v = F.col(f"r_{a}")
@@ -193,21 +195,24 @@ def build_sky_index(refs: DataFrame, key: str = "id_new", pos: tuple[str, str] =
 def _compared_pairs(probes: DataFrame, index: SkyIndex, k: int = 1) -> DataFrame:
     """Pairs (p_k, r_k, separation) of prepared probes and reference points, the ``k`` nearest of each probe among them.
 
-    Each round joins on the parent cell; adaptive execution picks the kind of join from the sizes it
-    meets and splits hot cells."""
+    Each round joins on the parent cell twice: first to find how near the best cells are, then to keep those within that bound. So the
+    many cells met in a crowded field are dropped where they are met, and only the few that remain are shuffled. Adaptive execution
+    picks the kind of join from the sizes it meets."""
     cols = ["p_k", "p_ra", "p_dec", "p_x", "p_y", "p_z"]
     cand = probes.select(*cols, _root_key(_cell_index(F.col("p_x"), index.levels[-1])).alias("cell"))
     w = Window.partitionBy("p_k")
     near, far = _cell_bounds(k)
     for level in index.levels:
-        s = index.cells.filter(F.col("level") == level).drop("level").withColumnRenamed("cell", "child")
-        j = cand.join(s, cand["cell"] == s["parent"]).select(*cols, F.col("child").alias("cell"), near.alias("near"), far.alias("far"), "n")
+        s = index.cells.filter(F.col("level") == level).drop("level").withColumnsRenamed({"cell": "child", "parent": "cell"})
+        met = cand.join(s, "cell").select(*cols, "cell", far.alias("far"), "n")
         if k == 1:
-            bound = F.min("far").over(w)
-        else:
-            j = j.withColumn("within", F.sum("n").over(w.orderBy("far")))
+            bounded = met.groupBy(*cols, "cell").agg(F.min("far").alias("far")).withColumn("bound", F.min("far").over(w))
+        else:  # the best k cells of each parent are enough to count k points
+            best = met.withColumn("place", F.row_number().over(Window.partitionBy("p_k", "cell").orderBy("far"))).filter(F.col("place") <= k)
+            best = best.withColumn("within", F.sum("n").over(w.orderBy("far")))
             bound = F.coalesce(F.min(F.when(F.col("within") >= k, F.col("far"))).over(w), F.lit(math.inf))
-        cand = j.withColumn("bound", bound).filter(F.col("near") <= F.col("bound") + _EPS).select(*cols, "cell")
+            bounded = best.withColumn("bound", bound).filter(F.col("place") == 1)
+        cand = bounded.select(*cols, "cell", "bound").join(s, "cell").filter(near <= F.col("bound") + _EPS).select(*cols, F.col("child").alias("cell"))
     finest = index.levels[-1]
     points = index.points.select(
         _cell_key(_cell_index(F.col("r_x"), finest), _cell_index(F.col("r_y"), finest),
@@ -233,7 +238,7 @@ def nearest_sky_join(probes: DataFrame, refs: DataFrame | SkyIndex, probe_key: s
     # their upstream work from running again.
     probes, _ = materialize(probes, "sky_probes")
     p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
-    near = _nearest_of_pairs(_pairs_prepared(p, index.points, first_radius_arcsec), "p_k", "r_k")
+    near, _ = materialize(_nearest_of_pairs(_pairs_prepared(p, index.points, first_radius_arcsec, 4.0), "p_k", "r_k"), "sky_near")
     leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
     found = near.unionByName(_nearest_of_pairs(_compared_pairs(leftover, index), "p_k", "r_k"))
     out = probes.join(found, F.col(probe_key).eqNullSafe(F.col("p_k")), "left")

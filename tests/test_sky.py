@@ -156,3 +156,13 @@ def test_one_index_serves_several_searches(spark):
     for part in (probes[:40], probes[40:]):
         P = spark.createDataFrame(part, PROBES)
         assert sorted(crossmatch(P, index).collect()) == sorted(crossmatch(P, spark.createDataFrame(refs, PRIORS)).collect())
+
+
+def test_cells_met_in_a_crowd_are_reduced_before_they_are_shuffled(spark):
+    """The bound of a probe is found from one row per parent cell, not from all the cells in it."""
+    refs, probes = _random_sky(9, 20, 20)
+    index = build_sky_index(spark.createDataFrame(refs, PRIORS))
+    pairs = _compared_pairs(_prep(spark.createDataFrame(probes, PROBES), "objid", "ra", "dec", "p_"), index)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Window [" in line]
+    assert len(below) == len(index.levels) and all("Aggregate" in line for line in below)

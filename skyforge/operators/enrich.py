@@ -16,6 +16,7 @@ from skyforge.operators.groups import top_per_key
 
 DIMENSION_COLUMNS = ["zsp_dja_new", "dja_updated_version", "root"]
 _SPEC_FILE = "__spectrum_file"
+MOST_MARKS = 1 << 23
 
 
 def matched_dimension(crossmatch: DataFrame, keep_separation: bool = False) -> DataFrame:
@@ -48,6 +49,17 @@ def enrich_left(fact: DataFrame, dim: DataFrame, key: str = "id_new") -> DataFra
     return joined.drop("__dim_key")
 
 
+def enrich_stored(fact: DataFrame, dim: DataFrame, key: str = "id_new") -> DataFrame:
+    """``enrich_left`` for a fact table that is stored, so that it is cheap to read twice: only rows whose key may have a match are
+    joined, and the others, mostly the greater part by far, are never shuffled.
+
+    The keys are told apart by a broadcast set of at most ``MOST_MARKS`` hashes; a key that shares its hash with a matched one is joined in vain."""
+    mark = F.pmod(F.xxhash64(key), F.lit(MOST_MARKS))
+    marks = F.broadcast(dim.select(mark.alias("__mark")).distinct())
+    maybe, without = (fact.join(marks, mark == F.col("__mark"), how) for how in ("left_semi", "left_anti"))
+    return enrich_left(maybe, dim, key).unionByName(without, allowMissingColumns=True)
+
+
 def merge_provenance(joined: DataFrame, obs_file: str = "file") -> DataFrame:
     """The gold projection: observation columns (without ``file``), then the new redshift, the best
     available one, the filled-gap flag, the edition and root of the spectrum, and ``file`` = the
@@ -99,16 +111,17 @@ def gap_keys(gold: DataFrame, key: str = "id_new") -> DataFrame:
 
 
 def build_gold(observations: DataFrame, crossmatch: DataFrame, previous_keys: DataFrame | None = None,
-               one_per_source: bool = False) -> DataFrame:
-    """Gold: silver observations enriched with matched spectra and change flags."""
+               one_per_source: bool = False, stored: bool = False) -> DataFrame:
+    """Gold: silver observations enriched with matched spectra and change flags. ``stored`` observations are read twice rather than shuffled."""
+    enrich = enrich_stored if stored else enrich_left
     dim = matched_dimension(crossmatch, keep_separation=one_per_source)
     if one_per_source:
         dim = closest_per_key(dim)
     if previous_keys is None:
-        return merge_provenance(enrich_left(observations, dim)).withColumn("is_newly_added_specz", F.col("has_jwst_filled_gap"))
+        return merge_provenance(enrich(observations, dim)).withColumn("is_newly_added_specz", F.col("has_jwst_filled_gap"))
     # A filled gap needs a matched spectrum, so marking the small dimension is enough, and the
     # observations are joined only once: adaptive execution can then split a hot source.
     marks = previous_keys.select(F.col("id_new").alias("__prev")).distinct().withColumn("__seen", F.lit(True))
     dim = dim.join(marks, F.col("id_new") == F.col("__prev"), "left").drop("__prev")
-    gold = merge_provenance(enrich_left(observations, dim))
+    gold = merge_provenance(enrich(observations, dim))
     return gold.withColumn("is_newly_added_specz", F.col("has_jwst_filled_gap") & F.col("__seen").isNull()).drop("__seen")

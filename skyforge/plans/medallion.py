@@ -92,8 +92,8 @@ def silver_crossmatch(spectra: DataFrame, priors: DataFrame | SkyIndex, toleranc
 
 
 def gold(silver_obs: DataFrame, xmatch: DataFrame, previous_keys: DataFrame | None = None,
-         one_per_source: bool = False) -> DataFrame:
-    return build_gold(silver_obs, xmatch, previous_keys, one_per_source)
+         one_per_source: bool = False, stored: bool = False) -> DataFrame:
+    return build_gold(silver_obs, xmatch, previous_keys, one_per_source, stored)
 
 
 # ---------------------------------------------------------------- the scheduled refresh
@@ -228,7 +228,7 @@ def run_gold(store: SnapshotStore, one_per_source: bool = False, hook=None) -> d
     """Write gold, compared with the latest earlier gold snapshot (resolved before the new write); report how many
     sources (null as one) are newly added, had a valid redshift, and have one now."""
     prev = previous_gap_keys(store)
-    g = gold(store.read(P.SILVER_OBSERVATIONS), store.read(P.CROSSMATCH), prev, one_per_source)
+    g = gold(store.read(P.SILVER_OBSERVATIONS), store.read(P.CROSSMATCH), prev, one_per_source, stored=True)
     sid = store.write(g, P.GOLD, store.lineage(P.CROSSMATCH))
     _stage(hook, "gold")
     return {"snapshot_id": sid, "first_run": prev is None, **source_coverage(store.read(P.GOLD)).first().asDict()}

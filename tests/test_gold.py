@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from skyforge.operators.enrich import filled_gap_counts, gap_keys, matched_dimension
+from skyforge.operators.enrich import enrich_left, enrich_stored, filled_gap_counts, gap_keys, matched_dimension
 from skyforge.plans import gold_queries as G
 from skyforge.plans import medallion as M
 from skyforge.sources.catalogue import CatalogueFolder
@@ -119,3 +119,18 @@ def test_split_source_keys(spark, folder):
             missed = sum(n for k, n in own.items() if k not in matched) if own.keys() & matched else 0
             want.append((key, sorted(own), sum(own.values()), missed))
     assert _bag(G.split_source_keys(spark, folder).collect()) == _bag(want)
+
+
+def test_stored_observations_without_a_match_are_not_shuffled(spark):
+    """Null keys, a source with two spectra, and sources with none; joins by shuffle."""
+    fact = spark.createDataFrame([(None, 0), *[(f"S{i % 7}", i) for i in range(1, 30)]], "id_new string, n int")
+    dim = spark.createDataFrame([("S1", 0.5), ("S1", 1.5), ("S4", 2.5), ("S9", 3.5)], "id_new string, zsp_dja_new double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = enrich_stored(fact, dim)
+        assert sorted(map(str, got.collect())) == sorted(map(str, enrich_left(fact, dim).collect()))
+        plan = got._jdf.queryExecution().sparkPlan().toString()
+        assert "LeftSemi, BuildRight" in plan and "LeftAnti, BuildRight" in plan and plan.count("SortMergeJoin") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

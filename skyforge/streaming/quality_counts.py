@@ -28,9 +28,10 @@ def quality_counts(flagged: DataFrame, key: str = "band") -> DataFrame:
 
 
 def observation_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
-                       files_per_batch: int = 1) -> DataFrame:
+                       bytes_per_batch: int = 8 << 30) -> DataFrame:
+    """Files in batches by size: each batch updates the state and commits the counts anew, so many small files share one."""
     return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option("maxBytesPerTrigger", bytes_per_batch).parquet(folder))
 
 
 def run_quality_counts(spark: SparkSession, stream: DataFrame, store: SnapshotStore, checkpoint_dir: str,

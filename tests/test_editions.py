@@ -11,6 +11,9 @@ from skyforge.plans import observation_queries as OQ
 from skyforge.plans import sky_queries as KQ
 from skyforge.plans import spectra_queries as SQ
 from skyforge.plans import stream_queries as TQ
+from skyforge.sources.catalogue import CatalogueFolder
+from skyforge.sources.snapshots import SnapshotStore
+from skyforge.streaming.quality_counts import COUNTS_TABLE, observation_stream, run_quality_counts
 
 
 def _copy(spark, small, folder, **changed):
@@ -49,3 +52,12 @@ def test_previous_keys_are_marked_before_the_one_join_of_the_observations(spark)
         "*", "'v4.6' AS catalogue_version", "'r' AS root", "'f' AS file")
     gold = build_gold(seen, matches, spark.createDataFrame([("a",)], "id_new string"))
     assert {r["id_new"]: r["is_newly_added_specz"] for r in gold.collect()} == {"a": False, "b": True, "c": False, None: False}
+
+
+def test_small_files_share_a_batch_of_the_quality_counts(spark, small, tmp_path):
+    rows = CatalogueFolder(spark, small).observations
+    rows.repartition(5).write.parquet(str(tmp_path / "rows"))
+    store = SnapshotStore(spark, str(tmp_path / "tables"))
+    run_quality_counts(spark, observation_stream(spark, str(tmp_path / "rows"), rows.schema), store, str(tmp_path / "checkpoint"))
+    assert store.history(COUNTS_TABLE).count() == 1
+    assert sorted(store.read(COUNTS_TABLE).collect(), key=str) == sorted(OQ.qc_failures_by_band(spark, small).collect(), key=str)

@@ -3,7 +3,7 @@
 Each write goes to a new folder under the root, on storage that the whole cluster shares. Once it has succeeded, a row is
 appended to the ``history`` table: table_name, snapshot_id, written_at, row_count, location and lineage. Readers find
 tables through that list, so they never see a write that failed or still runs, earlier snapshots stay readable, and
-each keeps its own schema. One writer at a time is assumed, as for a scheduled job.
+each keeps its own schema. One writer at a time is assumed, as for a scheduled job. Tables are compressed with Zstandard.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ class SnapshotStore:
         in the same pass over the data; returns (snapshot id, metric values). ``rows`` is always among them."""
         location = f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}"
         counted = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(counted, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in metrics.items()]).write.parquet(location)
+        df.observe(counted, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in metrics.items()]).write.parquet(location, compression="zstd")
         values = dict(counted.get)
         latest, now = self._latest(table), dt.datetime.now(dt.timezone.utc)
         snapshot_id = latest["snapshot_id"] + 1 if latest else 0

@@ -88,3 +88,8 @@ def test_diffs(spark):
     pb = spark.createDataFrame([(1.0, "x", 2.0), (None, "n", None), (5.0, "y", 1.0)], "objid double, file string, zgrade double")
     got = {r.objid: (r.file_a, r.file_b, r.zgrade_a, r.zgrade_b) for r in pair_changes(pa, pb, "objid", ["file", "zgrade"]).collect()}
     assert got == {1.0: ("x", "x", 1.0, 2.0), 5.0: (None, "y", None, 1.0)}
+
+
+def test_tables_are_compressed_with_zstandard(spark, store):
+    store.write(spark.range(1, numPartitions=1), "t")
+    assert all(f.endswith(".zstd.parquet") for f in store.read("t").inputFiles())

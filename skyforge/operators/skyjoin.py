@@ -5,11 +5,12 @@ Positions become unit vectors (x, y, z), so RA wrap-around and the poles need no
 and the straight-line (chord) distance between unit vectors orders pairs exactly as the angle does.
 
 * **Within a radius** (fixed-radius cell search): cubic cells of side ``2c``, where ``c`` is the
-  chord of the radius. Each probe lies in one cell; each reference point is replicated into the
-  cells its +/-``c`` box touches (at most 8). An equi-join on the three cell indices then yields
+  chord of the radius. Each reference point lies in one cell; each probe, mostly the fewer, is replicated
+  into the cells its +/-``c`` box touches (at most 8). An equi-join on the three cell indices then yields
   every pair closer than ``c`` exactly once.
-* **Unbounded** (branch and bound over nested grids): probes without a reference point inside a
-  first radius descend a hierarchy of cells that summarise the reference points by bounding
+* **Unbounded** (growing radii, then branch and bound over nested grids): each of ``SEARCH_RADII`` is searched for the probes that
+  the one before left without enough reference points. Probes that are left after the last
+  descend a hierarchy of cells that summarise the reference points by bounding
   box, the cap of the sky around it, and one member point. At each level the angle to the closest member point bounds the
   probe's nearest neighbour from above, and every cell that lies wholly beyond that bound is dropped. Surviving
   cells are equi-joined to their children, and at the finest level to the points themselves.
@@ -17,7 +18,7 @@ and the straight-line (chord) distance between unit vectors orders pairs exactly
   distances hardly differ on the far side of the sky. The ``k`` nearest are found alike, with the angle within
   which so many points lie for certain as the bound.
 
-``build_sky_index`` writes reference points and cells once, for searches with any number of probe tables.
+``build_sky_index`` writes reference points once, for searches with any number of probe tables; their cells are written when first needed.
 
 Separations are reported as great-circle angles in arcsec (Vincenty formula). Ties between
 equidistant reference points go to the smallest reference key.
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,9 @@ SEPARATION = "separation_arcsec"
 # Three or four levels per step (a cell has at most 4096 children, a few hundred on the sphere);
 # fewer, wider steps mean fewer stages. Level 17 cells are about 3 arcsec wide.
 SEARCH_LEVELS = [4, 8, 11, 14, 17]
+# Radii in arcsec of the searches before that. A probe only comes to a radius if few points lie within a quarter of it, so the pairs
+# compared per probe don't grow with the crowding of a field.
+SEARCH_RADII = [2.0, 8.0, 32.0]
 # Slack on pruning comparisons, in radians (about 2e-7 arcsec); keeps exact ties.
 _EPS = 1e-12
 
@@ -78,14 +83,14 @@ def pairs_within_radius(probes: DataFrame, refs: DataFrame | SkyIndex, radius_ar
 def _pairs_prepared(p: DataFrame, r: DataFrame, radius_arcsec: float, side_radii: float = 2.0) -> DataFrame:
     """Pairs closer than the radius, between prepared probes (p_*) and references (r_*).
 
-    With cells of 2 radii a reference point has 8 copies; with 4, 3.4 on average, but 2.25 times as many pairs are compared."""
+    With cells of 2 radii a probe has 8 copies; with 4, 3.4 on average, but 2.25 times as many pairs are compared."""
     c = chord_for_arcsec(radius_arcsec) * (1.0 + 1e-6) + 1e-15
     side = side_radii * c
-    p = p.withColumns({f"c{a}": F.floor(F.col(f"p_{a}") / side) for a in "xyz"})
+    r = r.withColumns({f"c{a}": F.floor(F.col(f"r_{a}") / side) for a in "xyz"}).select("r_k", "r_ra", "r_dec", "cx", "cy", "cz")
     for a in "xyz":
-        v = F.col(f"r_{a}")
-        r = r.withColumn(f"c{a}", F.explode(F.array_distinct(F.array(F.floor((v - c) / side), F.floor((v + c) / side)))))
-    joined = p.join(r, ["cx", "cy", "cz"])
+        v = F.col(f"p_{a}")
+        p = p.withColumn(f"c{a}", F.explode(F.array_distinct(F.array(F.floor((v - c) / side), F.floor((v + c) / side)))))
+    joined = p.select("p_k", "p_ra", "p_dec", "cx", "cy", "cz").join(r, ["cx", "cy", "cz"])
     sep = angular_separation_arcsec("p_ra", "p_dec", "r_ra", "r_dec")
     return joined.select("p_k", "r_k", sep.alias(SEPARATION)).filter(F.col(SEPARATION) < radius_arcsec)
 
@@ -174,22 +179,23 @@ def _cell_bounds(k: int) -> tuple[Column, Column]:
     return near, _angle(probe, [F.col("rep")[f"r_{a}"] for a in "xyz"]) if k == 1 else centre + cap
 
 
-@dataclass(frozen=True)
+@dataclass
 class SkyIndex:
     """Reference points and the summaries of their cells, as stored tables."""
 
     key: str
     points: DataFrame
-    cells: DataFrame
     levels: list[int]
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        return materialize(_cell_summaries(self.points, self.levels), "sky_cells")[0]
+
 
 def build_sky_index(refs: DataFrame, key: str = "id_new", pos: tuple[str, str] = ("RA_parent", "DEC_parent"), levels: list[int] | None = None) -> SkyIndex:
-    """Write the valid reference points and their cells once; every search over them can then share the result."""
-    levels = levels or SEARCH_LEVELS
-    points, _ = materialize(_prep(valid_reference_points(refs, key, *pos), key, *pos, "r_"), "sky_refs")
-    cells, _ = materialize(_cell_summaries(points, levels), "sky_cells")
-    return SkyIndex(key, points, cells, levels)
+    """Write the valid reference points once; every search over them can then share the result."""
+    points, _ = materialize(valid_reference_points(refs, key, *pos).select(key, *pos), "sky_refs")
+    return SkyIndex(key, _prep(points, key, *pos, "r_"), levels or SEARCH_LEVELS)
 
 
 def _compared_pairs(probes: DataFrame, index: SkyIndex, k: int = 1) -> DataFrame:
@@ -223,10 +229,31 @@ def _compared_pairs(probes: DataFrame, index: SkyIndex, k: int = 1) -> DataFrame
         F.col("p_k"), F.col("r_k"), angular_separation_arcsec("p_ra", "p_dec", "r_ra", "r_dec").alias(SEPARATION))
 
 
+def _nearest_points(probes: DataFrame, index: SkyIndex, k: int) -> DataFrame:
+    """(p_k, r_k, separation, candidate_rank) of the ``k`` nearest reference points of stored, prepared probes, ties by key."""
+    own = Window.partitionBy("p_k")
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        rank = F.row_number().over(own.orderBy(SEPARATION, "r_k"))
+        return pairs.withColumn("candidate_rank", rank).filter(F.col("candidate_rank") <= k)
+
+    found, left = [], probes
+    for radius in SEARCH_RADII:
+        near = ranked(_pairs_prepared(left, index.points, radius, 4.0)).withColumn("n", F.count("*").over(own)).filter(F.col("n") == k).drop("n")
+        near, _ = materialize(near, "sky_near")
+        found.append(near)
+        settled = near.filter(F.col("candidate_rank") == k).select(F.col("p_k").alias("m_k"))
+        left, n_left = materialize(left.join(settled, F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti"), "sky_left")
+        if n_left == 0:
+            break
+    else:
+        found.append(ranked(_compared_pairs(left, index, k)))
+    return reduce(DataFrame.unionByName, found)
+
+
 def nearest_sky_join(probes: DataFrame, refs: DataFrame | SkyIndex, probe_key: str = "objid", ref_key: str = "id_new",
                      probe_pos: tuple[str, str] = ("ra", "dec"),
-                     ref_pos: tuple[str, str] = ("RA_parent", "DEC_parent"),
-                     first_radius_arcsec: float = 2.0) -> DataFrame:
+                     ref_pos: tuple[str, str] = ("RA_parent", "DEC_parent")) -> DataFrame:
     """Every probe row with its nearest reference point's key and separation, however far away.
 
     ``probe_key`` must be unique among probes (one null key is allowed; joins are null-safe).
@@ -238,10 +265,7 @@ def nearest_sky_join(probes: DataFrame, refs: DataFrame | SkyIndex, probe_key: s
     # their upstream work from running again.
     probes, _ = materialize(probes, "sky_probes")
     p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
-    near, _ = materialize(_nearest_of_pairs(_pairs_prepared(p, index.points, first_radius_arcsec, 4.0), "p_k", "r_k"), "sky_near")
-    leftover = p.join(near.select(F.col("p_k").alias("m_k")), F.col("p_k").eqNullSafe(F.col("m_k")), "left_anti")
-    found = near.unionByName(_nearest_of_pairs(_compared_pairs(leftover, index), "p_k", "r_k"))
-    out = probes.join(found, F.col(probe_key).eqNullSafe(F.col("p_k")), "left")
+    out = probes.join(_nearest_points(p, index, 1), F.col(probe_key).eqNullSafe(F.col("p_k")), "left")
     return out.select(*[F.col(f"`{c}`") for c in probes.columns], F.col("r_k").alias(index.key), F.col(SEPARATION))
 
 
@@ -251,10 +275,8 @@ def nearest_candidates(probes: DataFrame, refs: DataFrame | SkyIndex, k: int, pr
 
     Keys as in ``nearest_sky_join``. Probes without a valid position have no row; with fewer reference points, each has as many rows."""
     index = refs if isinstance(refs, SkyIndex) else build_sky_index(refs, ref_key, ref_pos)
-    p = _prep(probes.filter(valid_position(*probe_pos)), probe_key, *probe_pos, "p_")
-    rank = F.row_number().over(Window.partitionBy("p_k").orderBy(SEPARATION, "r_k"))
-    ranked = _compared_pairs(p, index, k).withColumn("candidate_rank", rank).filter(F.col("candidate_rank") <= k)
-    return ranked.select(F.col("p_k").alias(probe_key), "candidate_rank", F.col("r_k").alias(index.key), SEPARATION)
+    placed, _ = materialize(probes.filter(valid_position(*probe_pos)).select(probe_key, *probe_pos), "sky_probes")
+    return _nearest_points(_prep(placed, probe_key, *probe_pos, "p_"), index, k).select(F.col("p_k").alias(probe_key), "candidate_rank", F.col("r_k").alias(index.key), SEPARATION)
 
 
 def crossmatch(probes: DataFrame, refs: DataFrame | SkyIndex, tolerance_arcsec: float = 0.5, **kwargs) -> DataFrame:

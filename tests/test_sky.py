@@ -166,3 +166,15 @@ def test_cells_met_in_a_crowd_are_reduced_before_they_are_shuffled(spark):
     plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
     below = [plan[i + 1] for i, line in enumerate(plan) if "Window [" in line]
     assert len(below) == len(index.levels) and all("Aggregate" in line for line in below)
+
+
+@pytest.mark.parametrize("k", [1, 5])
+def test_crowded_field_needs_no_cells(spark, k):
+    rnd = random.Random(9)
+    refs = [(f"S{i:04d}", 150 + rnd.uniform(0, 0.005), 2 + rnd.uniform(0, 0.005)) for i in range(800)]
+    probes = [(float(j), 150 + rnd.uniform(0, 0.005), 2 + rnd.uniform(0, 0.005)) for j in range(60)]
+    index = build_sky_index(spark.createDataFrame(refs, PRIORS))
+    got = {(r.objid, r.candidate_rank): r.id_new for r in nearest_candidates(spark.createDataFrame(probes, PROBES), index, k).collect()}
+    best = {p[0]: sorted(refs, key=lambda r: sep(*p[1:], *r[1:]))[:k] for p in probes}
+    assert got == {(p, i + 1): r[0] for p, near in best.items() for i, r in enumerate(near)}
+    assert "cells" not in vars(index)

@@ -17,9 +17,11 @@ _KEY = "__group_key"
 
 
 def attach_key_aggregates(df: DataFrame, key: str, aggs: dict[str, Column]) -> DataFrame:
-    """Add per-key aggregates to every row of ``df`` (all rows kept, null key as one group)."""
-    agg = df.groupBy(F.col(key).alias(_KEY)).agg(*[c.alias(n) for n, c in aggs.items()])
-    joined = df.join(agg, F.col(key).eqNullSafe(F.col(_KEY)), "left")
+    """Add per-key aggregates to every row of ``df`` (all rows kept, null key as one group).
+
+    Keys are compared as structs, in which nulls are equal, so the aggregates are joined where they were made."""
+    agg = df.groupBy(F.struct(key).alias(_KEY)).agg(*[c.alias(n) for n, c in aggs.items()])
+    joined = df.join(agg, F.struct(key) == F.col(_KEY), "left")
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], *[F.col(n) for n in aggs])
 
 

@@ -45,7 +45,7 @@ SEPARATION = "separation_arcsec"
 SEARCH_LEVELS = [4, 8, 11, 14, 17]
 # Radii in arcsec of the searches before that. A probe only comes to a radius if few points lie within a quarter of it, so the pairs
 # compared per probe don't grow with the crowding of a field.
-SEARCH_RADII = [2.0, 8.0, 32.0]
+SEARCH_RADII = [2.0, 8.0, 32.0, 128.0]
 # Slack on pruning comparisons, in radians (about 2e-7 arcsec); keeps exact ties.
 _EPS = 1e-12
 

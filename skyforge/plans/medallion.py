@@ -53,8 +53,14 @@ def flag_observations(raw: DataFrame, rules=None) -> DataFrame:
 
 
 def silver_observations(raw: DataFrame, rules=None) -> DataFrame:
-    """Typed observations with quality flags, per-source multiplicity and bands; drops no row."""
-    return observation_groups(flag_observations(raw, rules), P.SOURCE_KEY, "band")
+    """Typed observations with quality flags, per-source multiplicity and bands; drops no row.
+
+    The flags are set after the rows have met their source's bands, so they are not shuffled."""
+    typed = type_observations(raw)
+    grouped = observation_groups(typed, P.SOURCE_KEY, "band")
+    flagged = Q.apply_rules(grouped, rules or observation_rules())
+    of_source = grouped.columns[len(typed.columns):]
+    return flagged.select(*[F.col(f"`{c}`") for c in flagged.columns if c not in of_source], *of_source)
 
 
 def type_spectra(raw: DataFrame) -> DataFrame:

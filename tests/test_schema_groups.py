@@ -3,7 +3,7 @@
 import math
 
 from skyforge.functions.text import is_unreadable_bool, parse_bool
-from skyforge.operators.groups import first_position_per_key, multiplicity, top_per_key
+from skyforge.operators.groups import first_position_per_key, multiplicity, observation_groups, top_per_key
 from skyforge.operators.schema import enforce_schema
 from skyforge.plans import medallion as M
 
@@ -67,3 +67,12 @@ def test_no_python_udf_in_silver_plans(spark):
     df = spark.createDataFrame([], cols)
     plan = M.silver_spectra(df)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_group_aggregates_are_joined_without_another_shuffle(spark):
+    """The rows and their partial aggregates are shuffled once each, null keys included."""
+    df = spark.createDataFrame([("a", "6"), ("a", "7"), (None, "3"), (None, "3"), ("b", None)], "id_new string, band string")
+    out = observation_groups(df.hint("merge"))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert sorted(map(tuple, out.select("id_new", "n_observations", "bands_observed").collect()), key=str) == sorted(
+        [("a", 2, ["6", "7"]), ("a", 2, ["6", "7"]), (None, 2, ["3"]), (None, 2, ["3"]), ("b", 1, [])], key=str)

@@ -7,13 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyforge.llm.components import connected_components
-from skyforge.llm.line_dedup import judged_lines, line_parts, repeated_lines
+from skyforge.llm.line_dedup import judged_lines, line_blocks, line_parts, repeated_lines, word_hashes
 from skyforge.llm.near_dedup import near_duplicates
 from skyforge.llm.packing import best_fit, cut_documents, pack_items
 from skyforge.llm.quality_discriminant import fit_quality, score_quality
@@ -23,7 +23,6 @@ from skyforge.llm.substring_dedup import cut_ranges, repeated_ranges
 from skyforge.llm.toxicity import score_toxicity
 from skyforge.llm.unigram import decode_documents, encode_documents
 from skyforge.llm.vector_search import top_products
-from skyforge.llm.word_hashes import text_chunks
 
 SCHEMA = "doc_id bigint, text string, lang string, score double, id string, n_words int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,21 +199,30 @@ def test_redundant_lines(docs, texts, empty):
     assert repeated_lines(empty).count() == 0
 
 
-def test_only_similar_lines_share_a_part():
+def test_only_similar_lines_share_a_part(spark):
     """Lines of common words have many words in common, but no part unless they are similar."""
     rnd = random.Random(5)
     common = [f"common{i}" for i in range(300)]
     lines = [" ".join(rnd.sample(common, 60)) for _ in range(400)]
     lines += [" ".join(lines[0].split()[3:] + ["other"]), ""]
-    (_, data, offsets), = text_chunks(pa.array(lines))
-    line, part = line_parts(data, offsets, np.ones(len(lines), dtype=bool), 90, 1)
-    holders = defaultdict(set)
-    for i, p in zip(line.tolist(), part.tolist()):
+    table = spark.createDataFrame(list(enumerate(lines)), "line int, words string").withColumn("words", word_hashes(F.col("words")))
+    rows = table.select("line", F.explode(line_parts(F.col("words"), 90, 1)).alias("part")).collect()
+    line, holders = [r["line"] for r in rows], defaultdict(set)
+    for i, p in rows:
         holders[p].add(i)
     assert {i for found in holders.values() if len(found) > 1 for i in found} == {0, 400}
     assert np.bincount(line).max() < 30
 
 
+def test_many_lines_with_an_equal_part_form_few_blocks(spark):
+    """So comparing blocks gives few rows, though every line meets every other one."""
+    met = spark.range(1000).select(F.xxhash64("id").alias("hash"), F.when(F.col("id") < 3, 1).otherwise(2).alias("part"))
+    blocks = defaultdict(list)
+    for r in line_blocks(met).collect():
+        blocks[r["part"]].append(len(r["lines"]))
+    assert list(blocks) == [2] and sum(blocks[2]) == 997 and len(blocks[2]) <= 4
+
+
 def test_judged_lines(spark, texts, empty):
     """Among the lines are 300 variants of one, so that each has many similar ones."""
     words = [f"word{i}" for i in range(30)]
